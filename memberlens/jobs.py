@@ -32,7 +32,16 @@ from memberlens.operators.impute import approx_medians, exact_medians, imputatio
 from memberlens.plans.member_features import build_member_features, member_features_before_fill
 from memberlens.session import materialize, prepare, run_folder
 from memberlens.sources import snapshots
-from memberlens.sources.tables import ACCOUNTS, LOGINS, MEMBERS, TRANSACTIONS, read_table
+from memberlens.sources.feature_store import FeatureStore
+from memberlens.sources.tables import (
+    ACCOUNTS,
+    FEATURE_VERSIONS,
+    LOGINS,
+    MEMBERS,
+    TRANSACTION_FEED_TEXT,
+    TRANSACTIONS,
+    read_table,
+)
 
 
 def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -234,3 +243,188 @@ def extract_transactions_180d(
 ) -> DataFrame:
     """Non-reversed transactions of non-test members from the last 180 days, snapshotted."""
     return _extract_transactions(spark, data_dir, as_of, LONG_LOOKBACK_DAYS, snapshot_root)
+
+
+def raw_snapshot_write(
+    spark: SparkSession, data_dir: str, as_of: datetime | str | None = None, snapshot_root: str | None = None
+) -> DataFrame:
+    """Save the four extracts as CSV snapshots and count the rows read back from each."""
+    from memberlens.plans.nightly import SNAPSHOT_SCHEMAS, write_raw_snapshots
+
+    as_of = as_of_instant(as_of)
+    members, accounts, transactions = _read(spark, data_dir, MEMBERS, ACCOUNTS, TRANSACTIONS)
+    root = snapshot_root or run_folder(spark, "raw")
+    paths = write_raw_snapshots(members, accounts, transactions, as_of, root)
+    counts = None
+    for name, path in paths.items():
+        part = snapshots.read_snapshot(spark, path, SNAPSHOT_SCHEMAS[name]).select(F.lit(name).alias("snapshot"))
+        counts = part if counts is None else counts.unionByName(part)
+    return counts.groupBy("snapshot").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+# --- the feature store -----------------------------------------------------------------
+
+
+def _seeded_store(spark: SparkSession, data_dir: str, store_root: str | None) -> FeatureStore:
+    """A store whose versions start as the feature_versions table."""
+    (versions,) = _read(spark, data_dir, FEATURE_VERSIONS)
+    store = FeatureStore(spark, store_root or run_folder(spark, "feature-store"))
+    store.seed(versions)
+    return store
+
+
+def feature_store_publish(
+    spark: SparkSession, data_dir: str, as_of: datetime | str | None = None, store_root: str | None = None
+) -> DataFrame:
+    """Publish the run's features into the store (replacing that date only); the whole store read back."""
+    store = _seeded_store(spark, data_dir, store_root)
+    store.publish(_build(spark, data_dir, as_of).features)
+    return store.versions()
+
+
+def latest_rebuild(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Rebuild latest from the newest committed dated version; latest read back."""
+    store = _seeded_store(spark, data_dir, store_root)
+    store.rebuild_latest()
+    return store.latest()
+
+
+def feature_write_summary(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Rows written, feature columns and stored size of each dated version."""
+    return _seeded_store(spark, data_dir, store_root).summary()
+
+
+def validate_feature_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality checks of every stored feature version, per feature_date, with the overall verdict."""
+    from memberlens.operators.quality import validate_features
+
+    (versions,) = _read(spark, data_dir, FEATURE_VERSIONS)
+    return validate_features(versions, by=["feature_date"])
+
+
+def nightly_feature_run(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime | str | None = None,
+    store_root: str | None = None,
+    snapshot_root: str | None = None,
+) -> DataFrame:
+    """The scheduled job: snapshots, build without logins, publish, validate; the published version."""
+    from memberlens.plans.nightly import run_nightly
+
+    members, accounts, transactions = _read(spark, data_dir, MEMBERS, ACCOUNTS, TRANSACTIONS)
+    store = _seeded_store(spark, data_dir, store_root)
+    root = snapshot_root or run_folder(spark, "raw")
+    return run_nightly(members, accounts, transactions, store, root, as_of).version
+
+
+# --- the raw text feed ---------------------------------------------------------------
+
+
+def parse_raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw text transaction snapshot as typed columns; junk values become null."""
+    from memberlens.operators.raw_feed import parse_transactions
+
+    (feed,) = _read(spark, data_dir, TRANSACTION_FEED_TEXT)
+    return parse_transactions(feed)
+
+
+def raw_transaction_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write accepted and rejected feed rows; the rejected rows with their reason, read back."""
+    from memberlens.operators.raw_feed import quarantine, read_rejected
+
+    (feed,) = _read(spark, data_dir, TRANSACTION_FEED_TEXT)
+    path = out_dir or run_folder(spark, "feed-quarantine")
+    quarantine(feed, path)
+    return read_rejected(spark, path)
+
+
+# --- profiles and integrity reports -------------------------------------------------
+
+
+def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and nulls of every column of the member, account and transaction tables."""
+    from memberlens.operators.profiling import column_null_profile as profile
+
+    members, accounts, transactions = _read(spark, data_dir, MEMBERS, ACCOUNTS, TRANSACTIONS)
+    return profile({MEMBERS: members, ACCOUNTS: accounts, TRANSACTIONS: transactions})
+
+
+def orphan_reference_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child rows whose member or account reference has no parent row, per relation."""
+    from memberlens.operators.profiling import orphan_reference_report as report
+
+    return report(*_read(spark, data_dir, MEMBERS, ACCOUNTS, TRANSACTIONS, LOGINS))
+
+
+def txn_owner_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions whose MemberID differs from their account's owner."""
+    from memberlens.operators.profiling import transaction_owner_mismatch
+
+    accounts, transactions = _read(spark, data_dir, ACCOUNTS, TRANSACTIONS)
+    return transaction_owner_mismatch(transactions, accounts)
+
+
+def transaction_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the transaction table with each TransactionID once; read back."""
+    from memberlens.operators.profiling import deduplicate_transactions
+
+    (transactions,) = _read(spark, data_dir, TRANSACTIONS)
+    path = out_dir or run_folder(spark, "transactions-dedup")
+    deduplicate_transactions(transactions).write.mode("overwrite").parquet(path)
+    return spark.read.schema(schemas.TRANSACTIONS).parquet(path)
+
+
+def daily_transacting_members_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct members transacting on each UTC day, over the whole table."""
+    from memberlens.operators.profiling import daily_transacting_members_approx as daily
+
+    (transactions,) = _read(spark, data_dir, TRANSACTIONS)
+    return daily(transactions)
+
+
+# --- ledger checks ---------------------------------------------------------------------
+
+
+def running_balance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account: rows checked, breaks of the running balance and the first break."""
+    from memberlens.operators.ledger import running_balance_breaks as breaks
+
+    (transactions,) = _read(spark, data_dir, TRANSACTIONS)
+    return breaks(transactions)
+
+
+def reversal_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every transaction: cancelled by a standing reversal or not, chain depth and root."""
+    from memberlens.operators.ledger import resolve_reversals
+
+    (transactions,) = _read(spark, data_dir, TRANSACTIONS)
+    return resolve_reversals(transactions)
+
+
+# --- ordered and partitioned stores of the extract ---------------------------------------
+
+
+def ordered_transaction_snapshot(spark: SparkSession, data_dir: str, as_of: datetime | str | None = None) -> DataFrame:
+    """The 180-day extract numbered in source order (member, account, date, id; nulls first)."""
+    from memberlens.operators.ordering import number_rows
+
+    as_of = as_of_instant(as_of)
+    members, transactions = _read(spark, data_dir, MEMBERS, TRANSACTIONS)
+    keys = ["MemberID", "AccountID", "TransactionDate", "TransactionID"]
+    extract = ex.extract_transactions(transactions, members, as_of, LONG_LOOKBACK_DAYS).select(*keys)
+    numbered = number_rows(extract, [F.col(k).asc_nulls_first() for k in keys])
+    return numbered.select("position", "TransactionID", "MemberID", "AccountID", "TransactionDate")
+
+
+def transaction_date_store(
+    spark: SparkSession, data_dir: str, as_of: datetime | str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Write the 180-day extract partitioned by UTC transaction date; read back."""
+    from memberlens.sources.transaction_store import read_by_date, write_by_date
+
+    as_of = as_of_instant(as_of)
+    members, transactions = _read(spark, data_dir, MEMBERS, TRANSACTIONS)
+    path = out_dir or run_folder(spark, "transactions-by-date")
+    write_by_date(ex.extract_transactions(transactions, members, as_of, LONG_LOOKBACK_DAYS), path)
+    return read_by_date(spark, path)

@@ -1,0 +1,18 @@
+"""Join helpers with explicit size checks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a side that may be broadcast once its size has been checked.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+    """Mark ``df`` for broadcast only after counting that it has at most
+    ``max_rows`` rows (the count stops at ``max_rows + 1``).  Otherwise it is
+    returned unchanged and joins to it shuffle, with adaptive execution
+    splitting skewed partitions."""
+    small = df.limit(max_rows + 1).count() <= max_rows
+    return (F.broadcast(df) if small else df), small

@@ -21,9 +21,26 @@ SQL_FILES = {
     "nsf_count_6m": "operators/sql/nsf_count_6m.sql",
     "nsf_count_strict": "operators/sql/nsf_count_strict.sql",
     "debit_swipe_delta": "operators/sql/debit_swipe_delta.sql",
+    "feature_medians": "operators/sql/feature_medians.sql",
+    "imputation_report": "operators/sql/imputation_report.sql",
+    "extract_members": "operators/sql/extract_members.sql",
+    "extract_accounts": "operators/sql/extract_accounts.sql",
+    "extract_transactions_90d": "operators/sql/extract_transactions_90d.sql",
+    "extract_transactions_180d": "operators/sql/extract_transactions_180d.sql",
+    "transaction_date_store": "operators/sql/transaction_date_store.sql",
+    "ordered_transaction_snapshot": "operators/sql/ordered_transaction_snapshot.sql",
+    "column_null_profile": "operators/sql/column_null_profile.sql",
+    "orphan_reference_report": "operators/sql/orphan_reference_report.sql",
+    "txn_owner_mismatch": "operators/sql/txn_owner_mismatch.sql",
+    "transaction_dedup": "operators/sql/transaction_dedup.sql",
+    "running_balance_breaks": "operators/sql/running_balance_breaks.sql",
+    "latest_rebuild": "operators/sql/latest_rebuild.sql",
+    "validate_features": "operators/sql/validate_features.sql",
     "member_feature_build": "plans/sql/member_feature_build.sql",
     "member_feature_build_fallback": "plans/sql/member_feature_build_fallback.sql",
     "member_features_zero_absent": "plans/sql/member_features_zero_absent.sql",
+    "nightly_feature_run": "plans/sql/nightly_feature_run.sql",
+    "feature_store_publish": "plans/sql/feature_store_publish.sql",
 }
 
 

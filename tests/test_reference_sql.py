@@ -20,6 +20,23 @@ JOBS = {
     "member_feature_build": jobs.member_feature_build,
     "member_feature_build_fallback": jobs.member_feature_build_fallback,
     "member_features_zero_absent": jobs.member_features_zero_absent,
+    "feature_medians": jobs.feature_medians,
+    "imputation_report": jobs.imputation_report_job,
+    "extract_members": jobs.extract_members,
+    "extract_accounts": jobs.extract_accounts,
+    "extract_transactions_90d": jobs.extract_transactions_90d,
+    "extract_transactions_180d": jobs.extract_transactions_180d,
+    "transaction_date_store": jobs.transaction_date_store,
+    "ordered_transaction_snapshot": jobs.ordered_transaction_snapshot,
+    "column_null_profile": jobs.column_null_profile,
+    "orphan_reference_report": jobs.orphan_reference_report,
+    "txn_owner_mismatch": jobs.txn_owner_mismatch,
+    "transaction_dedup": jobs.transaction_dedup,
+    "running_balance_breaks": jobs.running_balance_breaks,
+    "latest_rebuild": jobs.latest_rebuild,
+    "validate_features": jobs.validate_feature_versions,
+    "nightly_feature_run": jobs.nightly_feature_run,
+    "feature_store_publish": jobs.feature_store_publish,
 }
 
 
