@@ -37,6 +37,7 @@ from memberlens.sources.tables import (
     ACCOUNTS,
     FEATURE_VERSIONS,
     LOGINS,
+    MEMBER_OUTCOMES,
     MEMBERS,
     TRANSACTION_FEED_TEXT,
     TRANSACTIONS,
@@ -428,3 +429,63 @@ def transaction_date_store(
     path = out_dir or run_folder(spark, "transactions-by-date")
     write_by_date(ex.extract_transactions(transactions, members, as_of, LONG_LOOKBACK_DAYS), path)
     return read_by_date(spark, path)
+
+
+# --- streams -----------------------------------------------------------------------------
+
+
+def stream_daily_member_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the transaction table into the daily member activity table; the table once caught up."""
+    from memberlens.sources.tables import table_path
+    from memberlens.streaming.activity import read_activity, start_activity_stream
+
+    prepare(spark)
+    root = out_dir or run_folder(spark, "stream-activity")
+    query = start_activity_stream(spark, table_path(data_dir, TRANSACTIONS), f"{root}/table", f"{root}/checkpoint")
+    query.awaitTermination()
+    return read_activity(spark, f"{root}/table")
+
+
+def stream_login_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the login table into the daily login count table; the table once caught up."""
+    from memberlens.sources.tables import table_path
+    from memberlens.streaming.activity import read_logins, start_login_stream
+
+    prepare(spark)
+    root = out_dir or run_folder(spark, "stream-logins")
+    query = start_login_stream(spark, table_path(data_dir, LOGINS), f"{root}/table", f"{root}/checkpoint")
+    query.awaitTermination()
+    return read_logins(spark, f"{root}/table")
+
+
+# --- churn -------------------------------------------------------------------------------
+
+
+def churn_score(spark: SparkSession, data_dir: str, as_of: datetime | str | None = None) -> DataFrame:
+    """Score each member's likelihood of leaving, trained on churn labels.
+
+    Members whose MemberID is a multiple of 5 are held out of training.
+    """
+    from memberlens.operators.churn import churn_scores
+    from memberlens.session import materialize as _materialize
+
+    features = _materialize(_build(spark, data_dir, as_of).features)
+    (outcomes,) = _read(spark, data_dir, MEMBER_OUTCOMES)
+    return churn_scores(features, outcomes, holdout=F.pmod(F.col("MemberID"), F.lit(5)) == 0)
+
+
+def feature_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "2024-01-28",
+    end: str = "2024-01-30",
+) -> DataFrame:
+    """Recompute the nightly features for each day of [start, end] at 02:00 UTC."""
+    from datetime import date as _date
+
+    from memberlens.plans.backfill import backfill_member_features
+
+    members, accounts, transactions = _read(spark, data_dir, MEMBERS, ACCOUNTS, TRANSACTIONS)
+    return backfill_member_features(
+        members, accounts, transactions, _date.fromisoformat(start), _date.fromisoformat(end)
+    )
