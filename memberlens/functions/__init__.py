@@ -7,6 +7,7 @@ from memberlens.functions.columns import (
     elapsed_days,
     feature_date_stamp,
     lookback_start,
+    order_key,
     pattern_found,
     pulled_at_stamp,
     snapshot_date_tag,
@@ -20,6 +21,7 @@ __all__ = [
     "elapsed_days",
     "feature_date_stamp",
     "lookback_start",
+    "order_key",
     "pattern_found",
     "pulled_at_stamp",
     "snapshot_date_tag",

@@ -8,6 +8,7 @@ Catalyst folds them and pushes them into the Parquet scan.
 from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta, timezone
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -81,6 +82,19 @@ def elapsed_days(end: Column, start: Column) -> Column:
     return _floor_div(diff, MICROS_PER_DAY)
 
 
+def order_key(ts: Column, row_id: Column) -> Column:
+    """One decimal(38,0) that sorts exactly like the pair (ts, row_id).
+
+    micros(ts) * 10^20 + (row_id + 2^63): the shifted id is below 10^20, so the
+    timestamp decides first and the id breaks ties.  A single decimal keeps
+    ``min_by`` on a hash aggregate, where a struct key would force a sort-based
+    one.  Null when either part is null.
+    """
+    micros = F.unix_micros(ts.cast("timestamp")).cast("decimal(38,0)")
+    shifted_id = row_id.cast("decimal(38,0)") + F.lit(Decimal(2**63)).cast("decimal(38,0)")
+    return (micros * F.lit(Decimal(10**20)).cast("decimal(38,0)") + shifted_id).cast("decimal(38,0)")
+
+
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     micros = F.unix_micros(ts.cast("timestamp"))

@@ -28,7 +28,8 @@ from memberlens.config import (
     SHORT_LOOKBACK_DAYS,
     SWIPE_WINDOW_DAYS,
 )
-from memberlens.functions import as_of_lit, elapsed_days, lookback_start, pattern_found, trailing_start
+from memberlens.functions import as_of_lit, elapsed_days, lookback_start, order_key, pattern_found, trailing_start
+from memberlens.session import materialize
 from memberlens.operators.extract import (
     extract_accounts,
     extract_members,
@@ -71,7 +72,9 @@ def pair_activity(
     recent = trailing_start(as_of, SWIPE_WINDOW_DAYS)
     earlier = trailing_start(as_of, 2 * SWIPE_WINDOW_DAYS)
     pos_debit = in_short & (F.col("Amount") < F.lit(0)) & (F.col("ChannelCode") == F.lit("POS"))
-    order_key = [date.alias("at"), F.col("TransactionID").alias("id")]
+    key = order_key(date, F.col("TransactionID"))
+    balance_key = F.when(in_short & F.col("RunningBalance").isNotNull(), key)
+    amount_key = F.when(in_short & F.col("Amount").isNotNull(), key)
 
     fee_counts = []
     for name, pattern in nsf_patterns.items():
@@ -88,16 +91,21 @@ def pair_activity(
         F.count_if(pos_debit & (date >= F.lit(earlier)) & (date < F.lit(recent))).alias("swipes_prior"),
         # Earliest non-null value of each column in the short window, ordered by
         # date then TransactionID; the two may come from different rows.
-        F.min(F.when(in_short & F.col("RunningBalance").isNotNull(),
-                     F.struct(*order_key, F.col("RunningBalance").alias("value")))).alias("first_balance"),
-        F.min(F.when(in_short & F.col("Amount").isNotNull(),
-                     F.struct(*order_key, F.col("Amount").alias("value")))).alias("first_amount"),
+        F.min(balance_key).alias("first_balance_key"),
+        F.min_by("RunningBalance", balance_key).alias("first_balance"),
+        F.min(amount_key).alias("first_amount_key"),
+        F.min_by("Amount", amount_key).alias("first_amount"),
     )
 
 
 def extracted_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Keep the pairs whose MemberID is a non-test member: the extract's member filter."""
-    return pairs.join(non_test_member_ids(members), on="MemberID", how="left_semi")
+    """Keep the pairs whose MemberID is a non-test member: the extract's member filter.
+
+    Written as an inner join with the distinct member keys rather than a semi
+    join: the optimizer pushes a semi join below the aggregate, which would
+    shuffle raw transactions by MemberID again; an inner join stays above it.
+    """
+    return pairs.join(non_test_member_ids(members).distinct(), on="MemberID", how="inner")
 
 
 def member_activity(pairs: DataFrame, nsf_names: list[str] | None = None) -> DataFrame:
@@ -128,15 +136,12 @@ def account_openings(pairs: DataFrame) -> DataFrame:
         .groupBy("AccountID")
         .agg(
             F.sum("rows_short").alias("rows_short"),
-            F.min("first_balance").alias("first_balance"),
-            F.min("first_amount").alias("first_amount"),
+            F.min_by("first_balance", "first_balance_key").alias("first_balance"),
+            F.min_by("first_amount", "first_amount_key").alias("first_amount"),
         )
         .where(F.col("rows_short") > 0)
     )
-    return per_account.select(
-        "AccountID",
-        (F.col("first_balance.value") - F.col("first_amount.value")).alias("opening_balance"),
-    )
+    return per_account.select("AccountID", (F.col("first_balance") - F.col("first_amount")).alias("opening_balance"))
 
 
 def account_features(accounts_extract: DataFrame, openings: DataFrame) -> DataFrame:
@@ -189,7 +194,8 @@ def feature_inputs(
     """Build every per-member part from the raw source tables."""
     nsf_patterns = nsf_patterns or {"nsf": NSF_PATTERN}
     member_rows = extract_members(members, as_of).select("MemberID", "MembershipOpenDate")
-    pairs = extracted_pairs(pair_activity(transactions, as_of, nsf_patterns), members)
+    # Checkpointed: both roll-ups read this small table, so the transactions are scanned once.
+    pairs = materialize(extracted_pairs(pair_activity(transactions, as_of, nsf_patterns), members))
     openings = account_openings(pairs)
     return FeatureInputs(
         members=member_rows,
