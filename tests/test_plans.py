@@ -10,7 +10,9 @@ from tests.conftest import data_dir
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The plan tree followed by each node's full details (explain "formatted")."""
+    jvm = df.sparkSession._jvm
+    return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def test_transactions_are_reduced_before_the_first_shuffle(spark):
@@ -24,17 +26,23 @@ def test_transactions_are_reduced_before_the_first_shuffle(spark):
     assert "EqualTo(IsReversed,false)" in text or "Not(EqualTo(IsReversed,true))" in text
     assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
     assert "SortAggregate" not in text
-    lines = text.splitlines()
-    scan = next(i for i, line in enumerate(lines) if "txns_raw" in line)
+    lines = text.split("\n\n")[0].splitlines()  # the tree, root first
+    scan = next(i for i, line in enumerate(lines) if "Scan parquet" in line)
     above = lines[:scan]
     exchange = max(i for i, line in enumerate(above) if "Exchange" in line)
     assert any("HashAggregate" in line for line in above[exchange:]), "partial aggregate below the first exchange"
     assert not any("LeftSemi" in line for line in above[exchange:]), "member filter pushed below the aggregate"
 
 
-def test_extract_prunes_columns_for_a_narrow_job(spark):
-    df = jobs.has_direct_deposit(spark, data_dir("sf0.01"))
-    df.collect()
-    for line in plan_text(df).splitlines():
-        if "txns_raw" in line:
-            assert "MerchantName" not in line and "CheckNumber" not in line
+def test_transaction_scan_reads_only_the_columns_it_needs(spark):
+    folder = data_dir("sf0.01")
+    txns = read_table(spark, folder, "txns_raw")
+    pairs = pair_activity(txns, as_of_instant(None))
+    text = plan_text(pairs)
+    schemas = [line for line in text.splitlines() if line.startswith("ReadSchema") and "TransactionDate" in line]
+    assert len(schemas) == 1
+    assert "MerchantName" not in schemas[0] and "CheckNumber" not in schemas[0] and "PostedDate" not in schemas[0]
+
+
+def test_narrow_extract_job_runs(spark):
+    assert jobs.has_direct_deposit(spark, data_dir("sf0.001")).count() > 0
