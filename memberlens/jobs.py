@@ -25,7 +25,7 @@ from memberlens.config import (
     NUMERIC_FEATURES,
     SHORT_LOOKBACK_DAYS,
 )
-from memberlens.functions import as_of_instant
+from memberlens.functions import as_of_instant, feature_date_stamp
 from memberlens.operators import extract as ex
 from memberlens.operators import features as ft
 from memberlens.operators.impute import approx_medians, exact_medians, imputation_report, medians_row, null_counts
@@ -279,7 +279,7 @@ def feature_store_publish(
 ) -> DataFrame:
     """Publish the run's features into the store (replacing that date only); the whole store read back."""
     store = _seeded_store(spark, data_dir, store_root)
-    store.publish(_build(spark, data_dir, as_of).features)
+    store.publish(_build(spark, data_dir, as_of).features, feature_date_stamp(as_of_instant(as_of)))
     return store.versions()
 
 

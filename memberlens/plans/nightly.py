@@ -90,12 +90,11 @@ def run_nightly(
         raise ValueError("no member rows to build features for; nothing written")
     paths = write_raw_snapshots(members, accounts, transactions, as_of, snapshot_root)
     build = build_member_features(members, accounts, transactions, None, as_of=as_of, long_window=True)
-    feature_date = store.publish(build.features)
+    feature_date = store.publish(build.features, feature_date_stamp(as_of))
     version = store.version(feature_date)
     report = validate_features(version)
     passed = overall_passed(report)
     log_report(report)
     if not passed:
         log.warning("nightly run %s: validation failed; see the report", feature_date)
-    assert feature_date == feature_date_stamp(as_of)
     return NightlyResult(feature_date, version, report, passed, paths)

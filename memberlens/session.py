@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs: UTC wall-clock semantics for dates and CSV text,
@@ -63,10 +64,16 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the checkpoint folder and cut its lineage.
+    """Compute ``df`` once, save it in the shared checkpoint folder and cut its lineage.
 
     Used where a result feeds several later actions, so the inputs are read
-    once and a lost executor only costs re-reading checkpoint files.
+    once and a lost executor only costs re-reading checkpoint files.  The rows
+    are cached while the checkpoint is written, so the plan runs once rather
+    than once to count and again to write.
     """
     work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

@@ -62,22 +62,28 @@ class FeatureStore:
         """Load existing versions (any number of dates) into the store."""
         self._write_versions(df)
 
-    def publish(self, version: DataFrame, refresh_latest: bool = True) -> str:
+    def publish(self, version: DataFrame, feature_date: str | None = None, refresh_latest: bool = True) -> str:
         """Write one run's rows as its dated version, then refresh latest.
 
-        An empty version is refused before anything is written.  Returns the
-        feature_date written.
+        An empty version is refused before anything is written.  When the
+        caller knows the run's ``feature_date`` the rows are written under
+        that date; otherwise the version must hold exactly one date.  Returns
+        the feature_date written.
         """
         if version.isEmpty():
             raise ValueError("refusing to publish an empty feature version")
-        dates = [r[0] for r in version.select(DATE_COLUMN).distinct().limit(2).collect()]
-        if len(dates) != 1:
-            raise ValueError(f"a version holds exactly one feature_date, got {dates}")
+        if feature_date is None:
+            dates = [r[0] for r in version.select(DATE_COLUMN).distinct().limit(2).collect()]
+            if len(dates) != 1:
+                raise ValueError(f"a version holds exactly one feature_date, got {dates}")
+            feature_date = dates[0]
+        else:
+            version = version.withColumn(DATE_COLUMN, F.lit(feature_date))
         self._write_versions(version)
-        log.info("published feature version %s to %s", dates[0], self.versions_path)
+        log.info("published feature version %s to %s", feature_date, self.versions_path)
         if refresh_latest:
-            self.write_latest(dates[0])
-        return dates[0]
+            self.write_latest(feature_date)
+        return feature_date
 
     def write_latest(self, feature_date: str) -> None:
         """Replace latest with the committed rows of ``feature_date``."""
