@@ -15,6 +15,14 @@ NSF_PATTERN = r"NSF|NON.SUFFICIENT|INSUFFICIENT\s+FUNDS|OVERDRAFT\s+FEE"
 # underscore are word characters), so "TRANSFER" and "NSFEE" no longer count.
 NSF_STRICT_PATTERN = r"(?<![\p{L}\p{N}_])NSF(?![\p{L}\p{N}_])|NON.SUFFICIENT|INSUFFICIENT\s+FUNDS|OVERDRAFT\s+FEE"
 
+# For each pattern, words of which every match contains at least one (upper
+# case).  Checking them first is cheap and lets most descriptions skip the regex.
+PATTERN_WORDS = {
+    DIRECT_DEPOSIT_PATTERN: ("PAYROLL", "DIR", "CREDIT"),
+    NSF_PATTERN: ("NSF", "SUFFICIENT", "OVERDRAFT"),
+    NSF_STRICT_PATTERN: ("NSF", "SUFFICIENT", "OVERDRAFT"),
+}
+
 # Lookbacks of the transaction extracts, in days back from the run date's midnight.
 SHORT_LOOKBACK_DAYS = 90
 LONG_LOOKBACK_DAYS = 180

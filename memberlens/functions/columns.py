@@ -7,6 +7,7 @@ Catalyst folds them and pushes them into the Parquet scan.
 
 from __future__ import annotations
 
+import functools
 from datetime import date, datetime, time, timedelta, timezone
 from decimal import Decimal
 
@@ -102,10 +103,32 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(days)
 
 
-def pattern_found(text: Column, pattern: str) -> Column:
+def _folded_upper(text: Column) -> Column:
+    """Upper case in which every character that matches an ASCII letter
+    case-insensitively (Unicode rules) becomes that letter.
+
+    Upper-casing already turns dotless i and long s into I and S; the dotted
+    capital I and the Kelvin sign only fold to i and k through lower case, so
+    they are mapped first.
+    """
+    return F.upper(F.translate(text, "\u0130\u212a", "IK"))
+
+
+def pattern_found(text: Column, pattern: str, words: tuple[str, ...] | None = None) -> Column:
     """Whether ``text`` contains a match of ``pattern``, ignoring case.
 
     ``\\s`` and word boundaries follow Unicode (a no-break space is white space)
     and ``.`` matches anything but a line feed.  A null text gives false.
+    ``words`` (upper-case ASCII) are words every match contains at least one
+    of; texts containing none of them skip the regex.  By default they are
+    looked up in ``config.PATTERN_WORDS``.
     """
-    return F.coalesce(text.rlike("(?iUd)" + pattern), F.lit(False))
+    from memberlens.config import PATTERN_WORDS
+
+    words = words if words is not None else PATTERN_WORDS.get(pattern)
+    found = text.rlike("(?iUd)" + pattern)
+    if words:
+        folded = _folded_upper(text)
+        candidate = functools.reduce(lambda a, b: a | b, [folded.contains(w) for w in words])
+        found = F.when(candidate, found).otherwise(F.lit(False))
+    return F.coalesce(found, F.lit(False))
