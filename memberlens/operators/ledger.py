@@ -11,14 +11,16 @@ group into one task:
   table.
 * Reversal chains are resolved by pointer jumping (each round doubles the
   distance followed) over the linked rows only, and cancellation is decided
-  level by level from the chain ends.  Each round is checkpointed.
+  level by level from the chain ends.  Rounds are cached, and checkpointed
+  every few rounds.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from memberlens.session import materialize
@@ -98,6 +100,36 @@ def _links(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
+class _Rounds:
+    """Keeps the state of an iterative job: each round's result is cached and
+    counted in one job, and every ``checkpoint_every`` rounds it is
+    checkpointed so that a lost executor never replays more than a few rounds.
+    """
+
+    def __init__(self, checkpoint_every: int = 4):
+        self.every = checkpoint_every
+        self.number = 0
+        self.current: DataFrame | None = None
+
+    def keep(self, df: DataFrame, pending: Column) -> int:
+        """Make ``df`` the current state; returns how many rows satisfy ``pending``."""
+        self.number += 1
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        if self.number % self.every == 0:
+            df = df.checkpoint(eager=True)
+        count = df.where(pending).count()
+        if self.current is not None:
+            self.current.unpersist()
+        self.current = df
+        return count
+
+    def finish(self) -> DataFrame:
+        """The last state, checkpointed, with the round caches released."""
+        final = materialize(self.current)
+        self.current.unpersist()
+        return final
+
+
 def resolve_reversals(transactions: DataFrame) -> DataFrame:
     """(TransactionID, cancelled, depth, root_id) for every distinct transaction.
 
@@ -115,41 +147,47 @@ def resolve_reversals(transactions: DataFrame) -> DataFrame:
     terminal_targets = targets.join(edges.select("node"), on="node", how="left_anti").select(
         "node", F.col("node").alias("anc"), F.lit(0).cast("long").alias("dist"), F.lit(True).alias("done")
     )
-    state = materialize(
+    rounds = _Rounds()
+    not_done = ~F.col("done")
+    pending = rounds.keep(
         edges.select("node", F.col("next").alias("anc"), F.lit(1).cast("long").alias("dist"), F.lit(False).alias("done"))
-        .unionByName(terminal_targets)
+        .unionByName(terminal_targets),
+        not_done,
     )
-    pending = state.where(~F.col("done")).count()
     while pending:
+        state = rounds.current
         step = state.select(
             F.col("node").alias("anc"),
             F.col("anc").alias("anc2"),
             F.col("dist").alias("dist2"),
             F.col("done").alias("done2"),
         )
-        moved = state.where(~F.col("done")).join(step, on="anc", how="left").select(
+        moved = state.where(not_done).join(step, on="anc", how="left").select(
             "node",
             F.col("anc2").alias("anc"),
             (F.col("dist") + F.col("dist2")).alias("dist"),
             F.col("done2").alias("done"),
         )
-        state = materialize(state.where(F.col("done")).unionByName(moved))
-        still = state.where(~F.col("done")).count()
+        still = rounds.keep(state.where(F.col("done")).unionByName(moved), not_done)
         if still == pending:
             break  # the rest sit on or lead into cycles
         pending = still
+    state = rounds.finish()
 
     # Cancellation, decided from the chain ends inward over the acyclic links.
     resolved = state.where(F.col("done")).select("node")
     acyclic_edges = materialize(edges.join(resolved, on="node", how="left_semi"))
     parents = acyclic_edges.select(F.col("next").alias("node")).distinct()
-    status = materialize(
+    votes_rounds = _Rounds()
+    undecided_rows = F.col("cancelled").isNull()
+    undecided = votes_rounds.keep(
         resolved.join(parents.withColumn("is_parent", F.lit(True)), on="node", how="left").select(
             "node", F.when(F.col("is_parent").isNull(), F.lit(False)).alias("cancelled")
-        )
+        ),
+        undecided_rows,
     )
-    undecided = status.where(F.col("cancelled").isNull()).count()
     while undecided:
+        status = votes_rounds.current
         votes = (
             acyclic_edges.join(status, on="node", how="inner")
             .groupBy(F.col("next").alias("node"))
@@ -158,19 +196,20 @@ def resolve_reversals(transactions: DataFrame) -> DataFrame:
                 F.bool_and(F.col("cancelled").isNotNull()).alias("all_decided"),
             )
         )
-        status = materialize(
+        still = votes_rounds.keep(
             status.join(votes, on="node", how="left").select(
                 "node",
                 F.coalesce(
                     F.col("cancelled"),
                     F.when(F.col("any_standing"), F.lit(True)).when(F.col("all_decided"), F.lit(False)),
                 ).alias("cancelled"),
-            )
+            ),
+            undecided_rows,
         )
-        still = status.where(F.col("cancelled").isNull()).count()
         if still == undecided:
             raise RuntimeError("reversal cancellation did not converge")
         undecided = still
+    status = votes_rounds.finish()
 
     linked = state.join(status, on="node", how="left").select(
         "node",
