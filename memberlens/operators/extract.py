@@ -46,8 +46,38 @@ def non_test_member_ids(members: DataFrame) -> DataFrame:
     return members.where(F.col("IsTestAccount").cast("int") == F.lit(0)).select("MemberID")
 
 
+def excluded_member_ids(df: DataFrame, members: DataFrame) -> DataFrame:
+    """MemberIDs carried by ``df`` that do not belong to a non-test member:
+    unknown owners, test members and members whose test flag is null.
+
+    Computed from the distinct keys of ``df`` (reduced map-side), so a member
+    with very many rows adds one row here.
+    """
+    keys = df.where(F.col("MemberID").isNotNull()).select("MemberID").distinct()
+    status = members.groupBy("MemberID").agg(
+        F.bool_or(F.col("IsTestAccount").cast("int") == F.lit(0)).alias("non_test")
+    )
+    return keys.join(status, on="MemberID", how="left").where(~F.coalesce(F.col("non_test"), F.lit(False))).select(
+        "MemberID"
+    )
+
+
 def owned_by_non_test_member(df: DataFrame, members: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose MemberID belongs to a non-test member (a semi join)."""
+    """Rows of ``df`` whose MemberID belongs to a non-test member.
+
+    Equal to a semi join with the non-test member keys.  Usually only few of
+    the keys that ``df`` carries are excluded (orphans, test members); when
+    their counted number allows, they are broadcast and removed with a
+    map-side anti join, so the rows of ``df`` are never shuffled and a hot
+    member cannot gather in one task.  Otherwise the semi join shuffles, with
+    adaptive execution splitting skewed partitions.
+    """
+    from memberlens.operators.joins import broadcast_if_small
+    from memberlens.session import materialize
+
+    excluded, small = broadcast_if_small(materialize(excluded_member_ids(df, members)))
+    if small:
+        return df.where(F.col("MemberID").isNotNull()).join(excluded, on="MemberID", how="left_anti")
     return df.join(non_test_member_ids(members), on="MemberID", how="left_semi")
 
 

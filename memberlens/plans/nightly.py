@@ -19,7 +19,6 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from memberlens import schemas
@@ -56,16 +55,10 @@ def write_raw_snapshots(
     }
     snapshots.write_snapshot(ex.extract_members(members, as_of), paths["members"])
     snapshots.write_snapshot(ex.extract_accounts(accounts, members, as_of), paths["accounts"])
-    # The 90-day extract is a subset of the 180-day one: compute the long extract
-    # once and write both snapshots from it.
-    long_extract = ex.extract_transactions(transactions, members, as_of, LONG_LOOKBACK_DAYS)
-    long_extract = long_extract.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        snapshots.write_snapshot(long_extract, paths["transactions_180d"])
-        short = long_extract.where(ex.in_lookback(as_of, SHORT_LOOKBACK_DAYS))
-        snapshots.write_snapshot(short, paths["transactions_90d"])
-    finally:
-        long_extract.unpersist()
+    # Each transaction extract is a filtered scan with a map-side member filter,
+    # so writing them separately costs two scans and no shuffle.
+    for days, name in [(LONG_LOOKBACK_DAYS, "transactions_180d"), (SHORT_LOOKBACK_DAYS, "transactions_90d")]:
+        snapshots.write_snapshot(ex.extract_transactions(transactions, members, as_of, days), paths[name])
     return paths
 
 

@@ -46,3 +46,16 @@ def test_transaction_scan_reads_only_the_columns_it_needs(spark):
 
 def test_narrow_extract_job_runs(spark):
     assert jobs.has_direct_deposit(spark, data_dir("sf0.001")).count() > 0
+
+
+def test_row_level_extract_does_not_shuffle_transactions(spark):
+    from memberlens.operators import extract as ex
+
+    folder = data_dir("sf0.01")
+    members = read_table(spark, folder, "members_raw")
+    txns = read_table(spark, folder, "txns_raw")
+    df = ex.extract_transactions(txns, members, as_of_instant(None), 180)
+    df.write.format("noop").mode("overwrite").save()
+    tree = plan_text(df).split("\n\n")[0]
+    assert "Exchange" not in tree.replace("BroadcastExchange", "")
+    assert "LeftAnti" in tree or "left_anti" in tree.lower() or "BroadcastHashJoin" in tree
