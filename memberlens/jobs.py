@@ -303,6 +303,14 @@ def validate_feature_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_features(versions, by=["feature_date"])
 
 
+def feature_version_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored version and feature column: nulls, mean, median and the change since the previous version."""
+    from memberlens.operators.drift import feature_version_drift as drift
+
+    (versions,) = _read(spark, data_dir, FEATURE_VERSIONS)
+    return drift(versions)
+
+
 def nightly_feature_run(
     spark: SparkSession,
     data_dir: str,

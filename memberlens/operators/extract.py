@@ -63,7 +63,13 @@ def excluded_member_ids(df: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def owned_by_non_test_member(df: DataFrame, members: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose MemberID belongs to a non-test member.
+    """Rows of a dimension-sized ``df`` (accounts) whose MemberID belongs to a
+    non-test member: a semi join on MemberID."""
+    return df.join(non_test_member_ids(members), on="MemberID", how="left_semi")
+
+
+def made_by_non_test_member(df: DataFrame, members: DataFrame) -> DataFrame:
+    """Rows of a fact table (transactions) whose MemberID belongs to a non-test member.
 
     Equal to a semi join with the non-test member keys.  Usually only few of
     the keys that ``df`` carries are excluded (orphans, test members); when
@@ -109,4 +115,4 @@ def extract_transactions(transactions: DataFrame, members: DataFrame, as_of: dat
     Future-dated rows stay (there is no upper bound) and exact repeats stay repeated.
     """
     window = transactions_in_window(transactions, as_of, days)
-    return stamp(owned_by_non_test_member(window, members), TRANSACTION_COLUMNS, as_of)
+    return stamp(made_by_non_test_member(window, members), TRANSACTION_COLUMNS, as_of)

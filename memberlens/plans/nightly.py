@@ -7,7 +7,8 @@
    feeds the NSF count).
 3. Publish the dated version, then refresh "latest" from the committed files.
 4. Validate the committed version.  Failed checks are reported and logged
-   but do not fail the run.
+   but do not fail the run.  With ``require_valid`` "latest" is only
+   refreshed once the version passed, so consumers never see a failing one.
 
 Rerunning (or restarting after a stop) for the same date rewrites the same
 snapshots and the same date partition, so the run is idempotent.
@@ -20,6 +21,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from memberlens import schemas
 from memberlens.config import LONG_LOOKBACK_DAYS, SHORT_LOOKBACK_DAYS
@@ -40,12 +42,34 @@ class NightlyResult:
     report: DataFrame  # validation report of that version
     passed: bool
     snapshot_paths: dict[str, str]
+    summary: DataFrame  # rows written, feature columns and stored size of the version
+    latest_refreshed: bool
+
+
+# The source's order of each extract, for ordered snapshots.
+SNAPSHOT_ORDER = {
+    "members": ["MemberID"],
+    "accounts": ["MemberID", "AccountID"],
+    "transactions_90d": ["MemberID", "AccountID", "TransactionDate", "TransactionID"],
+    "transactions_180d": ["MemberID", "AccountID", "TransactionDate", "TransactionID"],
+}
 
 
 def write_raw_snapshots(
-    members: DataFrame, accounts: DataFrame, transactions: DataFrame, as_of: datetime, snapshot_root: str
+    members: DataFrame,
+    accounts: DataFrame,
+    transactions: DataFrame,
+    as_of: datetime,
+    snapshot_root: str,
+    columns: dict[str, list[str]] | None = None,
+    ordered: bool = False,
 ) -> dict[str, str]:
-    """Save the four extracts as CSV snapshots; returns snapshot name -> path."""
+    """Save the four extracts as CSV snapshots; returns snapshot name -> path.
+
+    ``columns`` may limit a snapshot to some columns (for instance to keep
+    names, birth dates and SSN digits out of the raw files).  ``ordered``
+    sorts each snapshot in the source's order (a distributed range sort).
+    """
     as_of = as_of_instant(as_of)
     paths = {
         "members": snapshots.snapshot_path(snapshot_root, "members", as_of),
@@ -53,12 +77,20 @@ def write_raw_snapshots(
         "transactions_90d": snapshots.snapshot_path(snapshot_root, "transactions", as_of, SHORT_LOOKBACK_DAYS),
         "transactions_180d": snapshots.snapshot_path(snapshot_root, "transactions", as_of, LONG_LOOKBACK_DAYS),
     }
-    snapshots.write_snapshot(ex.extract_members(members, as_of), paths["members"])
-    snapshots.write_snapshot(ex.extract_accounts(accounts, members, as_of), paths["accounts"])
-    # Each transaction extract is a filtered scan with a map-side member filter,
-    # so writing them separately costs two scans and no shuffle.
-    for days, name in [(LONG_LOOKBACK_DAYS, "transactions_180d"), (SHORT_LOOKBACK_DAYS, "transactions_90d")]:
-        snapshots.write_snapshot(ex.extract_transactions(transactions, members, as_of, days), paths[name])
+    extracts = {
+        "members": ex.extract_members(members, as_of),
+        "accounts": ex.extract_accounts(accounts, members, as_of),
+        # Each transaction extract is a filtered scan with a map-side member
+        # filter, so writing them separately costs two scans and no shuffle.
+        "transactions_180d": ex.extract_transactions(transactions, members, as_of, LONG_LOOKBACK_DAYS),
+        "transactions_90d": ex.extract_transactions(transactions, members, as_of, SHORT_LOOKBACK_DAYS),
+    }
+    for name, df in extracts.items():
+        if columns and name in columns:
+            df = df.select(*columns[name])
+        if ordered:
+            df = df.orderBy(*[F.col(c).asc_nulls_first() for c in SNAPSHOT_ORDER[name] if c in df.columns])
+        snapshots.write_snapshot(df, paths[name])
     return paths
 
 
@@ -77,17 +109,24 @@ def run_nightly(
     store: FeatureStore,
     snapshot_root: str,
     as_of: datetime | str | None = None,
+    require_valid: bool = False,
+    snapshot_columns: dict[str, list[str]] | None = None,
 ) -> NightlyResult:
     as_of = as_of_instant(as_of)
     if ex.extract_members(members, as_of).isEmpty():
         raise ValueError("no member rows to build features for; nothing written")
-    paths = write_raw_snapshots(members, accounts, transactions, as_of, snapshot_root)
+    paths = write_raw_snapshots(members, accounts, transactions, as_of, snapshot_root, snapshot_columns)
     build = build_member_features(members, accounts, transactions, None, as_of=as_of, long_window=True)
-    feature_date = store.publish(build.features, feature_date_stamp(as_of))
+    feature_date = store.publish(build.features, feature_date_stamp(as_of), refresh_latest=not require_valid)
     version = store.version(feature_date)
     report = validate_features(version)
     passed = overall_passed(report)
     log_report(report)
+    refreshed = not require_valid
     if not passed:
         log.warning("nightly run %s: validation failed; see the report", feature_date)
-    return NightlyResult(feature_date, version, report, passed, paths)
+    elif require_valid:
+        store.write_latest(feature_date)
+        refreshed = True
+    summary = store.summary().where(F.col("feature_date") == F.lit(feature_date))
+    return NightlyResult(feature_date, version, report, passed, paths, summary, refreshed)

@@ -164,3 +164,37 @@ def test_jdbc_reads_in_parallel_ranges_with_null_keys(spark):
         active._jdf.queryExecution().executedPlan().toString()
     )
     assert active.count() == source.where(F.col("CreditScore") >= 700).count()
+
+
+def test_nightly_can_hold_back_latest_until_the_checks_pass(spark):
+    from memberlens.plans.nightly import run_nightly
+    from memberlens.sources.tables import read_table
+
+    folder = data_dir("sf0.01")
+    tables = [read_table(spark, folder, t) for t in ("members_raw", "accounts_raw", "txns_raw")]
+    store = FeatureStore(spark, scratch())
+    store.seed(_version(spark, "2024-01-30", [1, 2]))
+    store.write_latest("2024-01-30")
+    result = run_nightly(*tables, store, scratch(), AS_OF, require_valid=True,
+                         snapshot_columns={"members": ["MemberID", "MembershipStatus", "pulled_at"]})
+    # The sf0.01 version fails a check (a future open date), so latest keeps the old version.
+    assert not result.passed and not result.latest_refreshed
+    assert [r[0] for r in store.latest().select("feature_date").distinct().collect()] == ["2024-01-30"]
+    assert store.version("2024-01-31").count() == result.version.count()
+    assert result.summary.first()["rows_written"] == result.version.count()
+    members_snapshot = snapshots.read_snapshot(
+        spark, result.snapshot_paths["members"], "MemberID long, MembershipStatus string, pulled_at string")
+    assert members_snapshot.columns == ["MemberID", "MembershipStatus", "pulled_at"]
+
+
+def test_ordered_snapshots_follow_the_source_order(spark):
+    from memberlens.plans.nightly import write_raw_snapshots
+    from memberlens.sources.tables import read_table
+
+    folder = data_dir("sf0.001")
+    tables = [read_table(spark, folder, t) for t in ("members_raw", "accounts_raw", "txns_raw")]
+    paths = write_raw_snapshots(*tables, AS_OF, scratch(), ordered=True)
+    schema = schemas.with_pulled_at(schemas.TRANSACTIONS)
+    rows = spark.read.options(**snapshots.READ_OPTIONS).schema(schema).csv(paths["transactions_180d"]).collect()
+    keys = [(r["MemberID"], r["AccountID"], r["TransactionDate"], r["TransactionID"]) for r in rows]
+    assert keys == sorted(keys)
