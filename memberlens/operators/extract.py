@@ -8,6 +8,7 @@ drops children with a null, unknown or test owner.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -68,7 +69,29 @@ def owned_by_non_test_member(df: DataFrame, members: DataFrame) -> DataFrame:
     return df.join(non_test_member_ids(members), on="MemberID", how="left_semi")
 
 
-def made_by_non_test_member(df: DataFrame, members: DataFrame) -> DataFrame:
+@dataclass
+class MemberExclusions:
+    """The MemberIDs a fact table carries that are not non-test members, and
+    whether their counted number allows broadcasting them."""
+
+    ids: DataFrame
+    broadcastable: bool
+
+
+def member_exclusions(df: DataFrame, members: DataFrame) -> MemberExclusions:
+    """Find (and checkpoint) the excluded keys of ``df`` once, for reuse by
+    every extract of the same run: whether a key is excluded does not depend
+    on the date window."""
+    from memberlens.operators.joins import broadcast_if_small
+    from memberlens.session import materialize
+
+    ids, small = broadcast_if_small(materialize(excluded_member_ids(df, members)))
+    return MemberExclusions(ids, small)
+
+
+def made_by_non_test_member(
+    df: DataFrame, members: DataFrame, exclusions: MemberExclusions | None = None
+) -> DataFrame:
     """Rows of a fact table (transactions) whose MemberID belongs to a non-test member.
 
     Equal to a semi join with the non-test member keys.  Usually only few of
@@ -76,14 +99,12 @@ def made_by_non_test_member(df: DataFrame, members: DataFrame) -> DataFrame:
     their counted number allows, they are broadcast and removed with a
     map-side anti join, so the rows of ``df`` are never shuffled and a hot
     member cannot gather in one task.  Otherwise the semi join shuffles, with
-    adaptive execution splitting skewed partitions.
+    adaptive execution splitting skewed partitions.  ``exclusions`` computed
+    from a superset of ``df``'s keys may be passed in.
     """
-    from memberlens.operators.joins import broadcast_if_small
-    from memberlens.session import materialize
-
-    excluded, small = broadcast_if_small(materialize(excluded_member_ids(df, members)))
-    if small:
-        return df.where(F.col("MemberID").isNotNull()).join(excluded, on="MemberID", how="left_anti")
+    exclusions = exclusions or member_exclusions(df, members)
+    if exclusions.broadcastable:
+        return df.where(F.col("MemberID").isNotNull()).join(exclusions.ids, on="MemberID", how="left_anti")
     return df.join(non_test_member_ids(members), on="MemberID", how="left_semi")
 
 
@@ -109,10 +130,16 @@ def transactions_in_window(transactions: DataFrame, as_of: datetime, days: int)
     return transactions.where(in_lookback(as_of, days) & is_not_reversed())
 
 
-def extract_transactions(transactions: DataFrame, members: DataFrame, as_of: datetime, days: int) -> DataFrame:
+def extract_transactions(
+    transactions: DataFrame,
+    members: DataFrame,
+    as_of: datetime,
+    days: int,
+    exclusions: MemberExclusions | None = None,
+) -> DataFrame:
     """Non-reversed transactions of non-test members in the last ``days`` days.
 
     Future-dated rows stay (there is no upper bound) and exact repeats stay repeated.
     """
     window = transactions_in_window(transactions, as_of, days)
-    return stamp(made_by_non_test_member(window, members), TRANSACTION_COLUMNS, as_of)
+    return stamp(made_by_non_test_member(window, members, exclusions), TRANSACTION_COLUMNS, as_of)

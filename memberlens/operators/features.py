@@ -157,8 +157,11 @@ def account_features(accounts_extract: DataFrame, openings: DataFrame) -> DataFr
     start = F.coalesce(F.col("opening_balance"), F.col("CurrentBalance"))
     current_total = F.coalesce(F.sum("CurrentBalance"), F.lit(0))
     start_total = F.coalesce(F.sum(start), F.lit(0))
+    # A member's set of type codes is tiny, so collecting it keeps this one
+    # aggregate (count_distinct beside sums would expand every row and add a
+    # second aggregation level).  Null codes are not collected.
     return joined.groupBy("MemberID").agg(
-        F.count_distinct("AccountTypeCode").alias("product_count"),
+        F.size(F.collect_set("AccountTypeCode")).cast("long").alias("product_count"),
         F.round(current_total - start_total, 2).cast("double").alias("avg_balance_trend"),
     )
 

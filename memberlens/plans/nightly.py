@@ -77,13 +77,15 @@ def write_raw_snapshots(
         "transactions_90d": snapshots.snapshot_path(snapshot_root, "transactions", as_of, SHORT_LOOKBACK_DAYS),
         "transactions_180d": snapshots.snapshot_path(snapshot_root, "transactions", as_of, LONG_LOOKBACK_DAYS),
     }
+    # Each transaction extract is a filtered scan with a map-side member
+    # filter (the excluded members are found once for both), so writing them
+    # separately costs two scans and no shuffle.
+    exclusions = ex.member_exclusions(ex.transactions_in_window(transactions, as_of, LONG_LOOKBACK_DAYS), members)
     extracts = {
         "members": ex.extract_members(members, as_of),
         "accounts": ex.extract_accounts(accounts, members, as_of),
-        # Each transaction extract is a filtered scan with a map-side member
-        # filter, so writing them separately costs two scans and no shuffle.
-        "transactions_180d": ex.extract_transactions(transactions, members, as_of, LONG_LOOKBACK_DAYS),
-        "transactions_90d": ex.extract_transactions(transactions, members, as_of, SHORT_LOOKBACK_DAYS),
+        "transactions_180d": ex.extract_transactions(transactions, members, as_of, LONG_LOOKBACK_DAYS, exclusions),
+        "transactions_90d": ex.extract_transactions(transactions, members, as_of, SHORT_LOOKBACK_DAYS, exclusions),
     }
     for name, df in extracts.items():
         if columns and name in columns:
