@@ -20,7 +20,6 @@ from memberlens.config import (
     FEATURE_COLUMNS,
     FLAG_FEATURES,
     LONG_LOOKBACK_DAYS,
-    NSF_PATTERN,
     NSF_STRICT_PATTERN,
     NUMERIC_FEATURES,
     SHORT_LOOKBACK_DAYS,
@@ -28,7 +27,8 @@ from memberlens.config import (
 from memberlens.functions import as_of_instant, feature_date_stamp
 from memberlens.operators import extract as ex
 from memberlens.operators import features as ft
-from memberlens.operators.impute import approx_medians, exact_medians, imputation_report, medians_row, null_counts
+from memberlens.operators.impute import approx_medians, exact_medians, medians_row, null_counts
+from memberlens.operators.impute import imputation_report as imputation_rows
 from memberlens.plans.member_features import build_member_features, member_features_before_fill
 from memberlens.session import materialize, prepare, run_folder
 from memberlens.sources import snapshots
@@ -183,13 +183,13 @@ IMPUTATION_REPORT_SCHEMA = T.StructType(
 )
 
 
-def imputation_report_job(spark: SparkSession, data_dir: str, as_of: datetime | str | None = None) -> DataFrame:
+def imputation_report(spark: SparkSession, data_dir: str, as_of: datetime | str | None = None) -> DataFrame:
     """For each feature column with nulls before imputation: how many, and the fill used."""
     before = materialize(_before_fill(spark, data_dir, as_of))
     order = [c for c in FEATURE_COLUMNS]
     counts = null_counts(before, order)
     medians = exact_medians(before, [c for c in NUMERIC_FEATURES if counts[c] > 0])
-    rows = imputation_report(counts, medians, FLAG_FEATURES, order)
+    rows = imputation_rows(counts, medians, FLAG_FEATURES, order)
     return spark.createDataFrame(rows, IMPUTATION_REPORT_SCHEMA)
 
 

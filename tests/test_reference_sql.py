@@ -21,7 +21,7 @@ JOBS = {
     "member_feature_build_fallback": jobs.member_feature_build_fallback,
     "member_features_zero_absent": jobs.member_features_zero_absent,
     "feature_medians": jobs.feature_medians,
-    "imputation_report": jobs.imputation_report_job,
+    "imputation_report": jobs.imputation_report,
     "extract_members": jobs.extract_members,
     "extract_accounts": jobs.extract_accounts,
     "extract_transactions_90d": jobs.extract_transactions_90d,
