@@ -189,16 +189,23 @@ class FeatureInputs:
 def feature_inputs(
     members: DataFrame,
     accounts: DataFrame,
-    transactions: DataFrame,
+    transactions: DataFrame | None,
     logins: DataFrame | None,
     as_of: datetime,
     nsf_patterns: dict[str, str] | None = None,
+    pairs: DataFrame | None = None,
 ) -> FeatureInputs:
-    """Build every per-member part from the raw source tables."""
+    """Build every per-member part from the raw source tables.
+
+    ``pairs`` may carry a ready ``pair_activity`` result (as the backfill
+    derives from daily partials); then ``transactions`` is not read.
+    """
     nsf_patterns = nsf_patterns or {"nsf": NSF_PATTERN}
     member_rows = extract_members(members, as_of).select("MemberID", "MembershipOpenDate")
+    if pairs is None:
+        pairs = pair_activity(transactions, as_of, nsf_patterns)
     # Checkpointed: both roll-ups read this small table, so the transactions are scanned once.
-    pairs = materialize(extracted_pairs(pair_activity(transactions, as_of, nsf_patterns), members))
+    pairs = materialize(extracted_pairs(pairs, members))
     openings = account_openings(pairs)
     return FeatureInputs(
         members=member_rows,

@@ -8,8 +8,20 @@ are left out as they were then.  Member and account tables hold present
 values only (status, current balance), so a backfill over today's tables
 approximates the past; snapshots of those days are exact.
 
-Each day is its own distributed build; the days are combined lazily into one
-result with a ``feature_date`` per day.
+The transactions are scanned once for the whole range.  They are reduced to
+partials per (AccountID, MemberID) and three day buckets:
+
+* ``utc_day`` - the UTC date; the 90- and 180-day extract windows start at
+  midnight, so they are whole buckets;
+* ``run_day`` - the date of (TransactionDate - run time of day); the 30- and
+  60-day swipe windows are measured from the run instant, which is midnight
+  of this shifted calendar;
+* ``seen_day`` - the first run day whose run instant is at or after the load
+  time.
+
+Each day's per-pair activity is then a roll-up of the partials inside its
+windows, with the same columns as a direct build, and the rest of the build
+runs unchanged on it.
 """
 
 from __future__ import annotations
@@ -17,10 +29,21 @@ from __future__ import annotations
 from datetime import date, datetime, time, timedelta, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from memberlens.plans.member_features import build_member_features
+from memberlens.config import (
+    DIRECT_DEPOSIT_PATTERN,
+    LONG_LOOKBACK_DAYS,
+    NSF_PATTERN,
+    SHORT_LOOKBACK_DAYS,
+    SWIPE_WINDOW_DAYS,
+)
+from memberlens.functions import order_key, pattern_found, utc_date
+from memberlens.functions.columns import MICROS_PER_DAY
+from memberlens.operators.extract import is_not_reversed
+from memberlens.plans.member_features import impute_and_stamp, member_features_before_fill
+from memberlens.session import materialize
 
 DEFAULT_RUN_TIME = time(2, 0)
 
@@ -31,6 +54,84 @@ def run_instants(start: date, end: date, run_time: time = DEFAULT_RUN_TIME) -> l
     return [datetime.combine(start + timedelta(days=i), run_time, tzinfo=timezone.utc) for i in range(days + 1)]
 
 
+def _shifted(ts: Column, run_time: time) -> Column:
+    offset = (run_time.hour * 3600 + run_time.minute * 60 + run_time.second) * 1_000_000 + run_time.microsecond
+    return F.timestamp_micros(F.unix_micros(ts.cast("timestamp")) - F.lit(offset))
+
+
+def _first_run_day(loaded: Column, run_time: time) -> Column:
+    """The first day whose run instant is at or after ``loaded``."""
+    shifted = _shifted(loaded, run_time)
+    day = utc_date(shifted)
+    on_midnight = F.pmod(F.unix_micros(shifted), F.lit(MICROS_PER_DAY)) == 0
+    return F.when(on_midnight, day).otherwise(F.date_add(day, 1))
+
+
+def daily_partials(
+    transactions: DataFrame, first: date, last: date, run_time: time = DEFAULT_RUN_TIME, nsf_pattern: str = NSF_PATTERN
+) -> DataFrame:
+    """One scan of the transactions every day of [first, last] can see, reduced
+    per (AccountID, MemberID, utc_day, run_day, seen_day)."""
+    earliest = datetime.combine(first - timedelta(days=LONG_LOOKBACK_DAYS), time(0), tzinfo=timezone.utc)
+    date_col = F.col("TransactionDate")
+    key = order_key(date_col, F.col("TransactionID"))
+    credit = F.col("Amount") > F.lit(0)
+    ach = F.coalesce(F.col("ChannelCode") == F.lit("ACH"), F.lit(False))
+    payroll = pattern_found(F.col("Description"), DIRECT_DEPOSIT_PATTERN)
+    pos_debit = (F.col("Amount") < F.lit(0)) & (F.col("ChannelCode") == F.lit("POS"))
+    balance_key = F.when(F.col("RunningBalance").isNotNull(), key)
+    amount_key = F.when(F.col("Amount").isNotNull(), key)
+    window = transactions.where((date_col >= F.lit(earliest)) & is_not_reversed())
+    return window.groupBy(
+        "AccountID",
+        "MemberID",
+        utc_date(date_col).alias("utc_day"),
+        utc_date(_shifted(date_col, run_time)).alias("run_day"),
+        _first_run_day(F.col("CreatedDate"), run_time).alias("seen_day"),
+    ).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.max(F.coalesce(credit & (ach | payroll), F.lit(False))).alias("direct_deposit"),
+        F.count_if(pattern_found(F.col("Description"), nsf_pattern)).alias("nsf"),
+        F.count_if(pos_debit).alias("swipes"),
+        F.min(balance_key).alias("first_balance_key"),
+        F.min_by("RunningBalance", balance_key).alias("first_balance"),
+        F.min(amount_key).alias("first_amount_key"),
+        F.min_by("Amount", amount_key).alias("first_amount"),
+    )
+
+
+def pairs_for_run(partials: DataFrame, day: date, loaded_by_run: bool = True) -> DataFrame:
+    """The per-pair activity of the run on ``day``, rolled up from the partials."""
+    utc_day, run_day = F.col("utc_day"), F.col("run_day")
+    long_start = F.lit(day - timedelta(days=LONG_LOOKBACK_DAYS))
+    in_short = utc_day >= F.lit(day - timedelta(days=SHORT_LOOKBACK_DAYS))
+    recent = run_day >= F.lit(day - timedelta(days=SWIPE_WINDOW_DAYS))
+    earlier = (run_day >= F.lit(day - timedelta(days=2 * SWIPE_WINDOW_DAYS))) & ~recent
+    visible = utc_day >= long_start
+    if loaded_by_run:
+        visible = visible & (F.col("seen_day") <= F.lit(day))
+
+    def short(column: str) -> Column:
+        return F.when(in_short, F.col(column))
+
+    return (
+        partials.where(visible)
+        .groupBy("AccountID", "MemberID")
+        .agg(
+            F.coalesce(F.sum(short("rows")), F.lit(0)).alias("rows_short"),
+            F.coalesce(F.max(short("direct_deposit")), F.lit(False)).alias("direct_deposit"),
+            F.sum("nsf").alias("nsf_long"),
+            F.coalesce(F.sum(short("nsf")), F.lit(0)).alias("nsf_short"),
+            F.coalesce(F.sum(F.when(in_short & recent, F.col("swipes"))), F.lit(0)).alias("swipes_recent"),
+            F.coalesce(F.sum(F.when(in_short & earlier, F.col("swipes"))), F.lit(0)).alias("swipes_prior"),
+            F.min(short("first_balance_key")).alias("first_balance_key"),
+            F.min_by(short("first_balance"), short("first_balance_key")).alias("first_balance"),
+            F.min(short("first_amount_key")).alias("first_amount_key"),
+            F.min_by(short("first_amount"), short("first_amount_key")).alias("first_amount"),
+        )
+    )
+
+
 def backfill_member_features(
     members: DataFrame,
     accounts: DataFrame,
@@ -41,8 +142,10 @@ def backfill_member_features(
     loaded_by_run: bool = True,
 ) -> DataFrame:
     """Feature rows of every day in [start, end], each stamped with its own date."""
+    partials = materialize(daily_partials(transactions, start, end, run_time))
     versions = []
     for as_of in run_instants(start, end, run_time):
-        seen = transactions.where(F.col("CreatedDate") <= F.lit(as_of)) if loaded_by_run else transactions
-        versions.append(build_member_features(members, accounts, seen, None, as_of=as_of, long_window=True).features)
+        pairs = pairs_for_run(partials, as_of.date(), loaded_by_run)
+        before = member_features_before_fill(members, accounts, None, None, as_of=as_of, pairs=pairs)
+        versions.append(impute_and_stamp(before, as_of).features)
     return reduce(DataFrame.unionByName, versions)

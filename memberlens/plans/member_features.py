@@ -81,14 +81,16 @@ def member_features_before_fill(
     long_window: bool = True,
     zero_absent: bool = False,
     nsf_pattern: str = NSF_PATTERN,
+    pairs: DataFrame | None = None,
 ) -> DataFrame:
-    """The feature table before imputation, from the raw source tables."""
+    """The feature table before imputation, from the raw source tables
+    (or from ready per-(account, member) activity in ``pairs``)."""
     as_of = as_of_instant(as_of)
     if logins is None:
         log.warning("login_freq_90d: no login table given; the column stays null")
     if not long_window:
         log.warning("nsf_count_6m: no 180-day window given; counting fees in the 90-day window")
-    parts = feature_inputs(members, accounts, transactions, logins, as_of, {"nsf": nsf_pattern})
+    parts = feature_inputs(members, accounts, transactions, logins, as_of, {"nsf": nsf_pattern}, pairs=pairs)
     return assemble(parts, as_of, long_window=long_window, zero_absent=zero_absent)
 
 
