@@ -375,12 +375,12 @@ def txn_owner_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the transaction table with each TransactionID once; read back."""
+    """Write the transaction table with each TransactionID once to a new folder; read back."""
     from memberlens.operators.profiling import deduplicate_transactions
 
     (transactions,) = _read(spark, data_dir, TRANSACTIONS)
     path = out_dir or run_folder(spark, "transactions-dedup")
-    deduplicate_transactions(transactions).write.mode("overwrite").parquet(path)
+    deduplicate_transactions(transactions).write.mode("errorifexists").parquet(path)
     return spark.read.schema(schemas.TRANSACTIONS).parquet(path)
 
 

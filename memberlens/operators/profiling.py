@@ -43,18 +43,18 @@ def _reference_counts(child_keys: DataFrame, parent_keys: DataFrame, relation: s
     distinct key is joined once however many rows carry it.
     """
     parents = parent_keys.select(F.col("key")).distinct().withColumn("found", F.lit(True))
-    null_keys = child_keys.where(F.col("key").isNull())
-    keyed = child_keys.where(F.col("key").isNotNull()).join(parents, on="key", how="left")
-    orphan = keyed.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("keyed_rows"),
-        F.coalesce(F.sum(F.when(F.col("found").isNull(), F.col("n"))), F.lit(0)).alias("orphan_rows"),
+    # Null keys never enter the join, so they cannot gather in one partition.
+    keyed = (
+        child_keys.where(F.col("key").isNotNull())
+        .join(parents, on="key", how="left")
+        .select("n", F.lit(False).alias("null_key"), F.col("found").isNull().alias("orphan"))
     )
-    nulls = null_keys.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("null_key_rows"))
-    return orphan.crossJoin(nulls).select(
+    null_keys = child_keys.where(F.col("key").isNull()).select("n", F.lit(True).alias("null_key"), F.lit(False).alias("orphan"))
+    return keyed.unionByName(null_keys).agg(
         F.lit(relation).alias("relation"),
-        (F.col("keyed_rows") + F.col("null_key_rows")).cast("long").alias("checked_rows"),
-        F.col("null_key_rows").cast("long"),
-        F.col("orphan_rows").cast("long"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("checked_rows"),
+        F.coalesce(F.sum(F.when(F.col("null_key"), F.col("n"))), F.lit(0)).cast("long").alias("null_key_rows"),
+        F.coalesce(F.sum(F.when(F.col("orphan"), F.col("n"))), F.lit(0)).cast("long").alias("orphan_rows"),
     )
 
 

@@ -50,12 +50,12 @@ def with_reject_reason(feed: DataFrame) -> DataFrame:
 
 def quarantine(feed: DataFrame, path: str) -> None:
     """Write accepted and rejected rows in one pass, as ``outcome=accepted`` and
-    ``outcome=rejected`` partitions of ``path``.  Together they are exactly the
-    input rows."""
+    ``outcome=rejected`` partitions of ``path``, which must not exist yet.
+    Together they are exactly the input rows."""
     tagged = with_reject_reason(feed).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
     )
-    tagged.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    tagged.write.mode("errorifexists").partitionBy("outcome").parquet(path)
 
 
 def read_accepted(spark, path: str) -> DataFrame:
