@@ -17,6 +17,7 @@ snapshots and the same date partition, so the run is idempotent.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -87,12 +88,18 @@ def write_raw_snapshots(
         "transactions_180d": ex.extract_transactions(transactions, members, as_of, LONG_LOOKBACK_DAYS, exclusions),
         "transactions_90d": ex.extract_transactions(transactions, members, as_of, SHORT_LOOKBACK_DAYS, exclusions),
     }
+    writes = []
     for name, df in extracts.items():
         if columns and name in columns:
             df = df.select(*columns[name])
         if ordered:
             df = df.orderBy(*[F.col(c).asc_nulls_first() for c in SNAPSHOT_ORDER[name] if c in df.columns])
-        snapshots.write_snapshot(df, paths[name])
+        writes.append((df, paths[name]))
+    # The four writes are independent Spark jobs; submitted together they
+    # share the executors instead of waiting on each other's small stages.
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(snapshots.write_snapshot, df, path) for df, path in writes]:
+            done.result()
     return paths
 
 
@@ -117,8 +124,14 @@ def run_nightly(
     as_of = as_of_instant(as_of)
     if ex.extract_members(members, as_of).isEmpty():
         raise ValueError("no member rows to build features for; nothing written")
-    paths = write_raw_snapshots(members, accounts, transactions, as_of, snapshot_root, snapshot_columns)
-    build = build_member_features(members, accounts, transactions, None, as_of=as_of, long_window=True)
+    # The snapshots and the feature build read the same sources but do not
+    # depend on each other, so they run side by side.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        snapshots_written = pool.submit(
+            write_raw_snapshots, members, accounts, transactions, as_of, snapshot_root, snapshot_columns
+        )
+        build = build_member_features(members, accounts, transactions, None, as_of=as_of, long_window=True)
+        paths = snapshots_written.result()
     feature_date = store.publish(build.features, feature_date_stamp(as_of), refresh_latest=not require_valid)
     version = store.version(feature_date)
     report = validate_features(version)
