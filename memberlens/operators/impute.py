@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 log = logging.getLogger(__name__)
 
 BRACKET_ACCURACY = 100_000
+# Up to this many rows, a single task may hold one column's values for an exact median.
+SINGLE_TASK_ROWS = 1_000_000
 
 
 def null_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
@@ -44,10 +46,20 @@ def _median_from_bracket(n: int, below: int, counted: list[tuple[float, int]]) -
     return low if low == high else (low + high) / 2.0
 
 
-def exact_medians(df: DataFrame, columns: Sequence[str], accuracy: int = BRACKET_ACCURACY) -> dict[str, float | None]:
-    """Exact median of each column's non-null values (None when there are none)."""
+def exact_medians(
+    df: DataFrame, columns: Sequence[str], accuracy: int = BRACKET_ACCURACY, known_rows: int | None = None
+) -> dict[str, float | None]:
+    """Exact median of each column's non-null values (None when there are none).
+
+    When the caller knows the table has at most ``SINGLE_TASK_ROWS`` rows,
+    Spark's exact ``median`` (whose final merge runs in one task) is bounded
+    and takes one pass; otherwise the bracketing method below is used.
+    """
     if not columns:
         return {}
+    if known_rows is not None and known_rows <= SINGLE_TASK_ROWS:
+        row = df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in columns]).first()
+        return {c: row[c] for c in columns}
     margin = 2.0 / accuracy
     probes = [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)]
     values = {c: F.col(c).cast("double") for c in columns}

@@ -27,7 +27,7 @@ from memberlens.config import FLAG_FEATURES, NSF_PATTERN, NUMERIC_FEATURES, OUTP
 from memberlens.functions import as_of_instant, feature_date_stamp, pulled_at_stamp
 from memberlens.operators.features import FeatureInputs, feature_inputs, tenure_years
 from memberlens.operators.impute import exact_medians, fill_features
-from memberlens.session import materialize
+from memberlens.session import materialize_counted
 
 log = logging.getLogger(__name__)
 
@@ -105,8 +105,8 @@ class FeatureBuild:
 
 def impute_and_stamp(before_fill: DataFrame, as_of: datetime) -> FeatureBuild:
     """Fill with exact medians over the output rows, then add the run stamps."""
-    before_fill = materialize(before_fill)
-    medians = exact_medians(before_fill, NUMERIC_FEATURES)
+    before_fill, rows = materialize_counted(before_fill)
+    medians = exact_medians(before_fill, NUMERIC_FEATURES, known_rows=rows)
     for column, value in medians.items():
         if value is None:
             log.warning("impute %s: no non-null value, no median; the column stays null", column)

@@ -71,9 +71,15 @@ def materialize(df: DataFrame) -> DataFrame:
     are cached while the checkpoint is written, so the plan runs once rather
     than once to count and again to write.
     """
+    return materialize_counted(df)[0]
+
+
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize`` that also returns the number of rows (counted while caching)."""
     work_root(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return cached.checkpoint(eager=True)
+        rows = cached.count()
+        return cached.checkpoint(eager=True), rows
     finally:
         cached.unpersist()

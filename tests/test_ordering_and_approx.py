@@ -54,3 +54,11 @@ def test_daily_member_estimates_are_within_five_percent(spark, scale):
     assert set(got) == set(exact)
     for day, count in exact.items():
         assert abs(got[day] - count) <= max(1, 0.05 * count), day
+
+
+def test_both_median_methods_agree(spark):
+    rows = [(float(v % 97) * 1.5 if v % 7 else None, float(v)) for v in range(1, 3001)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    bracket = exact_medians(df, ["a", "b"])
+    single = exact_medians(df, ["a", "b"], known_rows=df.count())
+    assert bracket == pytest.approx(single)
