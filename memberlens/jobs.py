@@ -77,8 +77,11 @@ def tenure_years(spark: SparkSession, data_dir: str, as_of: datetime | str | Non
 
 def product_count(spark: SparkSession, data_dir: str, as_of: datetime | str | None = None) -> DataFrame:
     """Distinct account types among each member's open or dormant accounts."""
-    parts = _parts(spark, data_dir, as_of)
-    return _members_with(parts, parts.accounts, [F.col("product_count").cast("long").alias("product_count")])
+    as_of = as_of_instant(as_of)
+    members, accounts = _read(spark, data_dir, MEMBERS, ACCOUNTS)
+    rows = ft.distinct_members(ex.extract_members(members, as_of).select("MemberID"))
+    counts = ft.product_counts(ex.extract_accounts(accounts, members, as_of))
+    return rows.join(counts, on="MemberID", how="left").select("MemberID", "product_count")
 
 
 def has_direct_deposit(spark: SparkSession, data_dir: str, as_of: datetime | str | None = None) -> DataFrame:

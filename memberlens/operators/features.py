@@ -144,6 +144,21 @@ def account_openings(pairs: DataFrame) -> DataFrame:
     return per_account.select("AccountID", (F.col("first_balance") - F.col("first_amount")).alias("opening_balance"))
 
 
+def distinct_type_count() -> Column:
+    """Distinct non-null AccountTypeCode values in a group, compared exactly.
+
+    A member's set of type codes is tiny, so collecting it keeps the
+    aggregate single-level (count_distinct beside other aggregates would
+    expand every row and add a second aggregation level).
+    """
+    return F.size(F.collect_set("AccountTypeCode")).cast("long")
+
+
+def product_counts(accounts_extract: DataFrame) -> DataFrame:
+    """product_count per account owner, from the account extract alone."""
+    return accounts_extract.groupBy("MemberID").agg(distinct_type_count().alias("product_count"))
+
+
 def account_features(accounts_extract: DataFrame, openings: DataFrame) -> DataFrame:
     """product_count and avg_balance_trend per account owner.
 
@@ -157,11 +172,8 @@ def account_features(accounts_extract: DataFrame, openings: DataFrame) -> DataFr
     start = F.coalesce(F.col("opening_balance"), F.col("CurrentBalance"))
     current_total = F.coalesce(F.sum("CurrentBalance"), F.lit(0))
     start_total = F.coalesce(F.sum(start), F.lit(0))
-    # A member's set of type codes is tiny, so collecting it keeps this one
-    # aggregate (count_distinct beside sums would expand every row and add a
-    # second aggregation level).  Null codes are not collected.
     return joined.groupBy("MemberID").agg(
-        F.size(F.collect_set("AccountTypeCode")).cast("long").alias("product_count"),
+        distinct_type_count().alias("product_count"),
         F.round(current_total - start_total, 2).cast("double").alias("avg_balance_trend"),
     )
 
