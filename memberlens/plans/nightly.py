@@ -30,6 +30,7 @@ from memberlens.functions import as_of_instant, feature_date_stamp
 from memberlens.operators import extract as ex
 from memberlens.operators.quality import log_report, overall_passed, validate_features
 from memberlens.plans.member_features import build_member_features
+from memberlens.session import work_root
 from memberlens.sources import snapshots
 from memberlens.sources.feature_store import FeatureStore
 
@@ -122,6 +123,7 @@ def run_nightly(
     snapshot_columns: dict[str, list[str]] | None = None,
 ) -> NightlyResult:
     as_of = as_of_instant(as_of)
+    work_root(members.sparkSession)  # settle the shared folder before jobs start from two threads
     if ex.extract_members(members, as_of).isEmpty():
         raise ValueError("no member rows to build features for; nothing written")
     # The snapshots and the feature build read the same sources but do not
