@@ -11,13 +11,14 @@ group into one task:
   table.
 * Reversal chains are resolved by pointer jumping (each round doubles the
   distance followed) over the linked rows only, and cancellation is decided
-  level by level from the chain ends.  Rounds are cached, and checkpointed
-  every few rounds.
+  level by level from the chain ends, both at once.  Rounds are cached, and
+  checkpointed every few rounds.
 """
 
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -130,19 +131,13 @@ class _Rounds:
         return final
 
 
-def resolve_reversals(transactions: DataFrame) -> DataFrame:
-    """(TransactionID, cancelled, depth, root_id) for every distinct transaction.
+def _jump_to_roots(edges: DataFrame) -> DataFrame:
+    """Pointer jumping over the links: node -> (anc, dist, done).
 
-    Row R reverses T when R.ReversalTransactionID = T.TransactionID.  depth
-    counts links followed until a row whose link is null or names a missing
-    row, which is root_id.  T is cancelled when some row reversing T is itself
-    not cancelled.  Rows on or leading into a cycle get nulls.
+    Each round doubles the distance followed; ``done`` rows have reached the
+    row whose link is null or missing (``anc``) at distance ``dist``.  Rows
+    still not done when a round changes nothing sit on or lead into a cycle.
     """
-    nodes, edges = _links(transactions)
-    # Only linked rows (reversals) are iterated on; they are few next to all rows.
-    edges = materialize(edges)
-
-    # Pointer jumping over linked rows.  state: node -> (anc, dist, done).
     targets = edges.select(F.col("next").alias("node")).distinct()
     terminal_targets = targets.join(edges.select("node"), on="node", how="left_anti").select(
         "node", F.col("node").alias("anc"), F.lit(0).cast("long").alias("dist"), F.lit(True).alias("done")
@@ -170,33 +165,39 @@ def resolve_reversals(transactions: DataFrame) -> DataFrame:
         )
         still = rounds.keep(state.where(F.col("done")).unionByName(moved), not_done)
         if still == pending:
-            break  # the rest sit on or lead into cycles
+            break
         pending = still
-    state = rounds.finish()
+    return rounds.finish()
+
 
-    # Cancellation, decided from the chain ends inward over the acyclic links.
-    resolved = state.where(F.col("done")).select("node")
-    acyclic_edges = materialize(edges.join(resolved, on="node", how="left_semi"))
-    parents = acyclic_edges.select(F.col("next").alias("node")).distinct()
-    votes_rounds = _Rounds()
+def _decide_cancellation(edges: DataFrame) -> DataFrame:
+    """node -> cancelled, decided from the chain ends inward.
+
+    A row that nothing reverses stands; a row is cancelled when one of its
+    reversals stands, and stands when all of them are cancelled.  Rows whose
+    answer depends on a cycle stay undecided (null).
+    """
+    nodes = edges.select("node").unionByName(edges.select(F.col("next").alias("node"))).distinct()
+    parents = edges.select(F.col("next").alias("node")).distinct().withColumn("is_parent", F.lit(True))
+    rounds = _Rounds()
     undecided_rows = F.col("cancelled").isNull()
-    undecided = votes_rounds.keep(
-        resolved.join(parents.withColumn("is_parent", F.lit(True)), on="node", how="left").select(
+    undecided = rounds.keep(
+        nodes.join(parents, on="node", how="left").select(
             "node", F.when(F.col("is_parent").isNull(), F.lit(False)).alias("cancelled")
         ),
         undecided_rows,
     )
     while undecided:
-        status = votes_rounds.current
+        status = rounds.current
         votes = (
-            acyclic_edges.join(status, on="node", how="inner")
+            edges.join(status, on="node", how="inner")
             .groupBy(F.col("next").alias("node"))
             .agg(
                 F.bool_or(F.col("cancelled") == F.lit(False)).alias("any_standing"),
                 F.bool_and(F.col("cancelled").isNotNull()).alias("all_decided"),
             )
         )
-        still = votes_rounds.keep(
+        still = rounds.keep(
             status.join(votes, on="node", how="left").select(
                 "node",
                 F.coalesce(
@@ -207,9 +208,29 @@ def resolve_reversals(transactions: DataFrame) -> DataFrame:
             undecided_rows,
         )
         if still == undecided:
-            raise RuntimeError("reversal cancellation did not converge")
+            break
         undecided = still
-    status = votes_rounds.finish()
+    return rounds.finish()
+
+
+def resolve_reversals(transactions: DataFrame) -> DataFrame:
+    """(TransactionID, cancelled, depth, root_id) for every distinct transaction.
+
+    Row R reverses T when R.ReversalTransactionID = T.TransactionID.  depth
+    counts links followed until a row whose link is null or names a missing
+    row, which is root_id.  T is cancelled when some row reversing T is itself
+    not cancelled.  Rows on or leading into a cycle get nulls.
+
+    Only linked rows are iterated on.  Following links to the roots and
+    deciding cancellation do not depend on each other (an acyclic row's
+    answer depends only on rows below it), so both run as concurrent jobs.
+    """
+    nodes, edges = _links(transactions)
+    edges = materialize(edges)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        jumped = pool.submit(_jump_to_roots, edges)
+        decided = pool.submit(_decide_cancellation, edges)
+        state, status = jumped.result(), decided.result()
 
     linked = state.join(status, on="node", how="left").select(
         "node",
