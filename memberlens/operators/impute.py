@@ -30,6 +30,23 @@ def null_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
     return {c: int(row[c]) for c in columns}
 
 
+def null_counts_and_medians(
+    df: DataFrame, columns: Sequence[str], numeric: Sequence[str], known_rows: int | None = None
+) -> tuple[dict[str, int], dict[str, float | None]]:
+    """Nulls of ``columns`` and exact medians of the ``numeric`` ones that have
+    nulls.  One aggregate when the counted table is small enough for a
+    single-task median, else the bracketed medians after the null counts."""
+    if known_rows is not None and known_rows <= SINGLE_TASK_ROWS:
+        row = df.agg(
+            *[F.count_if(F.col(c).isNull()).alias(f"n_{c}") for c in columns],
+            *[F.median(F.col(c).cast("double")).alias(f"m_{c}") for c in numeric],
+        ).first()
+        counts = {c: int(row[f"n_{c}"]) for c in columns}
+        return counts, {c: row[f"m_{c}"] for c in numeric if counts[c] > 0}
+    counts = null_counts(df, columns)
+    return counts, exact_medians(df, [c for c in numeric if counts[c] > 0])
+
+
 def _median_from_bracket(n: int, below: int, counted: list[tuple[float, int]]) -> float | None:
     """Pick the middle value(s) from sorted (value, count) pairs that start at rank ``below``."""
     wanted = sorted({(n - 1) // 2, n // 2})

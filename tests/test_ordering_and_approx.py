@@ -62,3 +62,15 @@ def test_both_median_methods_agree(spark):
     bracket = exact_medians(df, ["a", "b"])
     single = exact_medians(df, ["a", "b"], known_rows=df.count())
     assert bracket == pytest.approx(single)
+
+
+def test_report_counts_and_medians_agree_on_both_paths(spark):
+    from memberlens.operators.impute import null_counts_and_medians
+
+    rows = [(float(v % 11) if v % 4 else None, None if v % 9 == 0 else float(v), None) for v in range(1, 2001)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    small = null_counts_and_medians(df, ["a", "b", "c"], ["a", "b", "c"], known_rows=df.count())
+    large = null_counts_and_medians(df, ["a", "b", "c"], ["a", "b", "c"])
+    assert small[0] == large[0] == {"a": 500, "b": 222, "c": 2000}
+    assert small[1] == pytest.approx(large[1])
+    assert small[1]["c"] is None and large[1]["c"] is None
