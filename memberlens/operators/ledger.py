@@ -103,8 +103,9 @@ def _links(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 class _Rounds:
     """Keeps the state of an iterative job: each round's result is cached and
-    counted in one job, and every ``checkpoint_every`` rounds it is
-    checkpointed so that a lost executor never replays more than a few rounds.
+    counted in one job, and every ``checkpoint_every`` rounds it is written to
+    the shared folder first, so a lost executor never replays more than a few
+    rounds.
     """
 
     def __init__(self, checkpoint_every: int = 4):
@@ -115,9 +116,9 @@ class _Rounds:
     def keep(self, df: DataFrame, pending: Column) -> int:
         """Make ``df`` the current state; returns how many rows satisfy ``pending``."""
         self.number += 1
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
         if self.number % self.every == 0:
-            df = df.checkpoint(eager=True)
+            df = materialize(df)
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
         count = df.where(pending).count()
         if self.current is not None:
             self.current.unpersist()

@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs: UTC wall-clock semantics for dates and CSV text,
@@ -64,22 +63,20 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, save it in the shared checkpoint folder and cut its lineage.
+    """Compute ``df`` once into a Parquet table in the shared checkpoint folder
+    and read it back, cutting its lineage.
 
-    Used where a result feeds several later actions, so the inputs are read
-    once and a lost executor only costs re-reading checkpoint files.  The rows
-    are cached while the checkpoint is written, so the plan runs once rather
-    than once to count and again to write.
+    Used where a result feeds several later actions: the inputs are read
+    once, and a lost executor only costs re-reading the written files.  The
+    plan runs once, and the table is compressed and columnar (a ``checkpoint``
+    would cache the rows and then write them again serialized row by row).
     """
-    return materialize_counted(df)[0]
+    path = run_folder(df.sparkSession, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize`` that also returns the number of rows (counted while caching)."""
-    work_root(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = cached.count()
-        return cached.checkpoint(eager=True), rows
-    finally:
-        cached.unpersist()
+    """``materialize`` that also returns the number of rows (read from the file footers)."""
+    staged = materialize(df)
+    return staged, staged.count()
