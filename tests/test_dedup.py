@@ -1,5 +1,7 @@
 """Deduplication: the map-side path and the full-shuffle path give the same rows."""
 
+from collections import Counter
+
 import pytest
 
 from memberlens.operators.profiling import deduplicate_transactions
@@ -13,4 +15,4 @@ def test_both_dedup_paths_keep_each_transaction_once(spark, scale):
     shuffled = deduplicate_transactions(txns, broadcast_rows=0)
     ids = txns.select("TransactionID").distinct().count()
     assert split.count() == shuffled.count() == ids
-    assert split.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(split).count() == 0
+    assert Counter(map(tuple, split.collect())) == Counter(map(tuple, shuffled.collect()))
