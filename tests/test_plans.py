@@ -59,3 +59,20 @@ def test_row_level_extract_does_not_shuffle_transactions(spark):
     tree = plan_text(df).split("\n\n")[0]
     assert "Exchange" not in tree.replace("BroadcastExchange", "")
     assert "LeftAnti" in tree or "left_anti" in tree.lower() or "BroadcastHashJoin" in tree
+
+
+def test_feature_build_has_no_global_sort(spark):
+    import re
+
+    from memberlens.plans.member_features import member_features_before_fill
+
+    folder = data_dir("sf0.01")
+    tables = [read_table(spark, folder, t) for t in ("members_raw", "accounts_raw", "txns_raw", "logins_raw")]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # plan as if every table were large
+    try:
+        df = member_features_before_fill(*tables)
+        text = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert not re.search(r"Sort \[[^\]]*\], true", text), "a global sort in the feature build"
+    assert "SortMergeJoin" in text
