@@ -79,7 +79,7 @@ class MemberExclusions:
 
 
 def member_exclusions(df: DataFrame, members: DataFrame) -> MemberExclusions:
-    """Find (and checkpoint) the excluded keys of ``df`` once, for reuse by
+    """Find (and stage) the excluded keys of ``df`` once, for reuse by
     every extract of the same run: whether a key is excluded does not depend
     on the date window."""
     from memberlens.operators.joins import broadcast_if_small

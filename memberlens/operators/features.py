@@ -216,7 +216,7 @@ def feature_inputs(
     member_rows = extract_members(members, as_of).select("MemberID", "MembershipOpenDate")
     if pairs is None:
         pairs = pair_activity(transactions, as_of, nsf_patterns)
-    # Checkpointed: both roll-ups read this small table, so the transactions are scanned once.
+    # Staged: both roll-ups read this small table, so the transactions are scanned once.
     pairs = materialize(extracted_pairs(pairs, members))
     openings = account_openings(pairs)
     return FeatureInputs(

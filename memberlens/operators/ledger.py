@@ -12,7 +12,7 @@ group into one task:
 * Reversal chains are resolved by pointer jumping (each round doubles the
   distance followed) over the linked rows only, and cancellation is decided
   level by level from the chain ends, both at once.  Rounds are cached, and
-  checkpointed every few rounds.
+  written to the shared folder every few rounds.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ def running_balance_breaks(transactions: DataFrame, chunks: int | None = None) -
     ).select("AccountID", "TransactionDate", "TransactionID", "Amount", "RunningBalance")
 
     order = ["TransactionDate", "TransactionID"]
-    # Checkpointed so that every use below sees the same chunk of each row,
+    # Staged so that every use below sees the same chunk of each row,
     # whatever adaptive execution does to the range shuffle's partitions.
     ranged = materialize(
         rows.repartitionByRange(chunks, "AccountID", *order).withColumn("chunk", F.spark_partition_id())
@@ -126,7 +126,7 @@ class _Rounds:
         return count
 
     def finish(self) -> DataFrame:
-        """The last state, checkpointed, with the round caches released."""
+        """The last state, staged, with the round caches released."""
         final = materialize(self.current)
         self.current.unpersist()
         return final

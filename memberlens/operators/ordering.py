@@ -2,7 +2,7 @@
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
 Instead the rows are range-partitioned and sorted by the order keys (a normal
-distributed sort) and checkpointed, which fixes each row's partition and its
+distributed sort) and staged as a table, which fixes each row's partition and its
 index inside it.  A row's position is its partition's offset - the row count
 of all earlier partitions, from a table with one row per partition - plus its
 index inside the partition.

@@ -10,7 +10,8 @@ Plan shape (each aggregate is reduced to one row per key before any join)::
     logins (90 d) -> by MemberID: login count
     member extract -> tenure -> left joins on MemberID (all sides share the
                                 MemberID hash partitioning)
-      -> checkpoint -> exact medians (two small distributed passes)
+      -> staged table -> exact medians (one pass when the counted table is small,
+                         else two small distributed passes)
       -> fill nulls -> stamp feature_date / pulled_at
 """
 
