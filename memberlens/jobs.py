@@ -404,6 +404,14 @@ def running_balance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return breaks(transactions)
 
 
+def balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's stored balance against the running balance of its latest transaction."""
+    from memberlens.operators.ledger import balance_reconciliation as reconcile
+
+    accounts, transactions = _read(spark, data_dir, ACCOUNTS, TRANSACTIONS)
+    return reconcile(accounts, transactions)
+
+
 def reversal_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every transaction: cancelled by a standing reversal or not, chain depth and root."""
     from memberlens.operators.ledger import resolve_reversals

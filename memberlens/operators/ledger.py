@@ -24,6 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from memberlens.functions import order_key
 from memberlens.session import materialize
 
 log = logging.getLogger(__name__)
@@ -246,3 +247,39 @@ def resolve_reversals(transactions: DataFrame) -> DataFrame:
     return linked.unionByName(isolated).select(
         F.col("node").alias("TransactionID"), "cancelled", "depth", "root_id"
     )
+
+
+def balance_reconciliation(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Each account's CurrentBalance against the RunningBalance of its latest
+    transaction (by date, then TransactionID, among rows with both).
+
+    (AccountID, current_balance, last_running_balance, last_transaction_id,
+    difference, status) with status 'match', 'mismatch', 'no_transactions'
+    (no such row) or 'no_balance' (null CurrentBalance).  The balance trend
+    feature assumes the two agree.  The latest row per account comes from a
+    hash aggregate on a (date, id) sort key, so a busy account adds one
+    partial row per task.
+    """
+    key = order_key(F.col("TransactionDate"), F.col("TransactionID"))
+    latest = (
+        transactions.where(F.col("TransactionDate").isNotNull() & F.col("RunningBalance").isNotNull())
+        .groupBy("AccountID")
+        .agg(
+            F.max_by("RunningBalance", key).alias("last_running_balance"),
+            F.max_by("TransactionID", key).alias("last_transaction_id"),
+        )
+    )
+    joined = accounts.select("AccountID", F.col("CurrentBalance").alias("current_balance")).join(
+        latest, on="AccountID", how="left"
+    )
+    difference = F.col("current_balance") - F.col("last_running_balance")
+    status = (
+        F.when(F.col("current_balance").isNull(), F.lit("no_balance"))
+        .when(F.col("last_running_balance").isNull(), F.lit("no_transactions"))
+        .when(difference == 0, F.lit("match"))
+        .otherwise(F.lit("mismatch"))
+    )
+    return joined.select(
+        "AccountID", "current_balance", "last_running_balance", "last_transaction_id",
+        difference.alias("difference"), status.alias("status"),
+    )
