@@ -167,11 +167,3 @@ def imputation_report(
         else:
             rows.append((c, counts[c], "median", float(medians[c])))
     return rows
-
-
-def log_imputation(report: list[tuple[str, int, str, float | None]]) -> None:
-    for column, count, fill, value in report:
-        if fill == "no median":
-            log.warning("impute %s: all %d values null, no median; the column stays null", column, count)
-        else:
-            log.info("impute %s: %d nulls -> %s %s", column, count, fill, "" if value is None else value)

@@ -17,6 +17,21 @@ REQUIRED_FIELDS = [
 ]
 
 
+# Columns of a parsed feed row, in order.
+PARSED_NAMES = [
+    "TransactionID",
+    "AccountID",
+    "MemberID",
+    "TransactionDate",
+    "ChannelCode",
+    "Amount",
+    "RunningBalance",
+    "Description",
+    "IsReversed",
+    "pulled_at",
+]
+
+
 def parsed_columns() -> list[Column]:
     """Typed columns; ChannelCode, Description and pulled_at pass through unchanged."""
     return [
@@ -59,9 +74,8 @@ def quarantine(feed: DataFrame, path: str) -> None:
 
 
 def read_accepted(spark, path: str) -> DataFrame:
-    names = [c for c in ["TransactionID", "AccountID", "MemberID", "TransactionDate", "ChannelCode", "Amount",
-                         "RunningBalance", "Description", "IsReversed", "pulled_at"]]
-    return spark.read.parquet(path).where(F.col("outcome") == "accepted").select(*names)
+    """The accepted rows of a quarantine folder, with their parsed values."""
+    return spark.read.parquet(path).where(F.col("outcome") == "accepted").select(*PARSED_NAMES)
 
 
 def read_rejected(spark, path: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Text-feed parsing compared with a plain-Python parser of the same formats."""
 
 import re
+import tempfile
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from memberlens import jobs
-from memberlens.operators.raw_feed import parse_transactions, with_reject_reason
+from memberlens.operators.raw_feed import parse_transactions, read_accepted, with_reject_reason
 from memberlens.schemas import TRANSACTION_FEED_TEXT
 from tests.conftest import data_dir
 
@@ -113,7 +114,11 @@ def test_rejects_name_the_first_failed_field(spark, scale):
             if parsed[index] is None:
                 expected.append((r[0], label))
                 break
-    got = [tuple(x) for x in jobs.raw_transaction_rejects(spark, folder).collect()]
+    out_dir = tempfile.mkdtemp(prefix="memberlens-quarantine-") + "/q"
+    got = [tuple(x) for x in jobs.raw_transaction_rejects(spark, folder, out_dir=out_dir).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
-    accepted = with_reject_reason(spark.read.parquet(f"{folder}/txn_feed_text.parquet")).where(F.col("reason").isNull())
+    accepted = read_accepted(spark, out_dir)
     assert accepted.count() + len(got) == len(raw)
+    assert accepted.where(F.col("TransactionID").isNull() | F.col("Amount").isNull()).count() == 0
+    tagged = with_reject_reason(spark.read.parquet(f"{folder}/txn_feed_text.parquet"))
+    assert tagged.where(F.col("reason").isNull()).count() == accepted.count()
