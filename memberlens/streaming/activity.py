@@ -83,13 +83,18 @@ def start_activity_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
+    member_buckets: int = 1,
 ) -> StreamingQuery:
-    """Stream transaction files under ``source`` into the activity table at ``table``."""
+    """Stream transaction files under ``source`` into the activity table at ``table``.
+
+    ``member_buckets`` > 1 sub-partitions each date by a hash of MemberID, so
+    late rows rewrite only the buckets they touch.
+    """
     reader = spark.readStream.schema(schemas.TRANSACTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(stream_source_path(source))
-    sink = KeyedUpsert(table, ["MemberID", "txn_date"], "txn_date", ACTIVITY_SCHEMA)
+    sink = KeyedUpsert(table, ["MemberID", "txn_date"], "txn_date", ACTIVITY_SCHEMA, member_buckets)
     return _start(daily_member_activity(stream), sink, checkpoint, available_now, processing_time)
 
 
@@ -101,19 +106,20 @@ def start_login_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
+    member_buckets: int = 1,
 ) -> StreamingQuery:
     """Stream login files under ``source`` into the daily login table at ``table``."""
     reader = spark.readStream.schema(schemas.LOGINS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(stream_source_path(source))
-    sink = KeyedUpsert(table, ["MemberID", "login_date"], "login_date", LOGIN_SCHEMA)
+    sink = KeyedUpsert(table, ["MemberID", "login_date"], "login_date", LOGIN_SCHEMA, member_buckets)
     return _start(daily_login_counts(stream), sink, checkpoint, available_now, processing_time)
 
 
-def read_activity(spark: SparkSession, table: str) -> DataFrame:
-    return KeyedUpsert(table, ["MemberID", "txn_date"], "txn_date", ACTIVITY_SCHEMA).read(spark)
+def read_activity(spark: SparkSession, table: str, member_buckets: int = 1) -> DataFrame:
+    return KeyedUpsert(table, ["MemberID", "txn_date"], "txn_date", ACTIVITY_SCHEMA, member_buckets).read(spark)
 
 
-def read_logins(spark: SparkSession, table: str) -> DataFrame:
-    return KeyedUpsert(table, ["MemberID", "login_date"], "login_date", LOGIN_SCHEMA).read(spark)
+def read_logins(spark: SparkSession, table: str, member_buckets: int = 1) -> DataFrame:
+    return KeyedUpsert(table, ["MemberID", "login_date"], "login_date", LOGIN_SCHEMA, member_buckets).read(spark)

@@ -29,18 +29,44 @@ def stream_source_path(path: str) -> str:
 
 
 class KeyedUpsert:
-    def __init__(self, path: str, keys: list[str], date_column: str, schema: T.StructType):
+    """Merge a micro-batch's changed keys into a Parquet table partitioned by
+    date and, optionally, by a bucket of the member key.
+
+    With ``buckets`` > 1 a batch rewrites only the (date, bucket) partitions
+    it touches, which keeps rewrites small when late rows touch many dates of
+    a large table.
+    """
+
+    BUCKET = "member_bucket"
+
+    def __init__(self, path: str, keys: list[str], date_column: str, schema: T.StructType, buckets: int = 1):
         self.path = path
         self.keys = keys
         self.date_column = date_column
         self.schema = schema
+        self.buckets = buckets
+        self.member_key = next(k for k in keys if k != date_column)
+
+    @property
+    def partition_columns(self) -> list[str]:
+        return [self.date_column, self.BUCKET] if self.buckets > 1 else [self.date_column]
+
+    def _with_bucket(self, df: DataFrame) -> DataFrame:
+        if self.buckets <= 1:
+            return df
+        return df.withColumn(self.BUCKET, F.pmod(F.xxhash64(self.member_key), F.lit(self.buckets)).cast("int"))
+
+    def _stored_schema(self) -> T.StructType:
+        if self.buckets <= 1:
+            return self.schema
+        return T.StructType([*self.schema.fields, T.StructField(self.BUCKET, T.IntegerType(), True)])
 
     def read(self, spark) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path).select(*[f.name for f in self.schema.fields])
+        return spark.read.schema(self._stored_schema()).parquet(self.path).select(*[f.name for f in self.schema.fields])
 
     def _exists(self, spark) -> bool:
         try:
-            spark.read.schema(self.schema).parquet(self.path).limit(1).collect()
+            spark.read.schema(self._stored_schema()).parquet(self.path).limit(1).collect()
             return True
         except Exception as error:  # a table not yet written has no files to list
             if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error).lower():
@@ -49,25 +75,32 @@ class KeyedUpsert:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        columns = [f.name for f in self.schema.fields]
-        batch = batch.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
+        batch = self._with_bucket(
+            batch.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
+        )
         batch = materialize(batch)
         if batch.isEmpty():
             return
+        columns = batch.columns
         if self._exists(spark):
-            dates = batch.select(self.date_column).distinct()
-            stored = self.read(spark).join(dates, on=self.date_column, how="left_semi")
+            touched = batch.select(*self.partition_columns).distinct()
+            stored = (
+                spark.read.schema(self._stored_schema())
+                .parquet(self.path)
+                .select(*columns)
+                .join(touched, on=self.partition_columns, how="left_semi")
+            )
             kept = stored.join(batch.select(*self.keys), on=self.keys, how="left_anti")
-            merged = materialize(kept.select(*columns).unionByName(batch))
+            merged = materialize(kept.unionByName(batch))
         else:
             merged = batch
-        # Contiguous (date, key) ranges per task: few files per date, and a
-        # busy date is still split over several tasks.
+        # Contiguous (date, key) ranges per task: few files per partition, and
+        # a busy date is still split over several tasks.
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
         (
-            merged.repartitionByRange(parts, self.date_column, *[k for k in self.keys if k != self.date_column])
+            merged.repartitionByRange(parts, *self.partition_columns, self.member_key)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.date_column)
+            .partitionBy(*self.partition_columns)
             .parquet(self.path)
         )

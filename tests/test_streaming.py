@@ -55,3 +55,13 @@ def test_login_stream_matches_a_batch_count(spark):
     start_login_stream(spark, f"{root}/landing", f"{root}/table", f"{root}/checkpoint", max_files_per_trigger=1).awaitTermination()
     expected = daily_login_counts(logins)
     assert _sorted(read_logins(spark, f"{root}/table")) == _sorted(expected)
+
+
+def test_member_buckets_give_the_same_table(spark):
+    txns = spark.read.schema(schemas.TRANSACTIONS).parquet(data_dir("odd") + "/txns_raw.parquet")
+    root = tempfile.mkdtemp(prefix="memberlens-stream-")
+    for chunk in _land(txns, f"{root}/landing", 3):
+        chunk.coalesce(1).write.mode("append").parquet(f"{root}/landing")
+    start_activity_stream(spark, f"{root}/landing", f"{root}/table", f"{root}/checkpoint",
+                          max_files_per_trigger=1, member_buckets=4).awaitTermination()
+    assert _sorted(read_activity(spark, f"{root}/table", member_buckets=4)) == _sorted(daily_member_activity(txns))
