@@ -506,3 +506,13 @@ def feature_backfill(
     return backfill_member_features(
         members, accounts, transactions, _date.fromisoformat(start), _date.fromisoformat(end)
     )
+
+
+def churn_holdout_report(spark: SparkSession, data_dir: str, as_of: datetime | str | None = None) -> DataFrame:
+    """ROC AUC and calibration of the churn score on held-out members (MemberID a multiple of 5)."""
+    from memberlens.operators.churn import churn_scores, holdout_report
+
+    features = materialize(_build(spark, data_dir, as_of).features)
+    (outcomes,) = _read(spark, data_dir, MEMBER_OUTCOMES)
+    holdout = F.pmod(F.col("MemberID"), F.lit(5)) == 0
+    return holdout_report(churn_scores(features, outcomes, holdout), outcomes, holdout)

@@ -72,3 +72,47 @@ def churn_scores(features: DataFrame, outcomes: DataFrame, holdout: Column) -> D
     if report is None or report["status"] != "PASS":
         raise ValueError(f"churn scores outside [0, 1]: {report}")
     return scores
+
+
+def holdout_report(scores: DataFrame, outcomes: DataFrame, holdout: Column, groups: int = 10) -> DataFrame:
+    """How the churn score does on held-out members (never used in training).
+
+    (segment, members, churned, mean_score, churn_rate, auc): one 'all' row
+    with the area under the ROC curve, then one row per score group
+    ('group_1' lowest scores .. 'group_N'), for calibration.  Group edges are
+    approximate quantiles of the held-out scores; the AUC comes from Spark
+    ML's distributed evaluator.
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.feature import Bucketizer
+
+    held = (
+        scores.join(outcomes.select("MemberID", F.col("Churned").cast("double").alias("label")), on="MemberID")
+        .where(holdout)
+        .select("churn_score", "label")
+    )
+    labels = held.agg(F.countDistinct("label").alias("labels")).first()["labels"]
+    auc = None
+    if labels == 2:
+        auc = BinaryClassificationEvaluator(
+            rawPredictionCol="churn_score", labelCol="label", metricName="areaUnderROC"
+        ).evaluate(held)
+    probes = [i / groups for i in range(1, groups)]
+    edges = held.agg(F.percentile_approx("churn_score", probes, 10_000).alias("edges")).first()["edges"] or []
+    splits = [float("-inf"), *sorted(set(edges)), float("inf")]
+    grouped = Bucketizer(splits=splits, inputCol="churn_score", outputCol="group").transform(held)
+
+    def summary(df: DataFrame) -> list[Column]:
+        return [
+            F.count(F.lit(1)).alias("members"),
+            F.sum("label").cast("long").alias("churned"),
+            F.avg("churn_score").alias("mean_score"),
+            F.avg("label").alias("churn_rate"),
+        ]
+
+    overall = held.agg(*summary(held)).select(F.lit("all").alias("segment"), "*", F.lit(auc).cast("double").alias("auc"))
+    per_group = grouped.groupBy("group").agg(*summary(grouped)).select(
+        F.concat(F.lit("group_"), (F.col("group") + 1).cast("int").cast("string")).alias("segment"),
+        "members", "churned", "mean_score", "churn_rate", F.lit(None).cast("double").alias("auc"),
+    )
+    return overall.unionByName(per_group)
