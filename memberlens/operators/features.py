@@ -7,9 +7,9 @@ extracts depends on MemberID alone, so it is applied to the pairs after the
 reduction instead of to every transaction.  A busy account or member therefore
 costs one partial row per map task, not a hot shuffle partition.
 
-From the pairs, a roll-up by MemberID gives the activity features (direct
-deposit, NSF count, POS swipes) and a roll-up by AccountID gives each
-account's opening balance.
+From the pairs (staged once, so the transactions are read once), a roll-up by
+MemberID gives the activity features (direct deposit, NSF count, POS swipes)
+and a roll-up by AccountID gives each account's opening balance.
 """
 
 from __future__ import annotations
@@ -29,13 +29,13 @@ from memberlens.config import (
     SWIPE_WINDOW_DAYS,
 )
 from memberlens.functions import as_of_lit, elapsed_days, lookback_start, order_key, pattern_found, trailing_start
-from memberlens.session import materialize
 from memberlens.operators.extract import (
     extract_accounts,
     extract_members,
     non_test_member_ids,
     transactions_in_window,
 )
+from memberlens.session import materialize
 
 
 def tenure_years(open_date: Column, as_of: datetime) -> Column:
