@@ -198,3 +198,16 @@ def test_ordered_snapshots_follow_the_source_order(spark):
     rows = spark.read.options(**snapshots.READ_OPTIONS).schema(schema).csv(paths["transactions_180d"]).collect()
     keys = [(r["MemberID"], r["AccountID"], r["TransactionDate"], r["TransactionID"]) for r in rows]
     assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_feature_write_summary_counts_every_stored_version(spark, scale):
+    folder = data_dir(scale)
+    versions = spark.read.parquet(folder + "/feature_versions.parquet")
+    expected = {r[0]: r[1] for r in versions.groupBy("feature_date").count().collect()}
+    summary = {r["feature_date"]: r for r in jobs.feature_write_summary(spark, folder).collect()}
+    assert {d: r["rows_written"] for d, r in summary.items()} == expected
+    assert all(r["size_bytes"] > 0 for r in summary.values())
+    assert {r["feature_columns"] for r in summary.values()} == {
+        "tenure_years, product_count, has_direct_deposit, login_freq_90d, avg_balance_trend, nsf_count_6m, debit_swipe_delta"
+    }
