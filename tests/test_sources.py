@@ -1,5 +1,6 @@
 """Sinks and sources: CSV snapshots, the feature store, the date store, JDBC."""
 
+import os
 import tempfile
 import uuid
 from datetime import date, datetime, timezone
@@ -124,9 +125,11 @@ def test_nightly_run_is_idempotent_and_refuses_no_members(spark):
     from memberlens.sources.tables import read_table
 
     members = read_table(spark, folder, "members_raw").limit(0)
+    empty_store, empty_raw = scratch(), scratch()
     with pytest.raises(ValueError):
         run_nightly(members, read_table(spark, folder, "accounts_raw"), read_table(spark, folder, "txns_raw"),
-                    FeatureStore(spark, scratch()), scratch(), AS_OF)
+                    FeatureStore(spark, empty_store), empty_raw, AS_OF)
+    assert os.listdir(empty_store) == [] and os.listdir(empty_raw) == []
 
 
 def test_date_store_prunes_and_rewrites_only_its_dates(spark):
