@@ -11,6 +11,7 @@ the sink is idempotent and the table ends exact.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,11 +66,12 @@ class KeyedUpsert:
         return spark.read.schema(self._stored_schema()).parquet(self.path).select(*[f.name for f in self.schema.fields])
 
     def _exists(self, spark) -> bool:
+        """Whether the table has been written (a first batch finds no path)."""
         try:
             spark.read.schema(self._stored_schema()).parquet(self.path).limit(1).collect()
             return True
-        except Exception as error:  # a table not yet written has no files to list
-            if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error).lower():
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
                 return False
             raise
 
