@@ -103,6 +103,29 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
 
 
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    from memberlens.llm.neighbour_graph import nearest_neighbours
+
+    return nearest_neighbours(read_corpus_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def plain_words(texts: DataFrame) -> DataFrame:
+    """A dictionary for the secret scan: the distinct words of a table of ordinary texts."""
+    return texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit("([a-z]{3,})"), 1)).alias("word")).distinct()
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate secret in the documents with its score; the value itself only as a digest."""
+    from memberlens.llm import secret_scan as secrets
+
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    dictionary = plain_words(read_corpus_table(spark, data_dir, "benchmark"))
+    model = secrets.train_filter(secrets.labelled_findings(documents, F.col("source")), dictionary)
+    found = secrets.scan_secrets(documents, F.col("source"), model, dictionary)
+    return found.select("doc_id", "position", F.length("value").alias("length"), _digest(F.col("value")).alias("value_sha256"), "score", "is_secret")
+
+
 def chat_digest(records: DataFrame, key: str = "conv_id") -> DataFrame:
     """Format chat records and read turns and trained text back from the output, as counts and digests."""
     from memberlens.llm import chat_format as chat

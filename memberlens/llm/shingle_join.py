@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from memberlens.llm.components import connected_components
 from memberlens.llm.word_hashing import mix, word_hashes
@@ -212,7 +213,7 @@ def _set_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _rows([(doc, s.tobytes()) for doc, s in zip(part["doc_id"].to_pylist(), shingle_sets(part), strict=True)], "set_id long, shingles binary")
 
 
-@F.arrow_udf("boolean")
+@F.arrow_udf(BooleanType())
 def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
     found = []
     for left, right in zip(a, b, strict=True):
