@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from memberlens.session import materialize
+
 WINDOW_WORDS = 10
 ANCHORS = 2
 NEAR_SHARE = 0.8
@@ -90,7 +92,8 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int =
     least ``NEAR_SHARE`` of their words in place on one alignment, exact or not).
     """
     passages = benchmark_passages(benchmark)
-    anchors = _anchors(passages, documents, window)
+    # Written first, so that its true size decides how the index is joined with it.
+    anchors = materialize(_anchors(passages, documents, window))
     alignments = (
         _postings(documents, anchors.select("term").distinct())
         .join(anchors, "term")
