@@ -166,6 +166,8 @@ def _split(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
 class _Asking:
     """Counts each chunk's runs and words; sends them to the part that has their totals."""
 
+    SLICE = 3000
+
     def __init__(self, parts: int) -> None:
         self.parts = parts
 
@@ -178,10 +180,12 @@ class _Asking:
                 yield self._ask(chunk, *held.pop(chunk))
             for chunk in met:
                 rows = batch.filter(pa.array(chunks == chunk))
-                keys, counts = _keys(rows["text"], rows["trained"].to_numpy(zero_copy_only=False))
-                if chunk in held:
-                    keys, counts = _sum_by(np.concatenate([held[chunk][0], keys]), np.concatenate([held[chunk][1], counts]))
-                held[chunk] = keys, counts
+                for low in range(0, rows.num_rows, self.SLICE):
+                    part = rows.slice(low, self.SLICE)
+                    keys, counts = _keys(part["text"], part["trained"].to_numpy(zero_copy_only=False))
+                    if chunk in held:
+                        keys, counts = _sum_by(np.concatenate([held[chunk][0], keys]), np.concatenate([held[chunk][1], counts]))
+                    held[chunk] = keys, counts
             if sum(len(keys) for keys, _ in held.values()) > 4_000_000:
                 for chunk in list(held):
                     yield self._ask(chunk, *held.pop(chunk))
@@ -189,7 +193,7 @@ class _Asking:
             yield self._ask(chunk, *held.pop(chunk))
 
     def _ask(self, chunk: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        rows = [(chunk, part, keys[at].tobytes(), counts[at].tobytes()) for part, at in _split(keys, self.parts)]
+        rows = [(chunk, part, _pack(keys[at], True), _pack(counts[at])) for part, at in _split(keys, self.parts)]
         return _batch(rows, ("chunk", pa.int64()), ("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()))
 
 
@@ -198,13 +202,27 @@ def _batch(rows: list[tuple], *fields: tuple[str, pa.DataType]) -> pa.RecordBatc
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(columns, fields, strict=True)], [n for n, _ in fields])
 
 
-def _read(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.concatenate([np.zeros(0, dtype=kind), *(np.frombuffer(row.as_buffer(), dtype=kind) for row in column)])
+def _pack(values: np.ndarray, rising: bool = False) -> bytes:
+    """Numbers as bytes that compress well: steps instead of rising values, and equal places of all numbers together."""
+    if rising and len(values):
+        values = np.concatenate([values[:1], np.diff(values)])
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes() if len(values) else b""
+
+
+def _unpack(packed: pa.Scalar, kind: type, rising: bool = False) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    data = np.frombuffer(packed.as_buffer(), dtype=np.uint8).reshape(size, -1)
+    values = np.ascontiguousarray(data.T).view(kind).ravel()
+    return np.cumsum(values, dtype=kind) if rising else values
+
+
+def _read(column: pa.ChunkedArray, kind: type, rising: bool = False) -> np.ndarray:
+    return np.concatenate([np.zeros(0, dtype=kind), *(_unpack(row, kind, rising) for row in column)])
 
 
 def _count_part(asked: pa.Table) -> pa.Table:
     """Totals of a part: its runs by their two-byte context, and for its words how many there are."""
-    keys, counts = _sum_by(_read(asked["keys"], np.uint64), _read(asked["counts"], np.int64))
+    keys, counts = _sum_by(_read(asked["keys"], np.uint64, True), _read(asked["counts"], np.int64))
     words = np.searchsorted(keys, WORD)
     rows = [(-1, b"", b"", int(counts[words:].sum()), int((counts[words:] > 0).sum()))]
     keys, counts = keys[:words], counts[:words]
@@ -212,13 +230,13 @@ def _count_part(asked: pa.Table) -> pa.Table:
     order = np.argsort(context, kind="stable")
     found, first = np.unique(context[order], return_index=True)
     for value, at in zip(found, np.split(order, first[1:]) if len(order) else [], strict=True):
-        rows.append((int(value), keys[at].tobytes(), counts[at].tobytes(), 0, 0))
+        rows.append((int(value), _pack(keys[at], True), _pack(counts[at]), 0, 0))
     fields = ("context", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()), ("tokens", pa.int64()), ("types", pa.int64())
     return pa.Table.from_batches([_batch(rows, *fields)])
 
 
 def _count_pairs(runs: pa.Table) -> pa.Table:
-    pair, n = _sum_by(_read(runs["keys"], np.uint64) & np.uint64(0xFFFF), _read(runs["counts"], np.int64))
+    pair, n = _sum_by(_read(runs["keys"], np.uint64, True) & np.uint64(0xFFFF), _read(runs["counts"], np.int64))
     return pa.table({"pair": pair.astype(np.int32), "n": n})
 
 
@@ -229,9 +247,9 @@ class _Pricing:
         self.pairs, self.parts = pairs, parts
 
     def apply(self, runs: pa.Table) -> pa.Table:
-        keys, counts = _sum_by(_read(runs["keys"], np.uint64), _read(runs["counts"], np.int64))
+        keys, counts = _sum_by(_read(runs["keys"], np.uint64, True), _read(runs["counts"], np.int64))
         prices = self.prices(keys, counts)
-        rows = [(part, keys[at].tobytes(), prices[at].tobytes()) for part, at in _split(keys, self.parts)]
+        rows = [(part, _pack(keys[at], True), _pack(prices[at])) for part, at in _split(keys, self.parts)]
         return pa.Table.from_batches([_batch(rows, ("part", pa.int32()), ("keys", pa.binary()), ("prices", pa.binary()))])
 
     def prices(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -274,16 +292,16 @@ class _Pricing:
 
 def _answer_part(asked: pa.Table, priced: pa.Table) -> pa.Table:
     """For each chunk, the prices of its runs and the training counts of its words in this part."""
-    keys, counts = _sum_by(_read(asked["keys"], np.uint64), _read(asked["counts"], np.int64))
-    runs = _read(priced["keys"], np.uint64)
+    keys, counts = _sum_by(_read(asked["keys"], np.uint64, True), _read(asked["counts"], np.int64))
+    runs = _read(priced["keys"], np.uint64, True)
     order = np.argsort(runs)
     runs, prices = runs[order], _read(priced["prices"], np.float32)[order]
     rows = []
     for chunk, wanted in zip(asked["chunk"], asked["keys"], strict=True):
-        wanted = np.frombuffer(wanted.as_buffer(), dtype=np.uint64)
+        wanted = _unpack(wanted, np.uint64, True)
         wanted_runs, wanted_words = np.split(wanted, [np.searchsorted(wanted, WORD)])
         found, known = prices[np.searchsorted(runs, wanted_runs)], counts[np.searchsorted(keys, wanted_words)]
-        rows.append((chunk.as_py(), wanted.tobytes(), found.tobytes(), known.tobytes()))
+        rows.append((chunk.as_py(), _pack(wanted, True), _pack(found), _pack(known)))
     fields = ("chunk", pa.int64()), ("keys", pa.binary()), ("prices", pa.binary()), ("counts", pa.binary())
     return pa.Table.from_batches([_batch(rows, *fields)])
 
@@ -297,7 +315,7 @@ class _Scoring:
         self.tokens, self.types, self.endings = tokens, types, endings
 
     def apply(self, documents: pa.Table, answers: pa.Table) -> pa.Table:
-        keys = _read(answers["keys"], np.uint64)
+        keys = _read(answers["keys"], np.uint64, True)
         runs, prices = _ordered(keys[keys < WORD], _read(answers["prices"], np.float32))
         words, counts = _ordered(keys[keys >= WORD], _read(answers["counts"], np.int64))
         scored = [self._score(batch, runs, prices, words, counts) for batch in documents.to_batches(max_chunksize=self.SLICE)]
