@@ -7,8 +7,8 @@ shingles, whose inverted lists are scanned.  The boundary is where both cost the
 same for this corpus.  "Rare" follows a count sketch of fixed size; any order is
 exact, a good one keeps common passages out of the keys.
 
-Lists are scanned twice.  First each set is compared with its neighbour and with the
-first of its list, which joins large groups of near copies at linear cost.  Then
+Lists are scanned twice.  First each set is compared with neighbours and with the
+middle of its list, which joins large groups of near copies at linear cost.  Then
 all pairs are compared that are not connected yet and whose sizes and places in
 the lists still allow the similarity.  No pair is left out, so components are exact.
 
@@ -65,12 +65,18 @@ def _summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each set's size and fingerprint; then this task's share of the count sketch, in slices."""
     sketch = np.zeros(1 << SKETCH_BITS, dtype=np.int64)
     for batch in batches:
-        rows = []
-        for doc, shingles in zip(batch["doc_id"].to_pylist(), shingle_sets(batch), strict=True):
-            np.add.at(sketch, shingles >> np.uint64(64 - SKETCH_BITS), 1)
-            prints = shingles.sum(dtype=np.uint64), mix(shingles * _PLACES[0]).sum(dtype=np.uint64)
-            rows.append((doc, len(shingles), *(int(p.astype(np.int64)) for p in prints), None, None))
-        yield _rows(rows, SUMMARY)
+        for low in range(0, batch.num_rows, 2000):
+            part = batch.slice(low, 2000)
+            sets = list(shingle_sets(part))
+            sizes = np.array([len(shingles) for shingles in sets], dtype=np.int64)
+            # A closing zero gives empty sets at the end a place to sum from.
+            every = np.concatenate([*sets, np.zeros(1, dtype=np.uint64)])
+            sketch += np.bincount((every[:-1] >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(sketch))
+            starts = np.cumsum(sizes) - sizes
+            low_print, high_print = (np.add.reduceat(v, starts).view(np.int64) for v in (every, mix(every * _PLACES[0])))
+            none = pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())
+            columns = part["doc_id"], pa.array(sizes), pa.array(low_print), pa.array(high_print), *none
+            yield pa.RecordBatch.from_arrays(list(columns), ["doc_id", "n_shingles", "low", "high", "slice", "counts"])
     parts = [(None, None, None, None, at, part.tobytes()) for at, part in enumerate(np.split(sketch, 1 << (SKETCH_BITS - SLICE_BITS))) if part.any()]
     yield _rows(parts, SUMMARY)
 
@@ -133,21 +139,33 @@ def small_size_boundary(sketch: np.ndarray) -> int:
     return int(4 * min(8.0, 1 + 2 * (1 + expected)))
 
 
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
-    """The entries of each key, from batches sorted by key."""
-    held: dict[str, np.ndarray] | None = None
-    for batch in batches:
-        table = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
-        if held is not None:
-            table = {name: np.concatenate([held[name], values]) for name, values in table.items()}
-        keys = table["key"]
-        cuts = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1])
+def _whole_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+    """The entries of batches sorted by key, cut between keys, without keys that only one set has.
+
+    ``list`` numbers the keys of a block from 0.
+    """
+    held: dict[str, np.ndarray] = {}
+    for batch in _then_none(batches):
+        if batch is not None:
+            table = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
+            held = {name: np.concatenate([held[name], values]) for name, values in table.items()} if held else table
+        if not held or not len(held["key"]) or (batch is not None and len(held["key"]) < 50_000):
+            continue
+        keys = held["key"]
+        cuts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        end = len(keys) if batch is None else cuts[-1]
         lengths = np.diff(np.concatenate([cuts, [len(keys)]]))
-        for low, n in zip(cuts[:-1][lengths[:-1] > 1], lengths[:-1][lengths[:-1] > 1], strict=True):
-            yield {name: values[low : low + n] for name, values in table.items()}
-        held = {name: values[cuts[-1] :] for name, values in table.items()}
-    if held is not None and len(held["key"]) > 1:
-        yield held
+        shared = np.repeat(lengths > 1, lengths)
+        shared[end:] = False
+        if shared.any():
+            block = {name: values[shared] for name, values in held.items()}
+            yield block | {"list": np.unique(block["key"], return_inverse=True)[1]}
+        held = {name: values[end:] for name, values in held.items()}
+
+
+def _then_none(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    yield from batches
+    yield None
 
 
 def _possible(run: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray, small_size: int) -> np.ndarray:
@@ -173,37 +191,46 @@ class _Scan:
 
     def pairs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
-        for run in _runs(batches):
-            for a, b in self._unconnected(run) if self.linked else self._nearby(run):
-                keep = _possible(run, a, b, self.small_size)
+        for block in _whole_lists(batches):
+            for a, b in self._unconnected(block) if self.linked else self._nearby(block):
+                keep = _possible(block, a, b, self.small_size)
                 if keep.any():
-                    ids = np.stack([run["set_id"][a[keep]], run["set_id"][b[keep]]], axis=1)
+                    ids = np.stack([block["set_id"][a[keep]], block["set_id"][b[keep]]], axis=1)
                     held.append(np.sort(ids, axis=1))
                     count += len(ids)
-            if count > self.BATCH:
-                yield _pair_batch(held)
-                held, count = [], 0
+                if count > self.BATCH:
+                    yield _pair_batch(held)
+                    held, count = [], 0
         yield _pair_batch(held)
 
     @staticmethod
-    def _nearby(run: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        order = np.lexsort((run["set_id"], run["size"]))
-        yield order[:-1], order[1:]
-        yield np.full(len(order) - 1, order[len(order) // 2]), np.delete(order, len(order) // 2)
+    def _nearby(block: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each entry of a list with the next one and with the middle one, in two orders."""
+        shuffled = mix(block["set_id"].astype(np.uint64))
+        for by in (block["size"], shuffled):
+            order = np.lexsort((block["set_id"], by, block["list"]))
+            lists = block["list"][order]
+            same = lists[1:] == lists[:-1]
+            yield order[:-1][same], order[1:][same]
+            starts = np.searchsorted(lists, np.arange(lists[-1] + 1))
+            middle = order[(starts + np.append(starts[1:], len(lists))) // 2][lists]
+            apart = middle != order
+            yield order[apart], middle[apart]
 
     @staticmethod
-    def _unconnected(run: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        groups = run["component"]
-        if (groups == groups[0]).all():
-            return
-        sizes = run["size"].astype(np.int64)
-        order = np.argsort(sizes, kind="stable")
-        ends = np.searchsorted(sizes[order], 4 * sizes[order] // 3, side="right")
-        for at, end in enumerate(ends):
-            others = order[at + 1 : end]
-            others = others[groups[others] != groups[order[at]]]
-            if len(others):
-                yield np.full(len(others), order[at]), others
+    def _unconnected(block: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All pairs of a list that lie in different components and are close enough in size."""
+        order = np.lexsort((block["size"], block["list"]))
+        lists, groups = block["list"][order], block["component"][order]
+        starts = np.searchsorted(lists, np.arange(lists[-1] + 2))
+        mixed = np.minimum.reduceat(groups, starts[:-1]) != np.maximum.reduceat(groups, starts[:-1])
+        for low, high in zip(starts[:-1][mixed], starts[1:][mixed], strict=True):
+            sizes = block["size"][order[low:high]].astype(np.int64)
+            ends = np.searchsorted(sizes, 4 * sizes // 3, side="right") + low
+            for at, end in enumerate(ends, start=low):
+                others = order[at + 1 : end][groups[at + 1 : end] != groups[at]]
+                if len(others):
+                    yield np.full(len(others), order[at]), others
 
 
 def _set_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,13 +304,6 @@ def _shared(entries: DataFrame) -> DataFrame:
 
 
 def _keep_shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["key", "set_id", "size", "place", "small"]
-    held, count = [], 0
-    for run in _runs(batches):
-        held.append(run)
-        count += len(run["key"])
-        if count > 100_000:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([r[n] for r in held])) for n in names], names)
-            held, count = [], 0
-    if held:
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([r[n] for r in held])) for n in names], names)
+    for block in _whole_lists(batches):
+        del block["list"]
+        yield pa.RecordBatch.from_arrays([pa.array(values) for values in block.values()], list(block))
