@@ -268,10 +268,11 @@ def raw_snapshot_write(
 
 
 def _seeded_store(spark: SparkSession, data_dir: str, store_root: str | None) -> FeatureStore:
-    """A store whose versions start as the feature_versions table."""
+    """The store at ``store_root``; one without versions starts with the feature_versions table."""
     (versions,) = _read(spark, data_dir, FEATURE_VERSIONS)
     store = FeatureStore(spark, store_root or run_folder(spark, "feature-store"))
-    store.seed(versions)
+    if store_root is None or store.is_empty():
+        store.seed(versions)
     return store
 
 

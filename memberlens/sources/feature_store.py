@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from memberlens import schemas
 from memberlens.config import METADATA_COLUMNS, OUTPUT_COLUMNS
@@ -38,20 +40,36 @@ class FeatureStore:
 
     def versions(self) -> DataFrame:
         """Every stored row; feature_date comes back as the string it was written as."""
-        return self.spark.read.schema(schemas.FEATURES).parquet(self.versions_path).select(*OUTPUT_COLUMNS)
+        return self._read(self.versions_path)
+
+    def _read(self, path: str) -> DataFrame:
+        """Stored rows: the standard columns, then any others that some version has."""
+        stored = self.spark.read.option("mergeSchema", "true").parquet(path).schema
+        others = [field for field in stored.fields if field.name not in OUTPUT_COLUMNS]
+        schema = T.StructType([*schemas.FEATURES.fields, *others])
+        return self.spark.read.schema(schema).parquet(path).select(*OUTPUT_COLUMNS, *(F.col(f"`{field.name}`") for field in others))
+
+    def is_empty(self) -> bool:
+        """Whether no version was ever stored."""
+        try:
+            return self._read(self.versions_path).isEmpty()
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return True
+            raise
 
     def version(self, feature_date: str) -> DataFrame:
         """One dated version; the filter prunes every other date's folder."""
         return self.versions().where(F.col(DATE_COLUMN) == F.lit(feature_date))
 
     def latest(self) -> DataFrame:
-        return self.spark.read.schema(schemas.FEATURES).parquet(self.latest_path).select(*OUTPUT_COLUMNS)
+        return self._read(self.latest_path)
 
     # -- writing ---------------------------------------------------------------
 
     def _write_versions(self, df: DataFrame) -> None:
         (
-            df.select(*OUTPUT_COLUMNS)
+            df.select(*OUTPUT_COLUMNS, *(F.col(f"`{c}`") for c in df.columns if c not in OUTPUT_COLUMNS))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(DATE_COLUMN)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from memberlens.functions import snapshot_date_tag
@@ -42,11 +43,19 @@ def snapshot_path(root: str, name: str, as_of: datetime, lookback_days: int | No
     return f"{root.rstrip('/')}/{snapshot_name(name, as_of, lookback_days)}"
 
 
+def _text_columns(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    texts = [field.name for field in df.schema.fields if isinstance(field.dataType, T.StringType)]
+    return df.withColumns({name: F.regexp_replace(F.col(f"`{name}`"), pattern, replacement) for name in texts})
+
+
 def write_snapshot(df: DataFrame, path: str) -> str:
-    """Write (or replace) one snapshot; other snapshots in the folder stay."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write (or replace) one snapshot; other snapshots in the folder stay.
+
+    A text that looks like the null mark gets one more backslash, which reading removes.
+    """
+    _text_columns(df, r"^(\\+N)$", r"\\$1").write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return path
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    return _text_columns(spark.read.schema(schema).options(**READ_OPTIONS).csv(path), r"^\\(\\+N)$", "$1")

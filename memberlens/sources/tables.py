@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from memberlens import schemas
 from memberlens.session import prepare
@@ -31,14 +32,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of ``data_dir`` with its declared schema.
+    """Read one table of ``data_dir`` with the columns it is stored with.
 
-    The schema is given rather than inferred, so column types do not depend on
-    the files and a missing column fails at once.
+    Declared columns get their declared types.  None is added or dropped, so checks
+    and profiles see what is missing and what is new.
     """
     prepare(spark)
-    reader = spark.read
-    schema = SCHEMAS.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    table = spark.read.parquet(table_path(data_dir, name))
+    declared = {field.name: field.dataType for field in SCHEMAS[name].fields} if name in SCHEMAS else {}
+    return table.select(*(F.col(f"`{c}`").cast(declared[c]).alias(c) if c in declared else F.col(f"`{c}`") for c in table.columns))

@@ -20,6 +20,9 @@ def test_backfill_equals_a_direct_build_per_day(spark, scale, run_time):
     got = backfill_member_features(members, accounts, txns, start, end, run_time)
     expected = []
     for as_of in run_instants(start, end, run_time):
-        seen = txns.where(F.col("CreatedDate") <= F.lit(as_of))
-        expected += build_member_features(members, accounts, seen, None, as_of=as_of).features.collect()
+        # Only what existed at the run counts: transactions, members and accounts.
+        seen = [table.where(F.col("CreatedDate") <= F.lit(as_of)) for table in (members, accounts, txns)]
+        expected += build_member_features(*seen, None, as_of=as_of).features.collect()
+    created = dict(members.select("MemberID", F.date_format("CreatedDate", "yyyy-MM-dd")).collect())
+    assert all(created[row["MemberID"]] <= row["feature_date"] for row in got.select("MemberID", "feature_date").collect())
     assert as_bag(tuple(r) for r in got.collect()) == as_bag(tuple(r) for r in expected)

@@ -35,6 +35,9 @@ AWKWARD_TEXT = [
     " no-break ",
     '""',
     "#not a comment",
+    "\\N",
+    "\\\\N",
+    "see \\N",
 ]
 
 
