@@ -7,8 +7,9 @@ shingles, whose inverted lists are scanned.  The boundary is where both cost the
 same for this corpus.  "Rare" follows a count sketch of fixed size; any order is
 exact, a good one keeps common passages out of the keys.
 
-Lists are scanned twice.  First each set is compared with neighbours and with the
-middle of its list, which joins large groups of near copies at linear cost.  Then
+Lists are scanned three times.  First each set is compared with neighbours and with
+the middle of its list, which joins large groups of near copies at linear cost; sets
+that are still apart then meet other partners in each list, at linear cost again.  Then
 all pairs are compared that are not connected yet and whose sizes and places in
 the lists still allow the similarity.  No pair is left out, so components are exact.
 
@@ -186,14 +187,16 @@ class _Scan:
 
     BATCH = 500_000
 
-    def __init__(self, small_size: int, linked: bool) -> None:
-        self.small_size, self.linked = small_size, linked
+    def __init__(self, small_size: int, every: bool) -> None:
+        self.small_size, self.every = small_size, every
 
     def pairs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
         for block in _whole_lists(batches):
-            for a, b in self._unconnected(block) if self.linked else self._nearby(block):
+            for a, b in self._unconnected(block) if self.every else self._nearby(block):
                 keep = _possible(block, a, b, self.small_size)
+                if "component" in block:
+                    keep &= block["component"][a] != block["component"][b]
                 if keep.any():
                     ids = np.stack([block["set_id"][a[keep]], block["set_id"][b[keep]]], axis=1)
                     held.append(np.sort(ids, axis=1))
@@ -206,8 +209,13 @@ class _Scan:
     @staticmethod
     def _nearby(block: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each entry of a list with the next one and with the middle one, in two orders."""
-        shuffled = mix(block["set_id"].astype(np.uint64))
-        for by in (block["size"], shuffled):
+        sets = block["set_id"].astype(np.uint64)
+        if "component" in block:
+            # Every list has an order of its own, so that a set meets other partners in each.
+            orders = (mix(sets * _PLACES[0] + block["key"].astype(np.uint64)),)
+        else:
+            orders = (block["size"], mix(sets))
+        for by in orders:
             order = np.lexsort((block["set_id"], by, block["list"]))
             lists = block["list"][order]
             same = lists[1:] == lists[:-1]
@@ -281,13 +289,14 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     texts = documents.join(sets.select(F.col("set_id").alias("doc_id")), "doc_id", "left_semi")
     entries = materialize(_shared(texts.mapInArrow(keys.entries, ENTRY)))
 
-    links = materialize(similar_pairs(_by_key(entries).mapInArrow(_Scan(small_size, False).pairs, PAIR), documents))
+    links = similar_pairs(_by_key(entries).mapInArrow(_Scan(small_size, False).pairs, PAIR), documents)
     groups = materialize(connected_components(links))
-    labelled = entries.join(groups.select(F.col("node").alias("set_id"), "component"), "set_id", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "set_id"))
-    more = similar_pairs(_by_key(labelled).mapInArrow(_Scan(small_size, True).pairs, PAIR), documents)
-    spanning = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    groups = connected_components(spanning.unionByName(more))
+    for every in (False, True):
+        labelled = entries.join(groups.select(F.col("node").alias("set_id"), "component"), "set_id", "left")
+        labelled = labelled.withColumn("component", F.coalesce("component", "set_id"))
+        more = similar_pairs(_by_key(labelled).mapInArrow(_Scan(small_size, every).pairs, PAIR), documents)
+        spanning = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = materialize(connected_components(spanning.unionByName(more)))
 
     members = summary.where("doc_id is not null").join(sets, ["n_shingles", "low", "high"], "left")
     found = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
