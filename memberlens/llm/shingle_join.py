@@ -38,8 +38,9 @@ SLICE_BITS = 14
 _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], dtype=np.uint64)
 
 # Each of a set's parity bits tells whether an odd number of its shingles falls on that bit.
-PARITY_BITS = 128
-SUMMARY = "doc_id long, n_shingles long, low long, high long, odd_low long, odd_high long, slice int, counts binary"
+PARITY_BITS = 256
+PARITIES = [f"odd_{n}" for n in range(PARITY_BITS // 64)]
+SUMMARY = f"doc_id long, n_shingles long, low long, high long, {' long, '.join(PARITIES)} long, slice int, counts binary"
 ENTRY = "key long, set_id long, size int, place int, small boolean"
 PAIR = "a long, b long"
 
@@ -66,11 +67,11 @@ def _overlap_needed(a: np.ndarray | int, b: np.ndarray | int) -> np.ndarray | in
 
 
 def _parities(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Each set's parity bits as two 64-bit numbers; ``shingles`` holds the sets one after another."""
+    """Each set's parity bits as 64-bit numbers; ``shingles`` holds the sets one after another."""
     rows = np.repeat(np.arange(len(sizes)), sizes)
     places = rows * PARITY_BITS + (shingles & np.uint64(PARITY_BITS - 1)).astype(np.int64)
     odd = np.bincount(places, minlength=len(sizes) * PARITY_BITS) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(sizes), 2)
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(sizes), len(PARITIES))
 
 
 def _summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,11 +87,11 @@ def _summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sketch += np.bincount((every[:-1] >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(sketch))
             starts = np.cumsum(sizes) - sizes
             low_print, high_print = (np.add.reduceat(v, starts).view(np.int64) for v in (every, mix(every * _PLACES[0])))
-            odd_low, odd_high = (pa.array(np.ascontiguousarray(half)) for half in _parities(every[:-1], sizes).T)
+            parities = [pa.array(np.ascontiguousarray(part)) for part in _parities(every[:-1], sizes).T]
             none = pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())
-            columns = part["doc_id"], pa.array(sizes), pa.array(low_print), pa.array(high_print), odd_low, odd_high, *none
+            columns = part["doc_id"], pa.array(sizes), pa.array(low_print), pa.array(high_print), *parities, *none
             yield pa.RecordBatch.from_arrays(list(columns), [field.split()[0] for field in SUMMARY.split(", ")])
-    parts = [(*[None] * 6, at, part.tobytes()) for at, part in enumerate(np.split(sketch, 1 << (SKETCH_BITS - SLICE_BITS))) if part.any()]
+    parts = [(*[None] * (4 + len(PARITIES)), at, part.tobytes()) for at, part in enumerate(np.split(sketch, 1 << (SKETCH_BITS - SLICE_BITS))) if part.any()]
     yield _rows(parts, SUMMARY)
 
 
@@ -185,10 +186,9 @@ def _possible(run: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray, small_si
     """Whether the pairs can be similar, if this is the first key that they share."""
     sizes, left = run["size"].astype(np.int64), run["size"].astype(np.int64) - run["place"]
     fits = np.minimum(left[a], left[b]) >= _overlap_needed(sizes[a], sizes[b])
-    if "odd_low" in run:
-        # Every bit in which two sets differ takes a shingle that only one of them has.
-        differ = sum(np.bitwise_count((run[half][a] ^ run[half][b]).view(np.uint64)).astype(np.int64) for half in ("odd_low", "odd_high"))
-        fits &= differ <= sizes[a] + sizes[b] - 2 * _overlap_needed(sizes[a], sizes[b])
+    # Every bit in which two sets differ takes a shingle that only one of them has.
+    differ = sum(np.bitwise_count((run[name][a] ^ run[name][b]).view(np.uint64)).astype(np.int64) for name in PARITIES)
+    fits &= differ <= sizes[a] + sizes[b] - 2 * _overlap_needed(sizes[a], sizes[b])
     # Pairs of two small sets are found by their own keys.
     return fits & (run["small"][a] | (np.maximum(sizes[a], sizes[b]) > small_size))
 
@@ -300,24 +300,24 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     levels = np.log2(np.maximum(sketch, 1) / max(1.0, float(np.median(sketch))) + 1) * 8
 
     sets = summary.where("n_shingles > 0").groupBy("n_shingles", "low", "high").agg(
-        F.min("doc_id").alias("set_id"), F.first("odd_low").alias("odd_low"), F.first("odd_high").alias("odd_high")
+        F.min("doc_id").alias("set_id"), *(F.first(name).alias(name) for name in PARITIES)
     )
     sets = materialize(sets)
     keys = _Keys(levels.astype(np.uint8), small_size)
     texts = documents.join(sets.select(F.col("set_id").alias("doc_id")), "doc_id", "left_semi")
-    entries = materialize(_shared(texts.mapInArrow(keys.entries, ENTRY)))
+    shared = materialize(_shared(texts.mapInArrow(keys.entries, ENTRY)))
 
+    entries = materialize(shared.join(sets.select("set_id", *PARITIES), "set_id"))
     links = similar_pairs(_by_key(entries).mapInArrow(_Scan(small_size, False).pairs, PAIR), documents)
     groups = materialize(connected_components(links))
     for every in (False, True):
-        marks = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-        marks = marks.select("set_id", F.coalesce("component", "set_id").alias("component"), "odd_low", "odd_high")
-        labelled = entries.join(marks, "set_id")
+        labelled = entries.join(groups.select(F.col("node").alias("set_id"), "component"), "set_id", "left")
+        labelled = labelled.withColumn("component", F.coalesce("component", "set_id"))
         more = similar_pairs(_by_key(labelled).mapInArrow(_Scan(small_size, every).pairs, PAIR), documents)
         spanning = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
         groups = materialize(connected_components(spanning.unionByName(more)))
 
-    members = summary.where("doc_id is not null").join(sets.drop("odd_low", "odd_high"), ["n_shingles", "low", "high"], "left")
+    members = summary.where("doc_id is not null").join(sets.drop(*PARITIES), ["n_shingles", "low", "high"], "left")
     found = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component", "set_id", "doc_id").alias("component_id"))
 
