@@ -30,7 +30,7 @@ from memberlens.operators import features as ft
 from memberlens.operators.impute import approx_medians, exact_medians, medians_row, null_counts_and_medians
 from memberlens.operators.impute import imputation_report as imputation_rows
 from memberlens.plans.member_features import build_member_features, member_features_before_fill
-from memberlens.session import materialize, materialize_counted, prepare, run_folder
+from memberlens.session import materialize, prepare, run_folder
 from memberlens.sources import snapshots
 from memberlens.sources.feature_store import FeatureStore
 from memberlens.sources.tables import (
@@ -188,8 +188,8 @@ IMPUTATION_REPORT_SCHEMA = T.StructType(
 
 def imputation_report(spark: SparkSession, data_dir: str, as_of: datetime | str | None = None) -> DataFrame:
     """For each feature column with nulls before imputation: how many, and the fill used."""
-    before, known_rows = materialize_counted(_before_fill(spark, data_dir, as_of))
-    counts, medians = null_counts_and_medians(before, FEATURE_COLUMNS, NUMERIC_FEATURES, known_rows)
+    before = materialize(_before_fill(spark, data_dir, as_of))
+    counts, medians = null_counts_and_medians(before, FEATURE_COLUMNS, NUMERIC_FEATURES)
     rows = imputation_rows(counts, medians, FLAG_FEATURES, FEATURE_COLUMNS)
     return spark.createDataFrame(rows, IMPUTATION_REPORT_SCHEMA)
 

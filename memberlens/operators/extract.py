@@ -8,7 +8,6 @@ drops children with a null, unknown or test owner.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from memberlens import schemas
 from memberlens.functions import lookback_start, pulled_at_stamp
+from memberlens.session import materialize
 
 MEMBER_COLUMNS = [f.name for f in schemas.MEMBERS.fields if f.name != "IsTestAccount"]
 ACCOUNT_COLUMNS = [f.name for f in schemas.ACCOUNTS.fields]
@@ -69,43 +69,23 @@ def owned_by_non_test_member(df: DataFrame, members: DataFrame) -> DataFrame:
     return df.join(non_test_member_ids(members), on="MemberID", how="left_semi")
 
 
-@dataclass
-class MemberExclusions:
-    """The MemberIDs a fact table carries that are not non-test members, and
-    whether their counted number allows broadcasting them."""
+def staged_exclusions(df: DataFrame, members: DataFrame) -> DataFrame:
+    """The excluded keys of ``df``, written once for every extract of a run:
+    whether a key is excluded does not depend on the date window."""
+    return materialize(excluded_member_ids(df, members))
 
-    ids: DataFrame
-    broadcastable: bool
 
-
-def member_exclusions(df: DataFrame, members: DataFrame) -> MemberExclusions:
-    """Find (and stage) the excluded keys of ``df`` once, for reuse by
-    every extract of the same run: whether a key is excluded does not depend
-    on the date window."""
-    from memberlens.operators.joins import broadcast_if_small
-    from memberlens.session import materialize
-
-    ids, small = broadcast_if_small(materialize(excluded_member_ids(df, members)))
-    return MemberExclusions(ids, small)
-
-
-def made_by_non_test_member(
-    df: DataFrame, members: DataFrame, exclusions: MemberExclusions | None = None
-) -> DataFrame:
+def made_by_non_test_member(df: DataFrame, members: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
     """Rows of a fact table (transactions) whose MemberID belongs to a non-test member.
 
-    Equal to a semi join with the non-test member keys.  Usually only few of
-    the keys that ``df`` carries are excluded (orphans, test members); when
-    their counted number allows, they are broadcast and removed with a
-    map-side anti join, so the rows of ``df`` are never shuffled and a hot
-    member cannot gather in one task.  Otherwise the semi join shuffles, with
-    adaptive execution splitting skewed partitions.  ``exclusions`` computed
-    from a superset of ``df``'s keys may be passed in.
+    An anti join with the keys to exclude (orphans, test members).  These are
+    usually few, and as they are a written table Spark knows their size: it
+    broadcasts them while they are small, so that no transaction is shuffled, and
+    splits a hot member's rows when it has to shuffle.  ``excluded`` may come from
+    a superset of ``df``'s keys.
     """
-    exclusions = exclusions or member_exclusions(df, members)
-    if exclusions.broadcastable:
-        return df.where(F.col("MemberID").isNotNull()).join(exclusions.ids, on="MemberID", how="left_anti")
-    return df.join(non_test_member_ids(members), on="MemberID", how="left_semi")
+    excluded = staged_exclusions(df, members) if excluded is None else excluded
+    return df.where(F.col("MemberID").isNotNull()).join(excluded, on="MemberID", how="left_anti")
 
 
 def stamp(df: DataFrame, columns: list[str], as_of: datetime) -> DataFrame:
@@ -135,11 +115,11 @@ def extract_transactions(
     members: DataFrame,
     as_of: datetime,
     days: int,
-    exclusions: MemberExclusions | None = None,
+    excluded: DataFrame | None = None,
 ) -> DataFrame:
     """Non-reversed transactions of non-test members in the last ``days`` days.
 
     Future-dated rows stay (there is no upper bound) and exact repeats stay repeated.
     """
     window = transactions_in_window(transactions, as_of, days)
-    return stamp(made_by_non_test_member(window, members, exclusions), TRANSACTION_COLUMNS, as_of)
+    return stamp(made_by_non_test_member(window, members, excluded), TRANSACTION_COLUMNS, as_of)

@@ -1,27 +1,26 @@
 """Median imputation of the numeric features and its report.
 
-Spark's exact ``median`` merges every partial buffer in one task and keeps one
-entry per distinct value, which does not hold for a near-unique column such as
-the balance trend over very many members.  ``exact_medians`` instead brackets
-the middle ranks with ``percentile_approx`` and then counts, in one
-distributed pass, only the values inside the bracket; the driver receives a
-few thousand (value, count) pairs whatever the table size.  The result is the
-exact median: the middle value, or the mean of the two middle values.
+Spark's exact ``median`` merges every partial buffer in one task.  ``exact_medians``
+instead brackets the middle ranks with ``percentile_approx`` and then counts, in one
+distributed pass, only the values inside the bracket.  How many distinct values lie
+inside follows from the row count; while that is more than the driver should receive,
+the bracket is narrowed again.  The result is the exact median: the middle value, or
+the mean of the two middle values.
 """
 
 from __future__ import annotations
 
-import logging
+from bisect import bisect_right
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
 BRACKET_ACCURACY = 100_000
-# Up to this many rows, a single task may hold one column's values for an exact median.
-SINGLE_TASK_ROWS = 1_000_000
+# Distinct values of one column that the driver may receive.
+MOST_COLLECTED = 10_000
 
 
 def null_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
@@ -31,77 +30,90 @@ def null_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
 
 
 def null_counts_and_medians(
-    df: DataFrame, columns: Sequence[str], numeric: Sequence[str], known_rows: int | None = None
+    df: DataFrame, columns: Sequence[str], numeric: Sequence[str]
 ) -> tuple[dict[str, int], dict[str, float | None]]:
-    """Nulls of ``columns`` and exact medians of the ``numeric`` ones that have
-    nulls.  One aggregate when the counted table is small enough for a
-    single-task median, else the bracketed medians after the null counts."""
-    if known_rows is not None and known_rows <= SINGLE_TASK_ROWS:
-        row = df.agg(
-            *[F.count_if(F.col(c).isNull()).alias(f"n_{c}") for c in columns],
-            *[F.median(F.col(c).cast("double")).alias(f"m_{c}") for c in numeric],
-        ).first()
-        counts = {c: int(row[f"n_{c}"]) for c in columns}
-        return counts, {c: row[f"m_{c}"] for c in numeric if counts[c] > 0}
+    """Nulls of ``columns`` and exact medians of the ``numeric`` ones that have nulls."""
     counts = null_counts(df, columns)
     return counts, exact_medians(df, [c for c in numeric if counts[c] > 0])
 
 
-def _median_from_bracket(n: int, below: int, counted: list[tuple[float, int]]) -> float | None:
-    """Pick the middle value(s) from sorted (value, count) pairs that start at rank ``below``."""
-    wanted = sorted({(n - 1) // 2, n // 2})
-    found: dict[int, float] = {}
-    position = below
-    for value, count in counted:
-        for rank in wanted:
-            if position <= rank < position + count:
-                found[rank] = value
-        position += count
-    if len(found) != len(wanted):
-        return None
-    low, high = found[wanted[0]], found[wanted[-1]]
+@dataclass
+class _Bracket:
+    """Two values around a column's median; ``inside`` bounds the distinct values from one to the other."""
+
+    rows: int
+    low: float
+    high: float
+    inside: float
+
+    @property
+    def middle(self) -> tuple[int, int]:
+        """The ranks (from 0) of the one or two middle values."""
+        return (self.rows - 1) // 2, self.rows // 2
+
+
+def _first_brackets(df: DataFrame, values: dict[str, Column], accuracy: int) -> dict[str, _Bracket]:
+    """A bracket for each column that has a value."""
+    margin = 2.0 / accuracy
+    probes = [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)]
+    row = df.agg(
+        *[F.count(v).alias(f"n_{c}") for c, v in values.items()],
+        *[F.percentile_approx(v, probes, accuracy).alias(f"q_{c}") for c, v in values.items()],
+    ).first()
+    return {c: _Bracket(row[f"n_{c}"], *row[f"q_{c}"], row[f"n_{c}"] * 6 / accuracy + 2) for c in values if row[f"n_{c}"]}
+
+
+def _narrowed(df: DataFrame, value: Column, bracket: _Bracket, accuracy: int) -> _Bracket:
+    """A bracket inside ``bracket``, from the ranks of the values strictly between its ends."""
+    between = (value > F.lit(bracket.low)) & (value < F.lit(bracket.high))
+    upto, inner = df.agg(F.count_if(value <= F.lit(bracket.low)), F.count_if(between)).first()
+    if not inner:
+        return replace(bracket, inside=2)
+    first, last = bracket.middle
+    margin = 2.0 / accuracy
+    probes = [min(1.0, max(0.0, p)) for p in ((first - upto) / inner - margin, (last + 1 - upto) / inner + margin)]
+    low, high = df.agg(F.percentile_approx(F.when(between, value), probes, accuracy)).first()[0]
+    return _Bracket(
+        bracket.rows,
+        bracket.low if first < upto else low,
+        bracket.high if last >= upto + inner else high,
+        inner * (probes[1] - probes[0] + 2 / accuracy) + 2,
+    )
+
+
+def _median_from_bracket(bracket: _Bracket, below: int, counted: list[tuple[float, int]]) -> float:
+    """The median from sorted (value, count) pairs that start at rank ``below``."""
+    ends = list(accumulate((count for _, count in counted), initial=below))[1:]
+    places = [bisect_right(ends, rank) for rank in bracket.middle]
+    if bracket.middle[0] < below or places[1] == len(counted):
+        raise RuntimeError("the approximate percentiles missed the median by more than their error bound")
+    low, high = (counted[place][0] for place in places)
     return low if low == high else (low + high) / 2.0
 
 
 def exact_medians(
-    df: DataFrame, columns: Sequence[str], accuracy: int = BRACKET_ACCURACY, known_rows: int | None = None
+    df: DataFrame, columns: Sequence[str], accuracy: int = BRACKET_ACCURACY, most_collected: int = MOST_COLLECTED
 ) -> dict[str, float | None]:
-    """Exact median of each column's non-null values (None when there are none).
-
-    When the caller knows the table has at most ``SINGLE_TASK_ROWS`` rows,
-    Spark's exact ``median`` (whose final merge runs in one task) is bounded
-    and takes one pass; otherwise the bracketing method below is used.
-    """
+    """Exact median of each column's non-null values (None when there are none)."""
     if not columns:
         return {}
-    if known_rows is not None and known_rows <= SINGLE_TASK_ROWS:
-        row = df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in columns]).first()
-        return {c: row[c] for c in columns}
-    margin = 2.0 / accuracy
-    probes = [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)]
     values = {c: F.col(c).cast("double") for c in columns}
-    first = df.agg(
-        *[F.count(v).alias(f"n_{i}") for i, v in enumerate(values.values())],
-        *[F.percentile_approx(v, probes, accuracy).alias(f"q_{i}") for i, v in enumerate(values.values())],
-    ).first()
-
-    medians: dict[str, float | None] = {}
-    brackets: dict[str, tuple[int, float, float]] = {}
-    for i, c in enumerate(columns):
-        n = int(first[f"n_{i}"])
-        if n == 0:
-            medians[c] = None
-        else:
-            low, high = first[f"q_{i}"]
-            brackets[c] = (n, low, high)
+    brackets = _first_brackets(df, values, accuracy)
+    for c in brackets:
+        while brackets[c].inside > most_collected:
+            brackets[c] = _narrowed(df, values[c], brackets[c], accuracy)
+    medians: dict[str, float | None] = dict.fromkeys(columns)
     if not brackets:
         return medians
 
-    # One pass: for each column, values inside [low, high] with their counts;
-    # values below the bracket fall into one null-valued group per column.
+    # One pass: for each column, values inside the bracket with their counts;
+    # values below it fall into one null-valued group per column.
     entries = [
-        F.when(values[c] <= F.lit(high), F.struct(F.lit(c).alias("name"), F.when(values[c] >= F.lit(low), values[c]).alias("value")))
-        for c, (_, low, high) in brackets.items()
+        F.when(
+            values[c] <= F.lit(bracket.high),
+            F.struct(F.lit(c).alias("name"), F.when(values[c] >= F.lit(bracket.low), values[c]).alias("value")),
+        )
+        for c, bracket in brackets.items()
     ]
     counted = (
         df.select(F.explode(F.array(*entries)).alias("e"))
@@ -110,21 +122,10 @@ def exact_medians(
         .count()
         .collect()
     )
-    per_column: dict[str, list[tuple[float, int]]] = {c: [] for c in brackets}
-    below: dict[str, int] = {c: 0 for c in brackets}
-    for row in counted:
-        if row["value"] is None:
-            below[row["name"]] = int(row["count"])
-        else:
-            per_column[row["name"]].append((row["value"], int(row["count"])))
-
-    for c, (n, _, _) in brackets.items():
-        median = _median_from_bracket(n, below[c], sorted(per_column[c]))
-        if median is None:
-            # The bracket missed the middle ranks; fall back to Spark's exact median.
-            log.warning("median of %s: bracket missed, using a single-task exact median", c)
-            median = df.agg(F.median(values[c])).first()[0]
-        medians[c] = median
+    for c, bracket in brackets.items():
+        found = {row["value"]: row["count"] for row in counted if row["name"] == c}
+        below = found.pop(None, 0)
+        medians[c] = _median_from_bracket(bracket, below, sorted(found.items()))
     return medians
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memberlens.functions import utc_date
-from memberlens.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from memberlens.session import materialize
 
 
@@ -89,7 +88,7 @@ def transaction_owner_mismatch(transactions: DataFrame, accounts: DataFrame) ->
 
     First the transactions are reduced to distinct (AccountID, MemberID) pairs
     and compared with the owners; only the mismatched pairs are then joined
-    back to the transactions - broadcast when their counted size allows it.
+    back to the transactions; Spark broadcasts that written table while it is small.
     Exact repeats give one row per TransactionID.
     """
     owners = accounts.where(F.col("MemberID").isNotNull()).select(
@@ -99,7 +98,6 @@ def transaction_owner_mismatch(transactions: DataFrame, accounts: DataFrame) ->
     mismatched = materialize(
         pairs.join(owners, on="AccountID", how="inner").where(F.col("MemberID") != F.col("owner_member_id"))
     )
-    mismatched, _ = broadcast_if_small(mismatched)
     rows = transactions.select("TransactionID", "AccountID", "MemberID").join(
         mismatched, on=["AccountID", "MemberID"], how="inner"
     )
@@ -111,24 +109,9 @@ def transaction_owner_mismatch(transactions: DataFrame, accounts: DataFrame) ->
     )
 
 
-def deduplicate_transactions(transactions: DataFrame, broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """One row per TransactionID (repeated loads are identical copies).
-
-    Only the TransactionID column is shuffled to find the ids loaded more
-    than once.  When their counted number allows, they are broadcast: every
-    other row passes straight through, map-side, and only the rows of repeated
-    ids are shuffled and reduced to one.  Otherwise all rows are deduplicated
-    by a shuffle on TransactionID.
-    """
-    repeated = (
-        transactions.groupBy("TransactionID").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-    )
-    repeated, small = broadcast_if_small(materialize(repeated.select("TransactionID")), broadcast_rows)
-    if not small:
-        return transactions.dropDuplicates(["TransactionID"])
-    once = transactions.join(repeated, on="TransactionID", how="left_anti")
-    copies = transactions.join(repeated, on="TransactionID", how="left_semi").dropDuplicates(["TransactionID"])
-    return once.unionByName(copies)
+def deduplicate_transactions(transactions: DataFrame) -> DataFrame:
+    """One row per TransactionID (repeated loads are identical copies)."""
+    return transactions.dropDuplicates(["TransactionID"])
 
 
 def daily_transacting_members_approx(transactions: DataFrame, relative_error: float = 0.02) -> DataFrame:

@@ -82,12 +82,12 @@ def write_raw_snapshots(
     # Each transaction extract is a filtered scan with a map-side member
     # filter (the excluded members are found once for both), so writing them
     # separately costs two scans and no shuffle.
-    exclusions = ex.member_exclusions(ex.transactions_in_window(transactions, as_of, LONG_LOOKBACK_DAYS), members)
+    excluded = ex.staged_exclusions(ex.transactions_in_window(transactions, as_of, LONG_LOOKBACK_DAYS), members)
     extracts = {
         "members": ex.extract_members(members, as_of),
         "accounts": ex.extract_accounts(accounts, members, as_of),
-        "transactions_180d": ex.extract_transactions(transactions, members, as_of, LONG_LOOKBACK_DAYS, exclusions),
-        "transactions_90d": ex.extract_transactions(transactions, members, as_of, SHORT_LOOKBACK_DAYS, exclusions),
+        "transactions_180d": ex.extract_transactions(transactions, members, as_of, LONG_LOOKBACK_DAYS, excluded),
+        "transactions_90d": ex.extract_transactions(transactions, members, as_of, SHORT_LOOKBACK_DAYS, excluded),
     }
     writes = []
     for name, df in extracts.items():

@@ -74,9 +74,3 @@ def materialize(df: DataFrame) -> DataFrame:
     path = run_folder(df.sparkSession, "stage")
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize`` that also returns the number of rows (read from the file footers)."""
-    staged = materialize(df)
-    return staged, staged.count()

@@ -1,6 +1,4 @@
-"""Deduplication: the map-side path and the full-shuffle path give the same rows."""
-
-from collections import Counter
+"""Deduplication keeps each transaction once, as it was loaded."""
 
 import pytest
 
@@ -9,10 +7,8 @@ from tests.conftest import data_dir
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_both_dedup_paths_keep_each_transaction_once(spark, scale):
+def test_each_transaction_is_kept_once(spark, scale):
     txns = spark.read.parquet(data_dir(scale) + "/txns_raw.parquet")
-    split = deduplicate_transactions(txns)
-    shuffled = deduplicate_transactions(txns, broadcast_rows=0)
-    ids = txns.select("TransactionID").distinct().count()
-    assert split.count() == shuffled.count() == ids
-    assert Counter(map(tuple, split.collect())) == Counter(map(tuple, shuffled.collect()))
+    loaded = {row["TransactionID"]: tuple(row) for row in txns.collect()}
+    kept = [tuple(row) for row in deduplicate_transactions(txns).collect()]
+    assert len(kept) == len(loaded) and set(kept) == set(loaded.values())

@@ -1,5 +1,7 @@
 """Gap-free numbering, approximate medians and approximate daily counts."""
 
+from statistics import median
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,21 +58,20 @@ def test_daily_member_estimates_are_within_five_percent(spark, scale):
         assert abs(got[day] - count) <= max(1, 0.05 * count), day
 
 
-def test_both_median_methods_agree(spark):
-    rows = [(float(v % 97) * 1.5 if v % 7 else None, float(v)) for v in range(1, 3001)]
-    df = spark.createDataFrame(rows, "a double, b double")
-    bracket = exact_medians(df, ["a", "b"])
-    single = exact_medians(df, ["a", "b"], known_rows=df.count())
-    assert bracket == pytest.approx(single)
+def test_medians_equal_plain_ones_however_often_the_bracket_is_narrowed(spark):
+    rows = [(float(v % 97) * 1.5 if v % 7 else None, float(v), float(v > 1500)) for v in range(1, 3001)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    expected = {name: median(r[n] for r in rows if r[n] is not None) for n, name in enumerate("abc")}
+    assert expected["c"] == 0.5  # the two middle values differ
+    assert exact_medians(df, ["a", "b", "c"]) == expected
+    assert exact_medians(df, ["a", "b", "c"], accuracy=50, most_collected=20) == expected
 
 
-def test_report_counts_and_medians_agree_on_both_paths(spark):
+def test_report_counts_and_medians_equal_plain_ones(spark):
     from memberlens.operators.impute import null_counts_and_medians
 
     rows = [(float(v % 11) if v % 4 else None, None if v % 9 == 0 else float(v), None) for v in range(1, 2001)]
     df = spark.createDataFrame(rows, "a double, b double, c double")
-    small = null_counts_and_medians(df, ["a", "b", "c"], ["a", "b", "c"], known_rows=df.count())
-    large = null_counts_and_medians(df, ["a", "b", "c"], ["a", "b", "c"])
-    assert small[0] == large[0] == {"a": 500, "b": 222, "c": 2000}
-    assert small[1] == pytest.approx(large[1])
-    assert small[1]["c"] is None and large[1]["c"] is None
+    counts, medians = null_counts_and_medians(df, ["a", "b", "c"], ["a", "b", "c"])
+    assert counts == {"a": 500, "b": 222, "c": 2000}
+    assert medians == {"a": median(r[0] for r in rows if r[0] is not None), "b": median(r[1] for r in rows if r[1] is not None), "c": None}
