@@ -119,9 +119,6 @@ class _Rounds:
         self.number += 1
         if self.number % self.every == 0:
             df = materialize(df)
-        # The linked rows are a small share of all rows: keep them in at most
-        # one partition per core instead of one per shuffle partition.
-        df = df.coalesce(df.sparkSession.sparkContext.defaultParallelism)
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
         count = df.where(pending).count()
         if self.current is not None:
