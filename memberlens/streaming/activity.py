@@ -42,6 +42,9 @@ LOGIN_SCHEMA = T.StructType(
 )
 
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def daily_member_activity(transactions: DataFrame) -> DataFrame:
     """Per (MemberID, UTC date): distinct transactions, credit and debit totals, NSF-like rows.
 
@@ -70,6 +73,8 @@ def daily_login_counts(logins: DataFrame) -> DataFrame:
 def _start(
     aggregate: DataFrame, sink: KeyedUpsert, checkpoint: str, available_now: bool, processing_time: str | None
 ) -> StreamingQuery:
+    # Every transaction id stays in the state, so it is kept on disk, not in executor memory.
+    aggregate.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
