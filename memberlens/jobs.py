@@ -455,25 +455,25 @@ def transaction_date_store(
 def stream_daily_member_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the transaction table into the daily member activity table; the table once caught up."""
     from memberlens.sources.tables import table_path
-    from memberlens.streaming.activity import read_activity, start_activity_stream
+    from memberlens.streaming.activity import activity_table, start_activity_stream
 
     prepare(spark)
     root = out_dir or run_folder(spark, "stream-activity")
     query = start_activity_stream(spark, table_path(data_dir, TRANSACTIONS), f"{root}/table", f"{root}/checkpoint")
     query.awaitTermination()
-    return read_activity(spark, f"{root}/table")
+    return activity_table(f"{root}/table").read(spark)
 
 
 def stream_login_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the login table into the daily login count table; the table once caught up."""
     from memberlens.sources.tables import table_path
-    from memberlens.streaming.activity import read_logins, start_login_stream
+    from memberlens.streaming.activity import login_table, start_login_stream
 
     prepare(spark)
     root = out_dir or run_folder(spark, "stream-logins")
     query = start_login_stream(spark, table_path(data_dir, LOGINS), f"{root}/table", f"{root}/checkpoint")
     query.awaitTermination()
-    return read_logins(spark, f"{root}/table")
+    return login_table(f"{root}/table").read(spark)
 
 
 # --- churn -------------------------------------------------------------------------------

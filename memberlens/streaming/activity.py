@@ -1,8 +1,8 @@
 """Daily activity per member, kept up to date from streamed transaction and login files.
 
 Both jobs read their feed with the file stream source, aggregate with state
-kept in the checkpoint folder, and merge each micro-batch's changed keys into
-a date-partitioned Parquet table (``KeyedUpsert``).  A restart resumes from the
+kept in the checkpoint folder, and write each micro-batch's changed keys to a
+Parquet table that holds the newest row of each key (``KeyedUpsert``).  A restart resumes from the
 checkpoint: processed files are not read again and no row is lost or counted
 twice.  No watermark is set, so rows arriving weeks late still count.
 
@@ -88,19 +88,13 @@ def start_activity_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
-    member_buckets: int = 1,
 ) -> StreamingQuery:
-    """Stream transaction files under ``source`` into the activity table at ``table``.
-
-    ``member_buckets`` > 1 sub-partitions each date by a hash of MemberID, so
-    late rows rewrite only the buckets they touch.
-    """
+    """Stream transaction files under ``source`` into the activity table at ``table``."""
     reader = spark.readStream.schema(schemas.TRANSACTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(stream_source_path(source))
-    sink = KeyedUpsert(table, ["MemberID", "txn_date"], "txn_date", ACTIVITY_SCHEMA, member_buckets)
-    return _start(daily_member_activity(stream), sink, checkpoint, available_now, processing_time)
+    return _start(daily_member_activity(stream), activity_table(table), checkpoint, available_now, processing_time)
 
 
 def start_login_stream(
@@ -111,20 +105,18 @@ def start_login_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
-    member_buckets: int = 1,
 ) -> StreamingQuery:
     """Stream login files under ``source`` into the daily login table at ``table``."""
     reader = spark.readStream.schema(schemas.LOGINS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(stream_source_path(source))
-    sink = KeyedUpsert(table, ["MemberID", "login_date"], "login_date", LOGIN_SCHEMA, member_buckets)
-    return _start(daily_login_counts(stream), sink, checkpoint, available_now, processing_time)
+    return _start(daily_login_counts(stream), login_table(table), checkpoint, available_now, processing_time)
 
 
-def read_activity(spark: SparkSession, table: str, member_buckets: int = 1) -> DataFrame:
-    return KeyedUpsert(table, ["MemberID", "txn_date"], "txn_date", ACTIVITY_SCHEMA, member_buckets).read(spark)
+def activity_table(path: str) -> KeyedUpsert:
+    return KeyedUpsert(path, ["MemberID", "txn_date"], ACTIVITY_SCHEMA)
 
 
-def read_logins(spark: SparkSession, table: str, member_buckets: int = 1) -> DataFrame:
-    return KeyedUpsert(table, ["MemberID", "login_date"], "login_date", LOGIN_SCHEMA, member_buckets).read(spark)
+def login_table(path: str) -> KeyedUpsert:
+    return KeyedUpsert(path, ["MemberID", "login_date"], LOGIN_SCHEMA)

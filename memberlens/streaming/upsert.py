@@ -1,22 +1,27 @@
 """A keyed upsert sink for streaming aggregates.
 
 Streaming aggregates in "update" mode emit, per micro-batch, the full current
-value of every key that changed.  ``KeyedUpsert`` merges those rows into a
-Parquet table partitioned by a date column: only the dates present in the
-batch are read, merged (batch rows replace stored rows of the same key) and
-rewritten with dynamic partition overwrite.  Because the emitted values are
-absolute, replaying a batch after a restart writes the same rows again, so
-the sink is idempotent and the table ends exact.
+value of every key that changed.  ``KeyedUpsert`` writes each micro-batch to a
+folder of its own and never touches the others.  A batch that is replayed after
+a stop replaces just its own folder, so a stop at any moment loses nothing.
+Readers take each key's row from the newest batch that has it.
+
+``merge`` folds finished batches into one table, so that readers need not go
+through all of them.  It deletes nothing: the batches it covers are no longer
+read, and whoever owns the table may remove them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from memberlens.session import materialize
+BATCH = T.StructField("batch_id", T.LongType())
+MERGE_SCHEMA = T.StructType([T.StructField("up_to", T.LongType()), T.StructField("folder", T.StringType())])
 
 
 def stream_source_path(path: str) -> str:
@@ -30,79 +35,58 @@ def stream_source_path(path: str) -> str:
 
 
 class KeyedUpsert:
-    """Merge a micro-batch's changed keys into a Parquet table partitioned by
-    date and, optionally, by a bucket of the member key.
+    """A Parquet table under ``path`` that holds the newest row of each key.
 
-    With ``buckets`` > 1 a batch rewrites only the (date, bucket) partitions
-    it touches, which keeps rewrites small when late rows touch many dates of
-    a large table.
+    A table belongs to one stream: its batch ids tell which row is newer, so a
+    stream that starts over with an empty checkpoint needs a new table.
     """
 
-    BUCKET = "member_bucket"
-
-    def __init__(self, path: str, keys: list[str], date_column: str, schema: T.StructType, buckets: int = 1):
+    def __init__(self, path: str, keys: list[str], schema: T.StructType):
         self.path = path
         self.keys = keys
-        self.date_column = date_column
         self.schema = schema
-        self.buckets = buckets
-        self.member_key = next(k for k in keys if k != date_column)
-
-    @property
-    def partition_columns(self) -> list[str]:
-        return [self.date_column, self.BUCKET] if self.buckets > 1 else [self.date_column]
-
-    def _with_bucket(self, df: DataFrame) -> DataFrame:
-        if self.buckets <= 1:
-            return df
-        return df.withColumn(self.BUCKET, F.pmod(F.xxhash64(self.member_key), F.lit(self.buckets)).cast("int"))
-
-    def _stored_schema(self) -> T.StructType:
-        if self.buckets <= 1:
-            return self.schema
-        return T.StructType([*self.schema.fields, T.StructField(self.BUCKET, T.IntegerType(), True)])
 
-    def read(self, spark) -> DataFrame:
-        return spark.read.schema(self._stored_schema()).parquet(self.path).select(*[f.name for f in self.schema.fields])
-
-    def _exists(self, spark) -> bool:
-        """Whether the table has been written (a first batch finds no path)."""
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
+        rows.write.mode("overwrite").parquet(f"{self.path}/changes/batch_id={batch_id}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table as of the newest batch."""
+        return self._newest(self._rows(spark)).select(*self.schema.names)
+
+    def merge(self, spark: SparkSession) -> None:
+        """Write the newest rows of all finished batches as one table.
+
+        May run beside the stream: a batch starts only when the one before it is
+        finished, so every batch but the newest is whole.
+        """
+        rows = self._rows(spark)
+        newest = rows.agg(F.max("batch_id")).first()[0]
+        if newest is None or newest == 0:
+            return
+        folder = f"{self.path}/merged/{uuid.uuid4().hex}"
+        self._newest(rows.where(F.col("batch_id") < newest)).write.parquet(folder)
+        # Readers follow this record, so they see the merged table only once it is whole.
+        spark.createDataFrame([(newest - 1, folder)], MERGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/merges")
+
+    def _rows(self, spark: SparkSession) -> DataFrame:
+        """Rows of the last merged table and of the batches after it, with the batch each is from."""
+        stored = T.StructType([*self.schema.fields, BATCH])
+        changes = spark.read.schema(stored).parquet(f"{self.path}/changes")
+        merged = self._last_merge(spark)
+        if merged is None:
+            return changes
+        return changes.where(F.col("batch_id") > merged["up_to"]).unionByName(spark.read.schema(stored).parquet(merged["folder"]))
+
+    def _last_merge(self, spark: SparkSession) -> Row | None:
         try:
-            spark.read.schema(self._stored_schema()).parquet(self.path).limit(1).collect()
-            return True
+            return spark.read.schema(MERGE_SCHEMA).parquet(f"{self.path}/merges").orderBy(F.desc("up_to")).first()
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":
-                return False
+                return None
             raise
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = self._with_bucket(
-            batch.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
-        )
-        batch = materialize(batch)
-        if batch.isEmpty():
-            return
-        columns = batch.columns
-        if self._exists(spark):
-            touched = batch.select(*self.partition_columns).distinct()
-            stored = (
-                spark.read.schema(self._stored_schema())
-                .parquet(self.path)
-                .select(*columns)
-                .join(touched, on=self.partition_columns, how="left_semi")
-            )
-            kept = stored.join(batch.select(*self.keys), on=self.keys, how="left_anti")
-            merged = materialize(kept.unionByName(batch))
-        else:
-            merged = batch
-        # Contiguous (date, key) ranges per task: few files per partition, and
-        # a busy date is still split over several tasks.
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        (
-            merged.repartitionByRange(parts, *self.partition_columns, self.member_key)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.partition_columns)
-            .parquet(self.path)
-        )
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = [name for name in self.schema.names if name not in self.keys]
+        newest = rows.groupBy(*self.keys).agg(F.max(F.struct("batch_id", *values)).alias("newest"))
+        return newest.select(*self.keys, "newest.*")
