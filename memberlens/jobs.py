@@ -251,12 +251,14 @@ def raw_snapshot_write(
     spark: SparkSession, data_dir: str, as_of: datetime | str | None = None, snapshot_root: str | None = None
 ) -> DataFrame:
     """Save the four extracts as CSV snapshots and count the rows read back from each."""
-    from memberlens.plans.nightly import SNAPSHOT_SCHEMAS, write_raw_snapshots
+    from memberlens.plans.nightly import SNAPSHOT_SCHEMAS, staged_extracts, write_raw_snapshots
+    from memberlens.session import temporary_stages
 
     as_of = as_of_instant(as_of)
     members, accounts, transactions = _read(spark, data_dir, MEMBERS, ACCOUNTS, TRANSACTIONS)
     root = snapshot_root or run_folder(spark, "raw")
-    paths = write_raw_snapshots(members, accounts, transactions, as_of, root)
+    with temporary_stages(spark):
+        paths = write_raw_snapshots(staged_extracts(members, accounts, transactions, as_of), as_of, root)
     counts = None
     for name, path in paths.items():
         part = snapshots.read_snapshot(spark, path, SNAPSHOT_SCHEMAS[name]).select(F.lit(name).alias("snapshot"))

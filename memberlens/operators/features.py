@@ -213,16 +213,30 @@ def feature_inputs(
     derives from daily partials); then ``transactions`` is not read.
     """
     nsf_patterns = nsf_patterns or {"nsf": NSF_PATTERN}
-    member_rows = extract_members(members, as_of).select("MemberID", "MembershipOpenDate")
     if pairs is None:
         pairs = pair_activity(transactions, as_of, nsf_patterns)
+    return extracted_feature_inputs(
+        extract_members(members, as_of),
+        extract_accounts(accounts, members, as_of),
+        extracted_pairs(pairs, members),
+        logins,
+        as_of,
+        list(nsf_patterns),
+    )
+
+
+def extracted_feature_inputs(
+    members: DataFrame, accounts: DataFrame, pairs: DataFrame, logins: DataFrame | None, as_of: datetime, nsf_names: list[str]
+) -> FeatureInputs:
+    """Build every per-member part from the member and account extracts and the
+    ``pair_activity`` of extracted transactions."""
     # Staged: both roll-ups read this small table, so the transactions are scanned once.
-    pairs = materialize(extracted_pairs(pairs, members))
+    pairs = materialize(pairs)
     openings = account_openings(pairs)
     return FeatureInputs(
-        members=member_rows,
-        activity=member_activity(pairs, list(nsf_patterns)),
-        accounts=account_features(extract_accounts(accounts, members, as_of), openings),
+        members=members.select("MemberID", "MembershipOpenDate"),
+        activity=member_activity(pairs, nsf_names),
+        accounts=account_features(accounts, openings),
         logins=login_counts(logins, as_of) if logins is not None else None,
         openings=openings,
     )

@@ -10,8 +10,7 @@ Plan shape (each aggregate is reduced to one row per key before any join)::
     logins (90 d) -> by MemberID: login count
     member extract -> tenure -> left joins on MemberID (all sides share the
                                 MemberID hash partitioning)
-      -> staged table -> exact medians (one pass when the counted table is small,
-                         else two small distributed passes)
+      -> staged table -> exact medians
       -> fill nulls -> stamp feature_date / pulled_at
 """
 
@@ -26,7 +25,13 @@ from pyspark.sql import functions as F
 
 from memberlens.config import FLAG_FEATURES, NSF_PATTERN, NUMERIC_FEATURES, OUTPUT_COLUMNS
 from memberlens.functions import as_of_instant, feature_date_stamp, pulled_at_stamp
-from memberlens.operators.features import FeatureInputs, feature_inputs, tenure_years
+from memberlens.operators.features import (
+    FeatureInputs,
+    extracted_feature_inputs,
+    feature_inputs,
+    pair_activity,
+    tenure_years,
+)
 from memberlens.operators.impute import exact_medians, fill_features
 from memberlens.session import materialize
 
@@ -149,3 +154,26 @@ def build_member_features(
         nsf_pattern=nsf_pattern,
     )
     return impute_and_stamp(before, as_of)
+
+
+def build_from_extracts(
+    members: DataFrame,
+    accounts: DataFrame,
+    transactions_90d: DataFrame,
+    transactions_180d: DataFrame | None = None,
+    logins: DataFrame | None = None,
+    *,
+    as_of: datetime | str,
+    zero_absent: bool = False,
+) -> FeatureBuild:
+    """Member features from the extracts of a run, such as its saved raw snapshots.
+
+    ``as_of`` is the instant of the run that made the extracts.  The 180-day extract
+    holds the rows of the 90-day one as well, so only one of them is read; without
+    it NSF fees are counted over 90 days.
+    """
+    as_of = as_of_instant(as_of)
+    long_window = transactions_180d is not None
+    pairs = pair_activity(transactions_180d if long_window else transactions_90d, as_of)
+    parts = extracted_feature_inputs(members, accounts, pairs, logins, as_of, ["nsf"])
+    return impute_and_stamp(assemble(parts, as_of, long_window=long_window, zero_absent=zero_absent), as_of)

@@ -3,8 +3,8 @@
 1. Extract members, accounts and transactions (90 and 180 days) and save
    each extract as a raw CSV snapshot named by table, lookback and run date.
    An empty member extract stops the run before anything is written.
-2. Build the member features without a login table (the 180-day window
-   feeds the NSF count).
+2. Build the member features from the same extracts, without a login table
+   (the 180-day window feeds the NSF count).
 3. Publish the dated version, then refresh "latest" from the committed files.
 4. Validate the committed version.  Failed checks are reported and logged
    but do not fail the run.  With ``require_valid`` "latest" is only
@@ -12,6 +12,9 @@
 
 Rerunning (or restarting after a stop) for the same date rewrites the same
 snapshots and the same date partition, so the run is idempotent.
+
+Each source is read once: what the run needs of it is staged first, and
+snapshots and features both come from there, so they always agree.
 """
 
 from __future__ import annotations
@@ -29,8 +32,8 @@ from memberlens.config import LONG_LOOKBACK_DAYS, SHORT_LOOKBACK_DAYS
 from memberlens.functions import as_of_instant, feature_date_stamp
 from memberlens.operators import extract as ex
 from memberlens.operators.quality import log_report, overall_passed, validate_features
-from memberlens.plans.member_features import build_member_features
-from memberlens.session import work_root
+from memberlens.plans.member_features import build_from_extracts
+from memberlens.session import materialize, temporary_stages
 from memberlens.sources import snapshots
 from memberlens.sources.feature_store import FeatureStore
 
@@ -57,10 +60,21 @@ SNAPSHOT_ORDER = {
 }
 
 
+def staged_extracts(members: DataFrame, accounts: DataFrame, transactions: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
+    """The four extracts of a run by snapshot name, over staged rows of the sources."""
+    members = materialize(members)
+    window = materialize(ex.transactions_in_window(transactions, as_of, LONG_LOOKBACK_DAYS))
+    excluded = ex.staged_exclusions(window, members)
+    return {
+        "members": ex.extract_members(members, as_of),
+        "accounts": materialize(ex.extract_accounts(accounts, members, as_of)),
+        "transactions_180d": ex.extract_transactions(window, members, as_of, LONG_LOOKBACK_DAYS, excluded),
+        "transactions_90d": ex.extract_transactions(window, members, as_of, SHORT_LOOKBACK_DAYS, excluded),
+    }
+
+
 def write_raw_snapshots(
-    members: DataFrame,
-    accounts: DataFrame,
-    transactions: DataFrame,
+    extracts: dict[str, DataFrame],
     as_of: datetime,
     snapshot_root: str,
     columns: dict[str, list[str]] | None = None,
@@ -79,16 +93,6 @@ def write_raw_snapshots(
         "transactions_90d": snapshots.snapshot_path(snapshot_root, "transactions", as_of, SHORT_LOOKBACK_DAYS),
         "transactions_180d": snapshots.snapshot_path(snapshot_root, "transactions", as_of, LONG_LOOKBACK_DAYS),
     }
-    # Each transaction extract is a filtered scan with a map-side member
-    # filter (the excluded members are found once for both), so writing them
-    # separately costs two scans and no shuffle.
-    excluded = ex.staged_exclusions(ex.transactions_in_window(transactions, as_of, LONG_LOOKBACK_DAYS), members)
-    extracts = {
-        "members": ex.extract_members(members, as_of),
-        "accounts": ex.extract_accounts(accounts, members, as_of),
-        "transactions_180d": ex.extract_transactions(transactions, members, as_of, LONG_LOOKBACK_DAYS, excluded),
-        "transactions_90d": ex.extract_transactions(transactions, members, as_of, SHORT_LOOKBACK_DAYS, excluded),
-    }
     writes = []
     for name, df in extracts.items():
         if columns and name in columns:
@@ -123,18 +127,19 @@ def run_nightly(
     snapshot_columns: dict[str, list[str]] | None = None,
 ) -> NightlyResult:
     as_of = as_of_instant(as_of)
-    work_root(members.sparkSession)  # settle the shared folder before jobs start from two threads
-    if ex.extract_members(members, as_of).isEmpty():
-        raise ValueError("no member rows to build features for; nothing written")
-    # The snapshots and the feature build read the same sources but do not
-    # depend on each other, so they run side by side.
-    with ThreadPoolExecutor(max_workers=1) as pool:
-        snapshots_written = pool.submit(
-            write_raw_snapshots, members, accounts, transactions, as_of, snapshot_root, snapshot_columns
-        )
-        build = build_member_features(members, accounts, transactions, None, as_of=as_of, long_window=True)
-        paths = snapshots_written.result()
-    feature_date = store.publish(build.features, feature_date_stamp(as_of), refresh_latest=not require_valid)
+    with temporary_stages(members.sparkSession):
+        extracts = staged_extracts(members, accounts, transactions, as_of)
+        if extracts["members"].isEmpty():
+            raise ValueError("no member rows to build features for; nothing written")
+        # The snapshots and the feature build read the same extracts but do not
+        # depend on each other, so they run side by side.
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            snapshots_written = pool.submit(write_raw_snapshots, extracts, as_of, snapshot_root, snapshot_columns)
+            build = build_from_extracts(
+                extracts["members"], extracts["accounts"], extracts["transactions_90d"], extracts["transactions_180d"], as_of=as_of
+            )
+            paths = snapshots_written.result()
+        feature_date = store.publish(build.features, feature_date_stamp(as_of), refresh_latest=not require_valid)
     version = store.version(feature_date)
     report = validate_features(version)
     passed = overall_passed(report)

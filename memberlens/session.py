@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,6 +65,26 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/memberlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_stage_folder: ContextVar[str | None] = ContextVar("stage_folder", default=None)
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Tables staged by ``materialize`` inside this block are deleted when it ends.
+
+    For jobs that write their results elsewhere; a DataFrame that still reads a
+    staged table must not leave the block.  Applies to the calling thread.
+    """
+    folder = run_folder(spark, "stages")
+    token = _stage_folder.set(folder)
+    try:
+        yield
+    finally:
+        _stage_folder.reset(token)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared checkpoint folder
     and read it back, cutting its lineage.
@@ -71,6 +94,7 @@ def materialize(df: DataFrame) -> DataFrame:
     plan runs once, and the table is compressed and columnar (a ``checkpoint``
     would cache the rows and then write them again serialized row by row).
     """
-    path = run_folder(df.sparkSession, "stage")
+    folder = _stage_folder.get()
+    path = f"{folder}/{uuid.uuid4().hex[:12]}" if folder else run_folder(df.sparkSession, "stage")
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from memberlens.functions import as_of_instant
 from memberlens import jobs, schemas
 from memberlens.sources import snapshots
 from memberlens.sources.feature_store import FeatureStore
@@ -194,12 +195,12 @@ def test_nightly_can_hold_back_latest_until_the_checks_pass(spark):
 
 
 def test_ordered_snapshots_follow_the_source_order(spark):
-    from memberlens.plans.nightly import write_raw_snapshots
+    from memberlens.plans.nightly import staged_extracts, write_raw_snapshots
     from memberlens.sources.tables import read_table
 
     folder = data_dir("sf0.001")
     tables = [read_table(spark, folder, t) for t in ("members_raw", "accounts_raw", "txns_raw")]
-    paths = write_raw_snapshots(*tables, AS_OF, scratch(), ordered=True)
+    paths = write_raw_snapshots(staged_extracts(*tables, as_of_instant(AS_OF)), AS_OF, scratch(), ordered=True)
     schema = schemas.with_pulled_at(schemas.TRANSACTIONS)
     rows = spark.read.options(**snapshots.READ_OPTIONS).schema(schema).csv(paths["transactions_180d"]).collect()
     keys = [(r["MemberID"], r["AccountID"], r["TransactionDate"], r["TransactionID"]) for r in rows]
