@@ -57,30 +57,23 @@ def running_balance_breaks(transactions: DataFrame, chunks: int | None = None) -
     )
     linked = distinct_rows.withColumn("prev_balance", F.lag("RunningBalance").over(in_chunk))
 
-    # Last balance of each (account, chunk), carried to the account's next chunk.
-    edges = linked.groupBy("AccountID", "chunk").agg(
-        F.max(F.struct(*[F.col(c) for c in order], F.col("RunningBalance").alias("balance"))).alias("last")
+    # One row per (account, chunk).  Only its first row needs the chunk before it.
+    opening = F.col("RunningBalance") - F.col("Amount")
+    is_break = opening != F.col("prev_balance")
+    pieces = linked.groupBy("AccountID", "chunk").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(is_break).alias("inner_breaks"),
+        F.min(F.when(is_break, F.struct(*order))).alias("first_inner_break"),
+        F.min(F.struct(*order, opening.alias("opening"))).alias("head"),
+        F.max(F.struct(*order, "RunningBalance")).alias("last"),
     )
-    carry = edges.withColumn(
-        "carry", F.lag("last.balance").over(Window.partitionBy("AccountID").orderBy("chunk"))
-    ).select("AccountID", "chunk", "carry")
-    chunk_heads = (
-        linked.where(F.col("prev_balance").isNull())
-        .drop("prev_balance")
-        .join(carry, on=["AccountID", "chunk"], how="left")
-        .withColumnRenamed("carry", "prev_balance")
-    )
-    followers = linked.where(F.col("prev_balance").isNotNull())
-    columns = ["AccountID", *order, "Amount", "RunningBalance", "prev_balance"]
-    complete = followers.select(*columns).unionByName(chunk_heads.select(*columns))
-
-    is_break = F.col("prev_balance").isNotNull() & (
-        (F.col("RunningBalance") - F.col("Amount")) != F.col("prev_balance")
-    )
-    return complete.groupBy("AccountID").agg(
-        F.count(F.lit(1)).alias("checked_rows"),
-        F.count_if(is_break).alias("breaks"),
-        F.min(F.when(is_break, F.struct(*[F.col(c) for c in order]))).getField("TransactionID").alias("first_break_id"),
+    carried = F.lag("last.RunningBalance").over(Window.partitionBy("AccountID").orderBy("chunk"))
+    pieces = pieces.withColumn("head_breaks", F.coalesce(F.col("head.opening") != carried, F.lit(False)))
+    first_break = F.when(F.col("head_breaks"), F.struct(*[F.col(f"head.{c}") for c in order])).otherwise(F.col("first_inner_break"))
+    return pieces.groupBy("AccountID").agg(
+        F.sum("rows").alias("checked_rows"),
+        F.sum(F.col("inner_breaks") + F.col("head_breaks").cast("long")).alias("breaks"),
+        F.min(first_break).getField("TransactionID").alias("first_break_id"),
     )
 
 
