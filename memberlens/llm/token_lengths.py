@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from memberlens.session import materialize
+
 BLOCK = 4096
 
 
@@ -28,6 +30,8 @@ def context_table(histogram: DataFrame) -> DataFrame:
     ``share_within`` (documents no longer than the limit: the limit is the
     quantile of that share).  An empty histogram gives an empty table.
     """
+    # Written once: both steps below read it, and the texts must not be encoded twice.
+    histogram = materialize(histogram)
     sizes = histogram.withColumns({"block": F.floor(F.col("n_tokens") / BLOCK), "tokens": F.col("n_tokens") * F.col("n_docs")})
     # Suffix sums in two steps: over whole blocks (a handful of rows), then inside each block.
     blocks = sizes.groupBy("block").agg(F.sum("n_docs").alias("block_docs"), F.sum("tokens").alias("block_tokens"))
