@@ -164,6 +164,29 @@ def test_secrets_are_found_and_masked(spark):
     assert [found[n] for n in range(60, len(texts))] == texts[60:]
 
 
+def test_every_key_of_a_word_is_a_candidate_with_its_name(spark):
+    from memberlens.llm import secret_scan as secrets
+
+    # The values are made up; none opens anything.
+    one, two = "9f1c2ab47de05b3368a1c0ff", "Zk3vQ9xT7mWb2LpR8sYd4HnC"
+    texts = [
+        f"AWS_SECRET_ACCESS_KEY={one}",
+        f"https://host.example.com/path?token={one}&page={two}",
+        f'{{"id":"{one}","long_name_of_the_password":"{two}"}}',
+        f'secret = "{one}"',
+    ]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secrets.candidates(documents, F.lit("src")).collect()
+    assert {(row["doc_id"], row["value"]): row["before"] for row in found} == {
+        (0, one): "AWS_SECRET_ACCESS_KEY=",
+        (1, one): "//host.example.com/path?token=",
+        (1, two): "page=",
+        (2, one): ' {"id":"',
+        (2, two): 'long_name_of_the_password":"',
+        (3, one): 'secret = "',
+    }
+
+
 def test_licences_come_from_the_file_or_the_nearest_directory(spark):
     from memberlens.llm.licence_scan import licences
 
