@@ -187,6 +187,21 @@ def test_every_key_of_a_word_is_a_candidate_with_its_name(spark):
     }
 
 
+def test_keys_without_a_name_are_told_from_other_long_words(spark):
+    from memberlens.llm import secret_scan as secrets
+
+    # The values are made up; none opens anything.
+    keys = ["ghp_cTlN99mhWp708DwGw5HqXDgLVXZx3scB8fnv", "- qXSTs98vPlL2aEJXquQrDs0G", "| main | GNx6jvr7SIftRutlZfOjUStEkUdfMI7z |"]
+    others = ["report_2022_q3_revenue_final", "4539148803436467", "backup-2024-11-30-full.tar.gz", "write bob.12@mail9.example.com"]
+    named = [f'token = "{n * 7919:08x}a1b2c3d4e5f60718293a4b5c6d7e8f90"' for n in range(60)] + [f"card 45391488034{n:05d}" for n in range(60)]
+    dictionary = spark.createDataFrame([("report",), ("revenue",), ("final",), ("backup",), ("full",), ("mail",), ("example",)], "word string")
+    seen = spark.createDataFrame(list(enumerate(named)), "doc_id long, text string")
+    model = secrets.train_filter(secrets.labelled_findings(seen, F.lit("src")), dictionary)
+    documents = spark.createDataFrame(list(enumerate(keys + others)), "doc_id long, text string")
+    found = secrets.scan_secrets(documents, F.lit("src"), model, dictionary).collect()
+    assert {row["doc_id"]: row["is_secret"] for row in found} == {n: n < len(keys) for n in range(len(keys + others))}
+
+
 def test_licences_come_from_the_file_or_the_nearest_directory(spark):
     from memberlens.llm.licence_scan import licences
 
