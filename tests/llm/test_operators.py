@@ -202,6 +202,19 @@ def test_keys_without_a_name_are_told_from_other_long_words(spark):
     assert {row["doc_id"]: row["is_secret"] for row in found} == {n: n < len(keys) for n in range(len(keys + others))}
 
 
+def test_training_sample_has_both_labels_in_any_order(spark, monkeypatch):
+    from memberlens.llm import secret_scan as secrets
+
+    monkeypatch.setattr(secrets, "MAX_FINDINGS", 200)
+    rows = [("src", "card", f"45391488034{n:05d}", 0) for n in range(3000)] + [("src", "token =", f"a1b2c3d4e5f6{n:05d}", 1) for n in range(300)]
+    samples = []
+    for ordered in (rows, rows[::-1]):
+        findings = spark.createDataFrame(ordered, "path string, before string, value string, label int")
+        samples.append({(row["value"], row["label"]) for row in secrets._sample(findings).collect()})
+    labels = [label for _, label in samples[0]]
+    assert samples[0] == samples[1] and 60 < labels.count(0) < 140 and 60 < labels.count(1) < 140
+
+
 def test_licences_come_from_the_file_or_the_nearest_directory(spark):
     from memberlens.llm.licence_scan import licences
 
