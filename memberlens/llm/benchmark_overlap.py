@@ -1,8 +1,9 @@
 """Find benchmark passages in training documents with a positional inverted index.
 
 The index holds (word, document, position).  For each benchmark item the rarest
-words of every window are looked up first; their positions, less their offset
-in the item, must agree on one alignment of item and document.  Only such
+words of every window, and for near matches of the whole item, are looked up first;
+their positions, less their offset in the item, must agree on one alignment of item
+and document.  Only such
 alignments are compared word by word.  Frequent words are never joined, and
 postings are counted by alignment before they are shuffled.
 
@@ -47,9 +48,12 @@ def _postings(documents: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def _anchors(passages: DataFrame, documents: DataFrame, window: int) -> DataFrame:
-    """Per passage, the positions of the rarest words of each of its windows; ``needed`` of them must align.
+    """Per passage, the positions of rare words by which it is looked up; ``needed`` of them must align.
 
-    A window with a word that no document has can't occur and gets no anchors.
+    For exact matches these are the rarest words of each window.  A window with a word
+    that no document has can't occur and gets none.  A near match may miss some words:
+    of as many words and ``ANCHORS`` more, at least ``ANCHORS`` are in place, so the rarest
+    ones of the passage are taken, and words that no document has count among the missed.
     """
     terms = passages.select("passage_id", F.size("passage").alias("length"), F.posexplode("passage").alias("offset", "word"))
     terms = terms.select("passage_id", "length", "offset", F.xxhash64("word").alias("term"))
@@ -62,17 +66,23 @@ def _anchors(passages: DataFrame, documents: DataFrame, window: int) -> DataFram
         .agg(F.count(F.lit(1)).alias("frequency"))
     )
     first, last = F.greatest(F.lit(0), F.col("offset") - (window - 1)), F.least("offset", F.greatest(F.lit(0), F.col("length") - window))
-    in_window = terms.join(counts, "term").withColumn("start", F.explode(F.sequence(first, last)))
+    terms = terms.join(counts, "term", "left").withColumn("frequency", F.coalesce("frequency", F.lit(0)))
+    in_window = terms.where("frequency > 0").withColumn("start", F.explode(F.sequence(first, last)))
     by_window = Window.partitionBy("passage_id", "start")
     size = F.least(F.col("length"), F.lit(window))
-    return (
+    exact = (
         in_window.withColumns(
             {"present": F.count(F.lit(1)).over(by_window), "rank": F.row_number().over(by_window.orderBy("frequency", "offset"))}
         )
         .where((F.col("present") == size) & (F.col("rank") <= ANCHORS))
-        .select("passage_id", "term", "offset", F.least(F.lit(ANCHORS), "length").alias("needed"))
-        .distinct()
     )
+    missed = F.col("length") - F.ceil(NEAR_SHARE * F.col("length"))
+    by_passage = Window.partitionBy("passage_id").orderBy("frequency", "offset")
+    near = terms.withColumn("rank", F.row_number().over(by_passage)).where(
+        (missed > 0) & (F.col("rank") <= missed + ANCHORS) & (F.col("frequency") > 0)
+    )
+    columns = ["passage_id", "term", "offset", F.least(F.lit(ANCHORS), "length").alias("needed")]
+    return exact.select(*columns).union(near.select(*columns)).distinct()
 
 
 def _aligned_run(passage: Column, document: Column, shift: Column) -> Column:

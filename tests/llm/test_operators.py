@@ -68,6 +68,19 @@ def test_benchmark_overlap_marks_the_words_of_a_passage(spark, documents):
     assert found[4]["hit_positions"] == [] and found[5]["n_words"] == 0
 
 
+def test_benchmark_items_with_a_replaced_rare_word_are_near(spark):
+    from memberlens.llm.benchmark_overlap import benchmark_overlap
+
+    # Made-up sentences; the name in the middle differs.
+    item = "the old teacher asked young {} to count all apples and pears"
+    texts = [item.format("Marlo"), item.format("Quirin"), "Zebulon came alone", "the old teacher asked them to go", None]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item.format("Absentia")), (2, item.format("Zebulon"))], "item_id long, text string")
+    found = {row["doc_id"]: row for row in benchmark_overlap(documents, benchmark).collect()}
+    assert [found[n]["near_items"] for n in range(5)] == [["1", "2"], ["1", "2"], [], [], []]
+    assert all(row["hit_positions"] == [] for row in found.values())
+
+
 def test_byte_model_is_a_distribution_and_prefers_what_it_has_seen(documents):
     from memberlens.llm.byte_ppm import _Pricing, _sum_by, score_documents
 
