@@ -244,6 +244,14 @@ def test_licences_come_from_the_file_or_the_nearest_directory(spark):
     assert found[4]["declared_in"] == "a/d" and found[5]["declared_in"] is None
 
 
+def test_every_notice_is_its_own_licence_alone_and_inside_other_text(spark):
+    from memberlens.llm.licence_scan import NOTICES, own_licences
+
+    texts = [text for _, text in NOTICES] + [f"{PROSE}\n# {text.replace(' ', chr(10) + '# ')}\n{PROSE}" for _, text in NOTICES]
+    found = own_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {row["doc_id"]: row["licence"] for row in found} == {n: NOTICES[n % len(NOTICES)][0] for n in range(len(texts))}
+
+
 def test_word_hashes_follow_whitespace_words():
     import pyarrow as pa
 
