@@ -146,8 +146,8 @@ def backfill_member_features(
     versions = []
     for as_of in run_instants(start, end, run_time):
         pairs = pairs_for_run(partials, as_of.date(), loaded_by_run)
-        # Members and accounts that did not exist yet are no part of that day's run.
-        existing = F.col("CreatedDate") <= F.lit(as_of)
+        # Members and accounts that did not exist yet are no part of that day's run; those without a date are.
+        existing = F.col("CreatedDate").isNull() | (F.col("CreatedDate") <= F.lit(as_of))
         before = member_features_before_fill(members.where(existing), accounts.where(existing), None, None, as_of=as_of, pairs=pairs)
         versions.append(impute_and_stamp(before, as_of).features)
     return reduce(DataFrame.unionByName, versions)
