@@ -126,6 +126,25 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "position", F.length("value").alias("length"), _digest(F.col("value")).alias("value_sha256"), "score", "is_secret")
 
 
+def run_digest(documents: DataFrame) -> DataFrame:
+    """Periodic runs of each text (``doc_id``, ``text``): their number, the strongest one, and digests of all and of the collapsed text."""
+    from memberlens.llm.periodic_runs import periodic_runs, strongest_run
+
+    searched = documents.select("doc_id", periodic_runs(F.col("text")).alias("found"))
+    strongest = searched.select("doc_id", "found", strongest_run(F.col("found.runs")).alias("run"))
+    lines = F.transform("found.runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return strongest.select(
+        "doc_id",
+        F.size("found.runs").cast("long").alias("n_runs"),
+        "run.start",
+        "run.length",
+        "run.period",
+        F.expr("1000 * run.length div run.period").alias("exponent_milli"),
+        _digest(F.array_join(lines, "")).alias("runs_sha256"),
+        _digest(F.col("found.collapsed")).alias("collapsed_sha256"),
+    )
+
+
 def chat_digest(records: DataFrame, key: str = "conv_id") -> DataFrame:
     """Format chat records and read turns and trained text back from the output, as counts and digests."""
     from memberlens.llm import chat_format as chat
