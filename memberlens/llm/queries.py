@@ -126,6 +126,13 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "position", F.length("value").alias("length"), _digest(F.col("value")).alias("value_sha256"), "score", "is_secret")
 
 
+def vocabulary_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's vocabulary departs from every other source of its language, and its strongest terms."""
+    from memberlens.llm.source_divergence import source_divergence
+
+    return source_divergence(read_corpus_table(spark, data_dir, "documents"))
+
+
 def run_digest(documents: DataFrame) -> DataFrame:
     """Periodic runs of each text (``doc_id``, ``text``): their number, the strongest one, and digests of all and of the collapsed text."""
     from memberlens.llm.periodic_runs import periodic_runs, strongest_run
