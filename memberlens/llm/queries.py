@@ -110,6 +110,13 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(read_corpus_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, how many of its label are nearly the same and the group of near copies it belongs to."""
+    from memberlens.llm.near_vectors import near_duplicate_vectors
+
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 def plain_words(texts: DataFrame) -> DataFrame:
     """A dictionary for the secret scan: the distinct words of a table of ordinary texts."""
     return texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit("([a-z]{3,})"), 1)).alias("word")).distinct()
