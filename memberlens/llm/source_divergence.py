@@ -27,54 +27,91 @@ LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
 SHARES = 1_000_000_000
 
-# A task reads about this many cells of a matrix; a leaf has LEAF x LEAF cells.
+# A task compares about this many cells of a matrix; a leaf has LEAF x LEAF cells.
 STRIP_CELLS = 1 << 22
 LEAF = 8
-# Term counts that a task gathers before it hands them on.
-HELD_TERMS = 300_000
+# Terms are counted in pieces of about so many bytes of text.
+PIECE_BYTES = 8 << 20
 
-COUNTS = "lang string, source string, term string, count long, docs long"
-_LETTERS = bytes(code + 32 if 65 <= code <= 90 else code if 97 <= code <= 122 or code >= 128 else 32 for code in range(256))
+CELLS = "cells array<struct<source: string, count: long, docs: long>>"
+# Letters in lower case; every other character is 0.
+_LETTERS = np.array([code + 32 if 65 <= code <= 90 else code if 97 <= code <= 122 or code >= 128 else 0 for code in range(256)], dtype=np.uint8)
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each source's terms with occurrences and documents; a null term stands for the source itself."""
-    held: dict[tuple[str, str], dict[bytes | None, list[int]]] = {}
-    size = 0
     for batch in batches:
-        data, bounds = text_buffer(batch["text"])
-        for lang, source, low, high in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), bounds[:-1], bounds[1:], strict=True):
-            terms = held.setdefault((lang, source), {None: [0, 0]})
-            size -= len(terms)
-            once: dict[bytes, int] = {}
-            for term in data[low:high].tobytes().translate(_LETTERS).split():
-                once[term] = once.get(term, 0) + 1
-            for term, count in once.items():
-                both = terms.get(term)
-                if both is None:
-                    terms[term] = [count, 1]
-                else:
-                    both[0] += count
-                    both[1] += 1
-            size += len(terms)
-            if size > HELD_TERMS:
-                yield from _count_batches(held)
-                held, size = {}, 0
-    yield from _count_batches(held)
-
-
-def _count_batches(held: dict) -> Iterator[pa.RecordBatch]:
-    for (lang, source), terms in held.items():
-        counts, docs = zip(*terms.values(), strict=True)
-        names = pa.array(terms, pa.binary()).cast(pa.string())
-        columns = [pa.array([lang] * len(terms)), pa.array([source] * len(terms)), names, pa.array(counts, pa.int64()), pa.array(docs, pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, [field.split()[0] for field in COUNTS.split(", ")])
-
-
-def term_counts(documents: DataFrame) -> DataFrame:
-    """Occurrences and documents of each term by ``lang`` and ``source`` (null: empty); a null term for each source."""
+        _, bounds = text_buffer(batch["text"])
+        low = 0
+        while low < batch.num_rows:
+            high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + PIECE_BYTES, side="right")) - 1)
+            yield _count_piece(batch.slice(low, high - low))
+            low = high
+
+
+def _count_piece(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Occurrences and documents of each term of a language by source; a null term has the sources themselves."""
+    langs, sources = rows["lang"].dictionary_encode(), rows["source"].dictionary_encode()
+    many = len(sources.dictionary)
+    group = langs.indices.to_numpy().astype(np.int64) * many + sources.indices.to_numpy()
+    order = np.argsort(group, kind="stable")
+    place = np.empty(len(group), dtype=np.int64)
+    place[order] = np.arange(len(group))
+
+    terms, document = _terms(rows["text"])
+    # Documents are numbered by language and source, so sorted pairs have each cell's documents side by side.
+    pairs, uses = np.unique(terms.indices.to_numpy().astype(np.int64) * len(group) + place[document], return_counts=True)
+    term, cell_group = pairs // len(group), group[order][pairs % len(group)]
+    cuts = _changes(term, cell_group)
+    count, docs = np.add.reduceat(uses, cuts) if len(cuts) else uses, np.diff(np.append(cuts, len(pairs)))
+    # Every source of the piece is named once under a null term.
+    present = np.unique(group)
+    term = np.concatenate([term[cuts], np.full(len(present), -1)])
+    cell_group = np.concatenate([cell_group[cuts], present])
+    count, docs = (np.concatenate([values, np.zeros(len(present), dtype=np.int64)]) for values in (count, docs))
+    starts = _changes(term, cell_group // many)
+    cells = pa.StructArray.from_arrays([sources.dictionary.take(pa.array(cell_group % many)), pa.array(count), pa.array(docs)], ["source", "count", "docs"])
+    lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(term)), pa.int32()), cells)
+    names = terms.dictionary.take(pa.array(term[starts], mask=term[starts] < 0)).cast(pa.string())
+    return pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(cell_group[starts] // many)), names, lists], ["lang", "term", "cells"])
+
+
+def _terms(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All terms of the texts in order, and the text that each is in."""
+    data, bounds = text_buffer(texts)
+    data = _LETTERS[data]
+    inside = data > 0
+    starts = inside.copy()
+    starts[1:] &= ~inside[:-1]
+    begins = bounds[:-1][bounds[:-1] < len(data)]
+    starts[begins] = inside[begins]
+    first = np.flatnonzero(starts)
+    letters = data[inside]
+    offsets = np.append(np.cumsum(inside)[first] - 1, len(letters)).astype(np.int64)
+    terms = pa.Array.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+    return terms.dictionary_encode(), np.searchsorted(bounds, first, side="right") - 1
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Where a row differs from the one before it; the first row always does."""
+    if not len(columns[0]):
+        return np.zeros(0, dtype=np.int64)
+    return np.concatenate([[0], np.flatnonzero(np.any([column[1:] != column[:-1] for column in columns], axis=0)) + 1])
+
+
+def term_cells(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
+    """How often each source of a language has each term that is in enough of the language's documents.
+
+    ``everywhere`` is the term's count in the language.  A null term, counted 0 times, names every source.
+    """
     named = documents.select(*(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("lang", "source", "text")))
-    return named.mapInArrow(_count, COUNTS).groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
+    pieces = named.mapInArrow(_count, f"lang string, term string, {CELLS}")
+    # All that follows is grouped by language and term first, so only this shuffles.
+    pieces = pieces.repartition("lang", "term").withColumn("docs", F.aggregate("cells", F.lit(0).cast("long"), lambda total, cell: total + cell["docs"]))
+    terms = pieces.groupBy("lang", "term").agg(F.sum("docs").alias("in_docs"), F.flatten(F.collect_list("cells")).alias("cells"))
+    terms = terms.where((F.col("in_docs") >= least_documents) | F.col("term").isNull())
+    everywhere = F.aggregate("cells", F.lit(0).cast("long"), lambda total, cell: total + cell["count"])
+    cells = terms.select("lang", "term", everywhere.alias("everywhere"), F.inline("cells"))
+    return cells.groupBy("lang", "term", "everywhere", "source").agg(F.sum("count").alias("count"))
 
 
 def _share(count: Column, total: Column, terms: Column) -> Column:
@@ -97,17 +134,13 @@ def source_divergence(documents: DataFrame, least_documents: int = LEAST_DOCUMEN
     count as empty texts.  A language of one source has no pairs; without documents there
     are no rows.
     """
-    counts = materialize(term_counts(documents))
-    kept = counts.where("term is not null").groupBy("lang", "term").agg(
-        F.sum("count").alias("everywhere"), F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "count")).alias("cells")
-    )
-    kept = materialize(kept.where(F.col("docs") >= least_documents).drop("docs"))
-    cells = kept.select("lang", "term", "everywhere", F.inline("cells"))
-    langs = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("everywhere").alias("lang_total"))
-    groups = counts.where("term is null").select("lang", "source").join(langs, "lang", "left").fillna(0, ["terms", "lang_total"])
-    totals = cells.groupBy("lang", "source").agg(F.sum("count").alias("total"))
-    groups = materialize(groups.join(totals, ["lang", "source"], "left").fillna(0, ["total"]))
-    return _ranked(_pair_values(kept, groups), "pair").unionByName(_ranked(_term_values(cells, groups), "term", top_terms))
+    found = materialize(term_cells(documents, least_documents))
+    cells = found.where("term is not null")
+    terms = cells.select("lang", "term", "everywhere").distinct()
+    langs = terms.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("everywhere").alias("lang_total"))
+    totals = found.groupBy("lang", "source").agg(F.sum("count").alias("total"))
+    groups = materialize(totals.join(langs, "lang", "left").fillna(0, ["terms", "lang_total"]))
+    return _ranked(_pair_values(cells, groups), "pair").unionByName(_ranked(_term_values(cells, groups), "term", top_terms))
 
 
 def _ranked(values: DataFrame, part: str, limit: int | None = None) -> DataFrame:
@@ -126,7 +159,7 @@ def _term_values(cells: DataFrame, groups: DataFrame) -> DataFrame:
     return shares.where("p > q").select("lang", "source", F.col("term").alias("item"), _gap(F.col("p"), F.col("q")).alias("value"))
 
 
-def _pair_values(kept: DataFrame, groups: DataFrame) -> DataFrame:
+def _pair_values(cells: DataFrame, groups: DataFrame) -> DataFrame:
     """The value of every ordered pair of sources, summed over all kept terms."""
     zero = groups.withColumn("zero", _share(F.lit(0), F.col("total"), F.col("terms")))
     # Sources of a language are numbered, the largest first, so that the zeros lie together.
@@ -134,8 +167,8 @@ def _pair_values(kept: DataFrame, groups: DataFrame) -> DataFrame:
     numbered = materialize(numbered)
     strips = numbered.groupBy("lang").agg(F.greatest(F.lit(1), F.ceil(F.max("terms") * F.count(F.lit(1)) / STRIP_CELLS)).cast("int").alias("strips"))
     strip = F.pmod(F.xxhash64("term"), "strips").cast("int").alias("strip")
-    cells = kept.join(strips, "lang").select("lang", strip, "term", F.inline("cells")).join(numbered, ["lang", "source"])
-    cells = cells.select("lang", "strip", "row", F.xxhash64("term").alias("column"), _share(F.col("count"), F.col("total"), F.col("terms")).alias("share"))
+    cells = cells.join(strips, "lang").join(numbered, ["lang", "source"])
+    cells = cells.select("lang", strip, "row", F.xxhash64("term").alias("column"), _share(F.col("count"), F.col("total"), F.col("terms")).alias("share"))
     # Every strip also gets each source's share of an absent term, as a row without a column.
     absent = numbered.join(strips, "lang").select(
         "lang", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)).alias("strip"), "row", F.lit(None).cast("long").alias("column"), F.col("zero").alias("share")
@@ -202,7 +235,8 @@ class CountTree:
         columns = np.minimum(self.width, (column + 1) * reach * LEAF) - column * reach * LEAF
         here = np.zeros((height, height), dtype=np.int64)
         np.add.at(here, (a, b), columns)
-        zeros += np.repeat(np.repeat(here, reach, axis=0), reach, axis=1)[: len(zeros), : len(zeros)]
+        above = np.arange(len(zeros)) // reach
+        zeros += here[np.ix_(above, above)]
 
     def _compare(self, sums: np.ndarray, pairs: np.ndarray) -> None:
         for low in range(0, pairs.shape[1], 4096):

@@ -37,10 +37,10 @@ def plain_divergence(rows, least, top):
     return result
 
 
-@pytest.mark.parametrize("strip_cells, held", [(1 << 22, 300_000), (150, 5)])
-def test_divergence_equals_plain_sums(spark, monkeypatch, strip_cells, held):
+@pytest.mark.parametrize("strip_cells, piece", [(1 << 22, 1 << 24), (150, 40)])
+def test_divergence_equals_plain_sums(spark, monkeypatch, strip_cells, piece):
     monkeypatch.setattr(divergence, "STRIP_CELLS", strip_cells)
-    monkeypatch.setattr(divergence, "HELD_TERMS", held)
+    monkeypatch.setattr(divergence, "PIECE_BYTES", piece)
     chance = random.Random(3)
     words = [f"{a}{b}" for a in "aàbcdé" for b in "xyzÉW"]
     rows = [
