@@ -83,16 +83,20 @@ def elapsed_days(end: Column, start: Column) -> Column:
     return _floor_div(diff, MICROS_PER_DAY)
 
 
-def order_key(ts: Column, row_id: Column) -> Column:
+def order_key(ts: Column, row_id: Column, nulls_last: bool = False) -> Column:
     """One decimal(38,0) that sorts exactly like the pair (ts, row_id).
 
     micros(ts) * 10^20 + (row_id + 2^63): the shifted id is below 10^20, so the
     timestamp decides first and the id breaks ties.  A single decimal keeps
     ``min_by`` on a hash aggregate, where a struct key would force a sort-based
-    one.  Null when either part is null.
+    one.  Null when either part is null, unless ``nulls_last`` puts a null part after
+    every value.
     """
     micros = F.unix_micros(ts.cast("timestamp")).cast("decimal(38,0)")
     shifted_id = row_id.cast("decimal(38,0)") + F.lit(Decimal(2**63)).cast("decimal(38,0)")
+    if nulls_last:
+        micros = F.coalesce(micros, F.lit(Decimal(4 * 10**17)).cast("decimal(38,0)"))
+        shifted_id = F.coalesce(shifted_id, F.lit(Decimal(2**64)).cast("decimal(38,0)"))
     return (micros * F.lit(Decimal(10**20)).cast("decimal(38,0)") + shifted_id).cast("decimal(38,0)")
 
 

@@ -9,6 +9,7 @@ they use a new folder under the session's checkpoint directory.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +35,12 @@ from memberlens.session import materialize, prepare, run_folder
 from memberlens.sources import snapshots
 from memberlens.sources.feature_store import FeatureStore
 from memberlens.sources.tables import (
+    ACCOUNT_CHANGES,
     ACCOUNTS,
     FEATURE_VERSIONS,
+    LOGIN_LOADS,
     LOGINS,
+    MEMBER_CHANGES,
     MEMBER_OUTCOMES,
     MEMBERS,
     TRANSACTION_FEED_TEXT,
@@ -44,6 +48,8 @@ from memberlens.sources.tables import (
     read_table,
 )
 
+log = logging.getLogger(__name__)
+
 
 def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     prepare(spark)
@@ -352,6 +358,17 @@ def raw_transaction_rejects(spark: SparkSession, data_dir: str, out_dir: str | N
     return read_rejected(spark, path)
 
 
+def snapshot_feature_build(spark: SparkSession, data_dir: str, as_of: datetime | str | None = None) -> DataFrame:
+    """The feature table from saved extracts, with the text feed as their only transactions."""
+    from memberlens.operators.raw_feed import parse_transactions
+    from memberlens.plans.member_features import build_from_extracts
+
+    as_of = as_of_instant(as_of)
+    members, accounts, feed = _read(spark, data_dir, MEMBERS, ACCOUNTS, TRANSACTION_FEED_TEXT)
+    extracts = ex.extract_members(members, as_of), ex.extract_accounts(accounts, members, as_of)
+    return build_from_extracts(*extracts, parse_transactions(feed), as_of=as_of).features
+
+
 # --- profiles and integrity reports -------------------------------------------------
 
 
@@ -415,6 +432,21 @@ def balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(accounts, transactions)
 
 
+def average_daily_balance(spark: SparkSession, data_dir: str, as_of: datetime | str | None = None) -> DataFrame:
+    """Mean, lowest and overdrawn daily balances of each account over the 90 days before the run date."""
+    from memberlens.operators.daily_balances import average_daily_balance as average
+
+    (transactions,) = _read(spark, data_dir, TRANSACTIONS)
+    return average(transactions, as_of_instant(as_of))
+
+
+def shared_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members linked by the accounts they use, as groups such as households."""
+    from memberlens.operators.households import shared_account_groups as groups
+
+    return groups(*_read(spark, data_dir, ACCOUNTS, TRANSACTIONS))
+
+
 def reversal_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every transaction: cancelled by a standing reversal or not, chain depth and root."""
     from memberlens.operators.ledger import resolve_reversals
@@ -494,21 +526,55 @@ def churn_score(spark: SparkSession, data_dir: str, as_of: datetime | str | None
     return churn_scores(features, outcomes, holdout=F.pmod(F.col("MemberID"), F.lit(5)) == 0)
 
 
+def scored_feature_publish(
+    spark: SparkSession, data_dir: str, as_of: datetime | str | None = None, store_root: str | None = None
+) -> DataFrame:
+    """Publish a run's features with their churn scores and validate them; the whole store, read back."""
+    from memberlens.operators.churn import churn_scores
+    from memberlens.operators.quality import log_report, overall_passed, validate_features
+
+    as_of = as_of_instant(as_of)
+    features = materialize(_build(spark, data_dir, as_of).features)
+    (outcomes,) = _read(spark, data_dir, MEMBER_OUTCOMES)
+    scores = churn_scores(features, outcomes, holdout=F.pmod(F.col("MemberID"), F.lit(5)) == 0)
+    store = _seeded_store(spark, data_dir, store_root)
+    day = store.publish(features.join(scores, "MemberID", "left"), feature_date_stamp(as_of))
+    report = materialize(validate_features(store.version(day)))
+    log_report(report)
+    if not overall_passed(report):
+        log.warning("the scored version of %s did not pass its checks", day)
+    return store.versions()
+
+
 def feature_backfill(
     spark: SparkSession,
     data_dir: str,
     start: str = "2024-01-28",
     end: str = "2024-01-30",
 ) -> DataFrame:
-    """Recompute the nightly features for each day of [start, end] at 02:00 UTC."""
+    """The features the nightly run had built on each day of [start, end] at 02:00 UTC, from what was known then."""
     from datetime import date as _date
 
-    from memberlens.plans.backfill import backfill_member_features
+    from memberlens.plans.backfill import backfill_from_changes, run_instants
 
-    members, accounts, transactions = _read(spark, data_dir, MEMBERS, ACCOUNTS, TRANSACTIONS)
-    return backfill_member_features(
-        members, accounts, transactions, _date.fromisoformat(start), _date.fromisoformat(end)
-    )
+    tables = _read(spark, data_dir, MEMBER_CHANGES, ACCOUNT_CHANGES, TRANSACTIONS)
+    return backfill_from_changes(*tables, run_instants(_date.fromisoformat(start), _date.fromisoformat(end)))
+
+
+def churn_training_set(
+    spark: SparkSession, data_dir: str, as_of: datetime | str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Write features as known one, two and three weeks before ``as_of``, each with whether the member left within a week; read back."""
+    from datetime import timedelta
+
+    from memberlens.plans.backfill import churn_training_set as training_set
+
+    tables = _read(spark, data_dir, MEMBER_CHANGES, ACCOUNT_CHANGES, TRANSACTIONS, LOGIN_LOADS)
+    instants = [as_of_instant(as_of) - timedelta(days=days) for days in (7, 14, 21)]
+    examples = training_set(*tables, instants)
+    path = out_dir or run_folder(spark, "churn-training")
+    examples.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(examples.schema).parquet(path)
 
 
 def churn_holdout_report(spark: SparkSession, data_dir: str, as_of: datetime | str | None = None) -> DataFrame:

@@ -38,19 +38,25 @@ from memberlens.operators.extract import (
 from memberlens.session import materialize
 
 
-def tenure_years(open_date: Column, as_of: datetime) -> Column:
+def tenure_years(open_date: Column, as_of: datetime | Column) -> Column:
     """Whole 24-hour days since the open date, divided by 365.25 and rounded
     half-up to 4 places; negative for a future date, null for a null date."""
-    return F.round(elapsed_days(as_of_lit(as_of), open_date) / F.lit(365.25), 4)
+    as_of = as_of if isinstance(as_of, Column) else as_of_lit(as_of)
+    return F.round(elapsed_days(as_of, open_date) / F.lit(365.25), 4)
 
 
 def is_direct_deposit(as_of: datetime, short_days: int = SHORT_LOOKBACK_DAYS) -> Column:
-    """A credit in the short window on the ACH channel or with a payroll-like description."""
+    """A payroll credit in the short window."""
     in_short = F.col("TransactionDate") >= F.lit(lookback_start(as_of, short_days))
+    return F.coalesce(in_short & is_payroll_credit(), F.lit(False))
+
+
+def is_payroll_credit() -> Column:
+    """A credit on the ACH channel or with a payroll-like description."""
     credit = F.col("Amount") > F.lit(0)
     ach = F.coalesce(F.col("ChannelCode") == F.lit("ACH"), F.lit(False))
     payroll = pattern_found(F.col("Description"), DIRECT_DEPOSIT_PATTERN)
-    return F.coalesce(in_short & credit & (ach | payroll), F.lit(False))
+    return F.coalesce(credit & (ach | payroll), F.lit(False))
 
 
 def pair_activity(
@@ -98,6 +104,37 @@ def pair_activity(
     )
 
 
+def whole_extract_activity(transactions: DataFrame, as_of: datetime, nsf_pattern: str = NSF_PATTERN) -> DataFrame:
+    """``pair_activity`` of a saved 90-day extract, taken as it is: every row counts, whatever its date or flags.
+
+    Rows may come from text, so a date, id or amount can be missing.  For opening balances,
+    rows without a date come last; of rows with equal date and id the smallest amounts count.
+    """
+    date = F.col("TransactionDate")
+    recent = date >= F.lit(trailing_start(as_of, SWIPE_WINDOW_DAYS))
+    earlier = (date >= F.lit(trailing_start(as_of, 2 * SWIPE_WINDOW_DAYS))) & ~recent
+    pos_debit = (F.col("Amount") < F.lit(0)) & (F.col("ChannelCode") == F.lit("POS"))
+    order = order_key(date, F.col("TransactionID"), nulls_last=True)
+    fees = pattern_found(F.col("Description"), nsf_pattern)
+
+    def first(column: str) -> Column:
+        """The first known value after its place in the order, so that equal places fall to the smallest value."""
+        return F.min(F.when(F.col(column).isNotNull(), F.struct(order.alias("key"), F.col(column).alias("value"))))
+
+    return transactions.groupBy("AccountID", "MemberID").agg(
+        F.count(F.lit(1)).alias("rows_short"),
+        F.max(is_payroll_credit()).alias("direct_deposit"),
+        F.count_if(fees).alias("nsf_long"),
+        F.count_if(fees).alias("nsf_short"),
+        F.count_if(pos_debit & recent).alias("swipes_recent"),
+        F.count_if(pos_debit & earlier).alias("swipes_prior"),
+        first("RunningBalance").alias("first_balance_key"),
+        first("RunningBalance")["value"].alias("first_balance"),
+        first("Amount").alias("first_amount_key"),
+        first("Amount")["value"].alias("first_amount"),
+    )
+
+
 def extracted_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Keep the pairs whose MemberID is a non-test member: the extract's member filter.
 

@@ -20,7 +20,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memberlens.config import FLAG_FEATURES, NSF_PATTERN, NUMERIC_FEATURES, OUTPUT_COLUMNS
@@ -31,6 +31,7 @@ from memberlens.operators.features import (
     feature_inputs,
     pair_activity,
     tenure_years,
+    whole_extract_activity,
 )
 from memberlens.operators.impute import exact_medians, fill_features
 from memberlens.session import materialize
@@ -42,7 +43,7 @@ COUNT_FEATURES = ["product_count", "login_freq_90d", "nsf_count_6m", "debit_swip
 
 
 def assemble(
-    parts: FeatureInputs, as_of: datetime, long_window: bool = True, zero_absent: bool = False
+    parts: FeatureInputs, as_of: datetime | Column, long_window: bool = True, zero_absent: bool = False
 ) -> DataFrame:
     """Attach every feature to the member rows (before imputation).
 
@@ -77,6 +78,13 @@ def assemble(
     return df.select("MemberID", *out)
 
 
+def warn_of_missing_inputs(logins: bool, long_window: bool) -> None:
+    if not logins:
+        log.warning("login_freq_90d: no login table given; the column stays null")
+    if not long_window:
+        log.warning("nsf_count_6m: no 180-day window given; counting fees in the 90-day window")
+
+
 def member_features_before_fill(
     members: DataFrame,
     accounts: DataFrame,
@@ -92,10 +100,7 @@ def member_features_before_fill(
     """The feature table before imputation, from the raw source tables
     (or from ready per-(account, member) activity in ``pairs``)."""
     as_of = as_of_instant(as_of)
-    if logins is None:
-        log.warning("login_freq_90d: no login table given; the column stays null")
-    if not long_window:
-        log.warning("nsf_count_6m: no 180-day window given; counting fees in the 90-day window")
+    warn_of_missing_inputs(logins is not None, long_window)
     parts = feature_inputs(members, accounts, transactions, logins, as_of, {"nsf": nsf_pattern}, pairs=pairs)
     return assemble(parts, as_of, long_window=long_window, zero_absent=zero_absent)
 
@@ -169,11 +174,12 @@ def build_from_extracts(
     """Member features from the extracts of a run, such as its saved raw snapshots.
 
     ``as_of`` is the instant of the run that made the extracts.  The 180-day extract
-    holds the rows of the 90-day one as well, so only one of them is read; without
-    it NSF fees are counted over 90 days.
+    holds the rows of the 90-day one as well, so only one of them is read.  Without it
+    the 90-day extract is taken whole, NSF fees included; it may be a parsed text snapshot.
     """
     as_of = as_of_instant(as_of)
     long_window = transactions_180d is not None
-    pairs = pair_activity(transactions_180d if long_window else transactions_90d, as_of)
+    warn_of_missing_inputs(logins is not None, long_window)
+    pairs = pair_activity(transactions_180d, as_of) if long_window else whole_extract_activity(transactions_90d, as_of)
     parts = extracted_feature_inputs(members, accounts, pairs, logins, as_of, ["nsf"])
     return impute_and_stamp(assemble(parts, as_of, long_window=long_window, zero_absent=zero_absent), as_of)

@@ -36,6 +36,7 @@ SQL_FILES = {
     "running_balance_breaks": "operators/sql/running_balance_breaks.sql",
     "latest_rebuild": "operators/sql/latest_rebuild.sql",
     "validate_features": "operators/sql/validate_features.sql",
+    "average_daily_balance": "operators/sql/average_daily_balance.sql",
     "balance_reconciliation": "operators/sql/balance_reconciliation.sql",
     "member_feature_build": "plans/sql/member_feature_build.sql",
     "member_feature_build_fallback": "plans/sql/member_feature_build_fallback.sql",

@@ -71,6 +71,17 @@ FEATURES = _columns(
 )
 
 MEMBER_OUTCOMES = _columns("MemberID bigint, ObservedThrough timestamp, Churned boolean")
+MEMBER_CHANGES = _columns(
+    "ChangeID bigint, MemberID bigint, ChangedAt timestamp, MembershipOpenDate timestamp, MembershipStatus string, IsTestAccount int"
+)
+
+ACCOUNT_CHANGES = _columns(
+    "ChangeID bigint, AccountID bigint, ChangedAt timestamp, MemberID bigint, AccountTypeCode string, "
+    "AccountStatus string, CurrentBalance decimal(15,2)"
+)
+
+LOGIN_LOADS = _columns("MemberID bigint, LoginDate timestamp, DeviceType string, LoadedAt timestamp")
+
 
 PULLED_AT = T.StructField("pulled_at", T.StringType(), True)
 

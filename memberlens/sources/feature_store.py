@@ -59,8 +59,19 @@ class FeatureStore:
             raise
 
     def version(self, feature_date: str) -> DataFrame:
-        """One dated version; the filter prunes every other date's folder."""
-        return self.versions().where(F.col(DATE_COLUMN) == F.lit(feature_date))
+        """One dated version with the columns it was written with; the filter prunes every other date's folder."""
+        rows = self.versions().where(F.col(DATE_COLUMN) == F.lit(feature_date))
+        held = self._columns_of(feature_date)
+        return rows.select(*(F.col(f"`{c}`") for c in rows.columns if c in held or c == DATE_COLUMN)) if held else rows
+
+    def _columns_of(self, feature_date: str) -> list[str]:
+        """The columns in a version's files, in order; none if there is no such version."""
+        try:
+            return self.spark.read.parquet(f"{self.versions_path}/{DATE_COLUMN}={feature_date}").columns
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return []
+            raise
 
     def latest(self) -> DataFrame:
         return self._read(self.latest_path)
@@ -69,7 +80,7 @@ class FeatureStore:
 
     def _write_versions(self, df: DataFrame) -> None:
         (
-            df.select(*OUTPUT_COLUMNS, *(F.col(f"`{c}`") for c in df.columns if c not in OUTPUT_COLUMNS))
+            df.select(*(c for c in OUTPUT_COLUMNS if c in df.columns), *(F.col(f"`{c}`") for c in df.columns if c not in OUTPUT_COLUMNS))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(DATE_COLUMN)
@@ -127,9 +138,9 @@ class FeatureStore:
             DATE_COLUMN, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")
         )
         per_file = files.groupBy(DATE_COLUMN, "file").agg(F.count(F.lit(1)).alias("rows"), F.max("size").alias("size"))
-        feature_columns = ", ".join(c for c in OUTPUT_COLUMNS if c not in METADATA_COLUMNS)
-        return per_file.groupBy(DATE_COLUMN).agg(
-            F.sum("rows").alias("rows_written"),
-            F.lit(feature_columns).alias("feature_columns"),
-            F.sum("size").alias("size_bytes"),
-        )
+        totals = per_file.groupBy(DATE_COLUMN).agg(F.sum("rows").alias("rows_written"), F.sum("size").alias("size_bytes"))
+        # One short row per version: each may have columns of its own.
+        dates = [row[DATE_COLUMN] for row in totals.select(DATE_COLUMN).collect()]
+        names = [(day, ", ".join(c for c in self._columns_of(day) if c not in METADATA_COLUMNS)) for day in dates]
+        columns = self.spark.createDataFrame(names, f"{DATE_COLUMN} string, feature_columns string")
+        return totals.join(columns, DATE_COLUMN).select(DATE_COLUMN, "rows_written", "feature_columns", "size_bytes")

@@ -15,6 +15,9 @@ LOGINS = "logins_raw"
 TRANSACTION_FEED_TEXT = "txn_feed_text"
 FEATURE_VERSIONS = "feature_versions"
 MEMBER_OUTCOMES = "member_outcomes"
+MEMBER_CHANGES = "member_changes"
+ACCOUNT_CHANGES = "account_changes"
+LOGIN_LOADS = "login_loads"
 
 SCHEMAS = {
     MEMBERS: schemas.MEMBERS,
@@ -24,6 +27,9 @@ SCHEMAS = {
     TRANSACTION_FEED_TEXT: schemas.TRANSACTION_FEED_TEXT,
     FEATURE_VERSIONS: schemas.FEATURES,
     MEMBER_OUTCOMES: schemas.MEMBER_OUTCOMES,
+    MEMBER_CHANGES: schemas.MEMBER_CHANGES,
+    ACCOUNT_CHANGES: schemas.ACCOUNT_CHANGES,
+    LOGIN_LOADS: schemas.LOGIN_LOADS,
 }
 
 

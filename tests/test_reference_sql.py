@@ -37,6 +37,7 @@ JOBS = {
     "validate_features": jobs.validate_feature_versions,
     "nightly_feature_run": jobs.nightly_feature_run,
     "feature_store_publish": jobs.feature_store_publish,
+    "average_daily_balance": jobs.average_daily_balance,
     "balance_reconciliation": jobs.balance_reconciliation,
 }
 
