@@ -150,6 +150,18 @@ def decoded_bytes(ids: Column, tokens: tuple[bytes, ...]) -> Column:
     return decode(ids)
 
 
+def round_trip(text: Column, tokens: tuple[bytes, ...]) -> Column:
+    """A struct of the text's ``token_ids`` and the ``decoded`` bytes they stand for; each text is encoded once."""
+
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        encoded = encode_texts(texts, tokens)
+        decoded = [b"".join(map(tokens.__getitem__, row)) for row in _rows(encoded)]
+        return pa.StructArray.from_arrays([encoded, pa.array(decoded, pa.binary())], ["token_ids", "decoded"])
+
+    return encode_and_decode(text)
+
+
 def _rows(batch: pa.Array) -> Iterable[list[int] | None]:
     for row in batch:
         yield row.values.to_numpy().tolist() if row.is_valid else None

@@ -34,12 +34,12 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Encode every document and decode its ids again: token count and digests of ids and decoded bytes."""
     tokens = _vocabulary(tokenizer_dir)
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = documents.select("doc_id", byte_bpe.token_ids(F.col("text"), tokens).alias("token_ids"))
+    encoded = documents.select("doc_id", byte_bpe.round_trip(F.col("text"), tokens).alias("trip"))
     return encoded.select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _digest(F.array_join(F.col("token_ids").cast("array<string>"), ",")).alias("ids_sha256"),
-        F.sha2(byte_bpe.decoded_bytes(F.col("token_ids"), tokens), 256).alias("decoded_sha256"),
+        F.size("trip.token_ids").cast("long").alias("n_tokens"),
+        _digest(F.array_join(F.col("trip.token_ids").cast("array<string>"), ",")).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
