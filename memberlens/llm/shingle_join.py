@@ -24,7 +24,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -35,6 +35,8 @@ from memberlens.session import materialize
 SHINGLE_WORDS = 5
 SKETCH_BITS = 20
 SLICE_BITS = 14
+# The texts to compare are picked out in the scan by a filter of so many bits.
+FILTER_BITS = 1 << 26
 _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], dtype=np.uint64)
 
 # Each of a set's parity bits tells whether an odd number of its shingles falls on that bit.
@@ -115,10 +117,23 @@ class _Keys:
     def __init__(self, sketch: np.ndarray, small_size: int) -> None:
         self.sketch, self.small_size = sketch, small_size
 
+    REMEMBERED = 200_000
+
     def entries(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Entries of each text; of equal sets in a task only those with a smaller id than all before.
+
+        A set is known by the smallest id of its texts, which is always among them.
+        """
+        smallest: dict[int, int] = {}
         for batch in batches:
             columns: list[list[np.ndarray]] = [[], [], [], [], []]
             for doc, shingles in zip(batch["doc_id"].to_pylist(), shingle_sets(batch), strict=True):
+                print_of_set = int(shingles.sum())
+                if doc is None or smallest.get(print_of_set, doc + 1) <= doc:
+                    continue
+                if len(smallest) >= self.REMEMBERED:
+                    smallest.clear()
+                smallest[print_of_set] = doc
                 for keys, places, small in self._keys(shingles):
                     n = len(keys)
                     for column, values in zip(columns, (keys.view(np.int64), np.full(n, doc), np.full(n, len(shingles)), places, np.full(n, small)), strict=True):
@@ -257,11 +272,38 @@ class _Scan:
                     yield np.full(len(others), order[at]), others
 
 
-def _set_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for low in range(0, batch.num_rows, 500):
-            part = batch.slice(low, 500)
-            yield _rows([(doc, s.tobytes()) for doc, s in zip(part["doc_id"].to_pylist(), shingle_sets(part), strict=True)], "set_id long, shingles binary")
+def _filter_place() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+
+
+def _filter_of(ids: DataFrame) -> np.ndarray:
+    """A filter of fixed size that lets all the given ``doc_id`` through, and few others."""
+    place = _filter_place() + 1
+    buckets = ids.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bits = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    for row in buckets.toLocalIterator():  # at most FILTER_BITS
+        part = np.frombuffer(row["bits"], dtype=np.uint8)
+        bits[(row["bucket"] - 1) * len(part) : row["bucket"] * len(part)] = part
+    return bits
+
+
+class _PickedSets:
+    """The shingle sets of the texts that a filter lets through."""
+
+    def __init__(self, bits: np.ndarray) -> None:
+        self.bits = bits
+
+    def rows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch["place"].to_numpy()
+            picked = batch.filter(pa.array((self.bits[place >> 3] >> (place & 7) & 1).astype(bool)))
+            yield from _set_rows(picked)
+
+
+def _set_rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for low in range(0, batch.num_rows, 500):
+        part = batch.slice(low, 500)
+        yield _rows([(doc, s.tobytes()) for doc, s in zip(part["doc_id"].to_pylist(), shingle_sets(part), strict=True)], "set_id long, shingles binary")
 
 
 @F.arrow_udf(BooleanType())
@@ -276,10 +318,11 @@ def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
 
 
 def similar_pairs(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs of set ids whose texts' shingle sets are similar enough."""
+    """The pairs of set ids whose texts' shingle sets are similar enough; no other text leaves the scan."""
     pairs = materialize(pairs.distinct())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = documents.join(wanted, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_set_rows, "set_id long, shingles binary")
+    texts = documents.where("doc_id is not null").select("doc_id", "text", _filter_place().alias("place"))
+    sets = texts.mapInArrow(_PickedSets(_filter_of(wanted)).rows, "set_id long, shingles binary")
     first = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("shingles_a"))
     second = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("shingles_b"))
     return pairs.join(first, "a").join(second, "b").where(_similar("shingles_a", "shingles_b")).select("a", "b")
@@ -304,9 +347,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     )
     sets = materialize(sets)
     keys = _Keys(levels.astype(np.uint8), small_size)
-    texts = documents.join(sets.select(F.col("set_id").alias("doc_id")), "doc_id", "left_semi")
-    shared = materialize(_shared(texts.mapInArrow(keys.entries, ENTRY)))
+    shared = materialize(_shared(documents.mapInArrow(keys.entries, ENTRY)))
 
+    # Only entries under a set's own id stay.
     entries = materialize(shared.join(sets.select("set_id", *PARITIES), "set_id"))
     links = similar_pairs(_by_key(entries).mapInArrow(_Scan(small_size, False).pairs, PAIR), documents)
     groups = materialize(connected_components(links))
