@@ -3,9 +3,8 @@
 The index holds (word, document, position).  For each benchmark item the rarest
 words of every window, and for near matches of the whole item, are looked up first;
 their positions, less their offset in the item, must agree on one alignment of item
-and document.  Only such
-alignments are compared word by word.  Frequent words are never joined, and
-postings are counted by alignment before they are shuffled.
+and document.  Only such alignments are compared word by word.  Postings are counted by
+alignment before they are shuffled.
 
 Only built-in SQL functions run.  Null and empty texts have no words and no
 hits; repeated items and documents are treated one by one.
@@ -93,13 +92,14 @@ def _aligned_run(passage: Column, document: Column, shift: Column) -> Column:
     return F.concat(F.repeat(F.lit("0"), before), F.array_join(agree, ""))
 
 
-def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, matches_only: bool = False) -> DataFrame:
     """Per document (``doc_id``, ``text``): which of its words lie in a benchmark passage, and in whose.
 
     A passage occurs where ``window`` consecutive words of it (all, if it has
     fewer) stand in the document.  Adds ``n_words``, ``hit_positions`` (sorted word
     positions), ``hit_items`` (ids as text, sorted) and ``near_items`` (items with at
     least ``NEAR_SHARE`` of their words in place on one alignment, exact or not).
+    With ``matches_only`` documents that share no rare words with an item are left out.
     """
     passages = benchmark_passages(benchmark)
     # Written first, so that its true size decides how the index is joined with it.
@@ -112,15 +112,16 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int =
         .where(F.col("found") >= F.col("needed"))
         .join(passages, "passage_id")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("passage", "items", "shift")).alias("alignments"))
+        .agg(F.collect_list(F.struct("passage", "items", "shift")).alias("_alignments"))
     )
+    # Few documents have any, so their written table is mostly small enough to be sent to the texts.
     compared = (
-        documents.join(alignments, "doc_id", "left")
+        documents.join(materialize(alignments), "doc_id", "inner" if matches_only else "left")
         .withColumn("_words", words(F.col("text")))
         .withColumn(
             "_runs",
             F.transform(
-                F.coalesce("alignments", F.array()),
+                F.coalesce("_alignments", F.array()),
                 lambda a: F.struct(a["items"], a["shift"], _aligned_run(a["passage"], F.col("_words"), a["shift"]).alias("agree")),
             ),
         )
@@ -134,7 +135,7 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int =
             "hit_items": _item_ids(F.filter("_hits", lambda h: F.size(h["positions"]) > 0)),
             "near_items": _item_ids(near),
         }
-    ).drop("alignments", "_words", "_runs", "_hits")
+    ).drop("_alignments", "_words", "_runs", "_hits")
 
 
 def _item_ids(found: Column) -> Column:
