@@ -265,3 +265,21 @@ def test_word_hashes_follow_whitespace_words():
         for value, word in zip(hashes[bounds[n] : bounds[n + 1]].tolist(), words, strict=True):
             assert seen.setdefault(value, word) == word
     assert len(seen) == len(set(seen.values()))
+
+
+def test_values_assigned_to_a_secret_name_are_found(spark):
+    from memberlens.llm import secret_scan as secrets
+
+    # Every secret here is made up for the test.
+    found = ['Tr0ub4dor&3xyz', "QwErTyUiOpAsDfGhJkLzXcVb", "hunter2hunter2", "kD8$mQ2!vR7#nT4@pX9%"]
+    harmless = ["required", "None", "str"]
+    text = f'intro words password = "{found[0]}" and\napi_key="{found[1]}" DB_PASS={found[2]}\ntoken: {found[3]} done. password: required token = None; passwd: str'
+    documents = spark.createDataFrame([(1, text), (2, None), (3, ""), (None, "plain words")], "doc_id long, text string")
+    dictionary = spark.createDataFrame([(word,) for word in ("required", "none", "words", "plain")], "word string")
+    listed = {row["value"]: row["position"] for row in secrets.candidates(documents, F.lit("app.py")).collect()}
+    words = re.split(r"\s+", text)
+    assert set(listed) == {*found, *harmless}
+    assert all(value in words[position] for value, position in listed.items())
+    model = secrets.train_filter(secrets.labelled_findings(documents, F.lit("app.py")), dictionary)
+    flagged = {row["value"] for row in secrets.scan_secrets(documents, F.lit("app.py"), model, dictionary).where("is_secret").collect()}
+    assert flagged == set(found)
