@@ -19,7 +19,7 @@ from memberlens.llm.benchmark_overlap import benchmark_overlap
 from memberlens.llm.queries import RANK_FILE, plain_words, read_corpus_table
 from memberlens.llm.shingle_join import near_duplicate_groups
 from memberlens.llm.toxic_spans import toxic_spans, train_tagger
-from memberlens.session import materialize
+from memberlens.session import materialize, temporary_stages
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,15 +29,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.where("component_id = doc_id").select("doc_id"), "doc_id", "left_semi")
+    """One document of each group of near copies: the one with the smallest id.  Documents without an id stay."""
+    with temporary_stages(spark):
+        groups = near_duplicate_groups(docs)
+        copies = materialize(groups.where("component_id <> doc_id").select("doc_id"), outlive_stages=True)
+    return docs.join(copies, "doc_id", "left_anti")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    found = benchmark_overlap(docs.select("doc_id", "text"), read_corpus_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where(F.size("hit_positions") > 0).select("doc_id"), "doc_id", "left_anti")
+    with temporary_stages(spark):
+        found = benchmark_overlap(docs.select("doc_id", "text"), read_corpus_table(spark, sf_dir, "benchmark"), matches_only=True)
+        leaks = materialize(found.where(F.size("hit_positions") > 0).select("doc_id"), outlive_stages=True)
+    return docs.join(leaks, "doc_id", "left_anti")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +54,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each document, ready to train on, and whether they decode to its text."""
     tokens = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    encoded = docs.withColumn("token_ids", byte_bpe.token_ids(F.col("text"), tokens))
-    whole = byte_bpe.decoded_bytes(F.col("token_ids"), tokens) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "lang", "source", "token_ids", whole.alias("decodes"))
+    encoded = docs.withColumn("trip", byte_bpe.round_trip(F.col("text"), tokens))
+    whole = F.col("trip.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return encoded.select(*docs.drop("text").columns, "trip.token_ids", whole.alias("decodes"))
 
 
 STAGES = [

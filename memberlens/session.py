@@ -85,7 +85,7 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, outlive_stages: bool = False) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared checkpoint folder
     and read it back, cutting its lineage.
 
@@ -93,8 +93,9 @@ def materialize(df: DataFrame) -> DataFrame:
     once, and a lost executor only costs re-reading the written files.  The
     plan runs once, and the table is compressed and columnar (a ``checkpoint``
     would cache the rows and then write them again serialized row by row).
+    ``outlive_stages`` keeps a block's result when ``temporary_stages`` deletes the rest.
     """
-    folder = _stage_folder.get()
+    folder = None if outlive_stages else _stage_folder.get()
     path = f"{folder}/{uuid.uuid4().hex[:12]}" if folder else run_folder(df.sparkSession, "stage")
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
