@@ -13,7 +13,7 @@ numbers of a billion, so all results are exact whatever the order of the rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -98,6 +98,10 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(np.any([column[1:] != column[:-1] for column in columns], axis=0)) + 1])
 
 
+def _adding(name: str) -> Callable[[Column, Column], Column]:
+    return lambda total, cell: total + cell[name]
+
+
 def term_cells(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """How often each source of a language has each term that is in enough of the language's documents.
 
@@ -106,11 +110,14 @@ def term_cells(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS) ->
     named = documents.select(*(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("lang", "source", "text")))
     pieces = named.mapInArrow(_count, f"lang string, term string, {CELLS}")
     # All that follows is grouped by language and term first, so only this shuffles.
-    pieces = pieces.repartition("lang", "term").withColumn("docs", F.aggregate("cells", F.lit(0).cast("long"), lambda total, cell: total + cell["docs"]))
-    terms = pieces.groupBy("lang", "term").agg(F.sum("docs").alias("in_docs"), F.flatten(F.collect_list("cells")).alias("cells"))
+    pieces = pieces.repartition("lang", "term").withColumns(
+        {name: F.aggregate("cells", F.lit(0).cast("long"), _adding(name)) for name in ("docs", "count")}
+    )
+    terms = pieces.groupBy("lang", "term").agg(
+        F.sum("docs").alias("in_docs"), F.sum("count").alias("everywhere"), F.flatten(F.collect_list("cells")).alias("cells")
+    )
     terms = terms.where((F.col("in_docs") >= least_documents) | F.col("term").isNull())
-    everywhere = F.aggregate("cells", F.lit(0).cast("long"), lambda total, cell: total + cell["count"])
-    cells = terms.select("lang", "term", everywhere.alias("everywhere"), F.inline("cells"))
+    cells = terms.select("lang", "term", "everywhere", F.inline("cells"))
     return cells.groupBy("lang", "term", "everywhere", "source").agg(F.sum("count").alias("count"))
 
 
