@@ -13,7 +13,7 @@ numbers of a billion, so all results are exact whatever the order of the rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,7 @@ LEAF = 8
 # Terms are counted in pieces of about so many bytes of text.
 PIECE_BYTES = 8 << 20
 
-CELLS = "cells array<struct<source: string, count: long, docs: long>>"
+PIECE = "lang string, term string, docs long, count long, cells array<struct<source: string, count: long>>"
 # Letters in lower case; every other character is 0.
 _LETTERS = np.array([code + 32 if 65 <= code <= 90 else code if 97 <= code <= 122 or code >= 128 else 0 for code in range(256)], dtype=np.uint8)
 
@@ -69,10 +69,15 @@ def _count_piece(rows: pa.RecordBatch) -> pa.RecordBatch:
     cell_group = np.concatenate([cell_group[cuts], present])
     count, docs = (np.concatenate([values, np.zeros(len(present), dtype=np.int64)]) for values in (count, docs))
     starts = _changes(term, cell_group // many)
-    cells = pa.StructArray.from_arrays([sources.dictionary.take(pa.array(cell_group % many)), pa.array(count), pa.array(docs)], ["source", "count", "docs"])
+    cells = pa.StructArray.from_arrays([sources.dictionary.take(pa.array(cell_group % many)), pa.array(count)], ["source", "count"])
     lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(term)), pa.int32()), cells)
     names = terms.dictionary.take(pa.array(term[starts], mask=term[starts] < 0)).cast(pa.string())
-    return pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(cell_group[starts] // many)), names, lists], ["lang", "term", "cells"])
+    return pa.record_batch({
+        "lang": langs.dictionary.take(pa.array(cell_group[starts] // many)),
+        "term": names,
+        **{name: pa.array(np.add.reduceat(values, starts)) for name, values in (("docs", docs), ("count", count))},
+        "cells": lists,
+    })
 
 
 def _terms(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -98,25 +103,18 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(np.any([column[1:] != column[:-1] for column in columns], axis=0)) + 1])
 
 
-def _adding(name: str) -> Callable[[Column, Column], Column]:
-    return lambda total, cell: total + cell[name]
-
-
 def term_cells(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """How often each source of a language has each term that is in enough of the language's documents.
 
     ``everywhere`` is the term's count in the language.  A null term, counted 0 times, names every source.
     """
     named = documents.select(*(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("lang", "source", "text")))
-    pieces = named.mapInArrow(_count, f"lang string, term string, {CELLS}")
-    # All that follows is grouped by language and term first, so only this shuffles.
-    pieces = pieces.repartition("lang", "term").withColumns(
-        {name: F.aggregate("cells", F.lit(0).cast("long"), _adding(name)) for name in ("docs", "count")}
-    )
-    terms = pieces.groupBy("lang", "term").agg(
-        F.sum("docs").alias("in_docs"), F.sum("count").alias("everywhere"), F.flatten(F.collect_list("cells")).alias("cells")
+    # All that follows is grouped by language and term first, so only this window shuffles.
+    same_term = Window.partitionBy("lang", "term")
+    pieces = named.mapInArrow(_count, PIECE).withColumns(
+        {"in_docs": F.sum("docs").over(same_term), "everywhere": F.sum("count").over(same_term)}
     )
-    terms = terms.where((F.col("in_docs") >= least_documents) | F.col("term").isNull())
+    terms = pieces.where((F.col("in_docs") >= least_documents) | F.col("term").isNull())
     cells = terms.select("lang", "term", "everywhere", F.inline("cells"))
     return cells.groupBy("lang", "term", "everywhere", "source").agg(F.sum("count").alias("count"))
 
