@@ -440,6 +440,14 @@ def average_daily_balance(spark: SparkSession, data_dir: str, as_of: datetime |
     return average(transactions, as_of_instant(as_of))
 
 
+def balance_change_points(spark: SparkSession, data_dir: str, as_of: datetime | str | None = None) -> DataFrame:
+    """The levels each account's balance held in the 180 days before the run date, and when it moved."""
+    from memberlens.operators.balance_levels import balance_change_points as change_points
+
+    (transactions,) = _read(spark, data_dir, TRANSACTIONS)
+    return change_points(transactions, as_of_instant(as_of))
+
+
 def shared_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members linked by the accounts they use, as groups such as households."""
     from memberlens.operators.households import shared_account_groups as groups
