@@ -200,6 +200,18 @@ def imputation_report(spark: SparkSession, data_dir: str, as_of: datetime | str
     return spark.createDataFrame(rows, IMPUTATION_REPORT_SCHEMA)
 
 
+def anonymous_feature_release(
+    spark: SparkSession, data_dir: str, as_of: datetime | str | None = None, k: int = 10, out_dir: str | None = None
+) -> DataFrame:
+    """Write the features for outside analysts, each row's place and birth shared by at least ``k``; read back."""
+    from memberlens.operators.release import anonymous_features
+
+    (members,) = _read(spark, data_dir, MEMBERS)
+    path = out_dir or run_folder(spark, "anonymous-features")
+    anonymous_features(_build(spark, data_dir, as_of).features, members, k).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- extracts -------------------------------------------------------------------------
 
 
