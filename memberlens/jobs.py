@@ -212,6 +212,19 @@ def anonymous_feature_release(
     return spark.read.parquet(path)
 
 
+def member_segments(
+    spark: SparkSession, data_dir: str, as_of: datetime | str | None = None, k: int = 6, out_dir: str | None = None
+) -> DataFrame:
+    """Each member's segment of similar behaviour; a profile of the segments is written to ``out_dir``."""
+    from memberlens.operators.segments import member_segments as segments
+    from memberlens.operators.segments import segment_profile
+
+    features = materialize(_build(spark, data_dir, as_of).features)
+    divided = materialize(segments(features, k))
+    segment_profile(features, divided).write.parquet(out_dir or run_folder(spark, "segment-profile"))
+    return divided
+
+
 # --- extracts -------------------------------------------------------------------------
 
 
