@@ -108,7 +108,8 @@ def _side(normals: np.ndarray) -> Callable[[str], Column]:
 
 def _blocks(nodes: DataFrame, count: int, dimensions: int) -> DataFrame:
     """Nodes with block keys: the sides of random planes they lie on; a crowded side is split by a hash."""
-    planes = max(1, int(np.ceil(np.log2(max(2, count / BLOCK_NODES)))))
+    # All nodes of a small table are one block, without a plane that would keep opposite vectors apart.
+    planes = int(np.ceil(np.log2(max(1, count / BLOCK_NODES))))
     random = np.random.default_rng(7)
     dealt = None
     for turn in range(PLANES):
