@@ -71,7 +71,8 @@ def balance_change_points(
     stretches = F.array_sort(F.collect_list(F.struct("start_date", "days", "cents")))
     accounts = balance_stretches(transactions, as_of, days).groupBy("AccountID").agg(stretches.alias("stretches"))
     parts = accounts.select("AccountID", F.col("stretches")[0]["start_date"].alias("first_day"), levels("stretches").alias("levels"))
-    parts = parts.select("AccountID", "first_day", F.inline("levels"))
+    # No account is without a level; a plain inline would search twice, first to leave out empty lists.
+    parts = parts.select("AccountID", "first_day", F.inline_outer("levels"))
     start = F.date_add("first_day", F.col("skipped"))
     found = parts.select(
         "AccountID",
