@@ -29,7 +29,7 @@ from memberlens.session import materialize
 
 ORDER = 5
 CHUNK_DOCUMENTS = 8192
-BLOCK = 1 << 21
+BLOCK = 1 << 19
 # Marks the bytes before a text and its end; no UTF-8 text contains it.
 EDGE = 255
 # Word keys have the top bit set, byte runs do not.
@@ -95,26 +95,36 @@ def _chunks(documents: DataFrame) -> DataFrame:
     )
 
 
-def _runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Blocks of the column's byte runs, one for each byte and end, with the text each belongs to."""
+def _runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    """Blocks of the column's byte runs, one for each byte and end.
+
+    With each block come the number of its first text and where each of its texts starts in it.
+    """
     data, bounds = text_buffer(texts)
     data, count = lowered(data), len(bounds) - 1
-    laid = np.full(len(data) + (count + 1) * ORDER + 1, EDGE, dtype=np.uint8)
+    laid = np.full(len(data) + (count + 1) * ORDER + 8, EDGE, dtype=np.uint8)
     starts = bounds[:-1] + ORDER * np.arange(1, count + 1)
     ends = starts + np.diff(bounds)
     for start, end, low, high in zip(starts, ends, bounds[:-1], bounds[1:], strict=True):
         laid[start:end] = data[low:high]
+    # Where each text's runs start among all runs.
+    first_run = bounds + np.arange(count + 1)
+    size = len(data) + (count + 1) * ORDER
     del data
-    for low in range(ORDER, len(laid), BLOCK):
-        high = min(len(laid), low + BLOCK)
-        run = np.zeros(high - low, dtype=np.uint64)
-        for back in range(ORDER, -1, -1):
-            run = (run << np.uint64(8)) | laid[low - back : high - back]
+    done = 0
+    for low in range(ORDER, size, BLOCK):
+        high = min(size, low + BLOCK)
+        # The eight bytes from a run's first one on, less the two behind the run.
+        run = np.ndarray(high - low, ">u8", laid, low - ORDER, (1,)).astype(np.uint64) >> np.uint64(16)
         counts = laid[low:high] != EDGE
         first, last = np.searchsorted(ends, [low, high])
         counts[ends[first:last] - low] = True
-        at = np.flatnonzero(counts)
-        yield run[at], np.searchsorted(ends, at + low)
+        run = run[counts]
+        if len(run):
+            text = int(np.searchsorted(first_run, done, side="right")) - 1
+            until = int(np.searchsorted(first_run, done + len(run)))
+            yield run, text, np.maximum(first_run[text:until] - done, 0)
+        done += len(run)
 
 
 def _sum_by(keys: np.ndarray, *weights: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -134,8 +144,8 @@ def _distinct(keys: np.ndarray, weight: int) -> tuple[np.ndarray, np.ndarray]:
 def _keys(texts: pa.Array, trained: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All distinct runs and words of a column, and how often its training texts have each."""
     keys, counts = [], []
-    for run, text in _runs(texts):
-        learn = trained[text]
+    for run, text, starts in _runs(texts):
+        learn = np.repeat(trained[text : text + len(starts)], np.diff(np.append(starts, len(run))))
         for part, weight in ((run[learn], 1), (run[~learn], 0)):
             found, n = _distinct(part, weight)
             keys.append(found)
@@ -306,6 +316,48 @@ def _answer_part(asked: pa.Table, priced: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_batch(rows, *fields)])
 
 
+class _Lookup:
+    """Finds the values of many keys, all of which it holds, without sorting them.
+
+    A key that has a place of a table to itself needs no comparison; the others go on to a smaller table.
+    """
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
+        self.tables: list[tuple[np.uint64, np.uint64, np.ndarray]] = []
+        factor = 0x9E3779B97F4A7C15
+        # A chunk read by several tasks has asked for some keys more than once.
+        keys, first = np.unique(keys, return_index=True)
+        values = values[first]
+        while len(keys):
+            bits = max(8, int(len(keys)).bit_length() + 1)
+            level = np.uint64(factor), np.uint64(64 - bits)
+            place = self._places(keys, *level)
+            shared = np.bincount(place, minlength=1 << bits)[place] > 1
+            table = np.full(1 << bits, np.nan)
+            table[place[~shared]] = values[~shared]
+            self.tables.append((*level, table))
+            keys, values = keys[shared], values[shared]
+            factor = factor * 0xD1342543DE82EF95 % (1 << 64)
+
+    @staticmethod
+    def _places(keys: np.ndarray, factor: np.uint64, shift: np.uint64) -> np.ndarray:
+        return ((keys ^ (keys >> np.uint64(29))) * factor >> shift).view(np.int64)
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        found, left = np.full(len(keys), np.nan), None
+        for level in self.tables:
+            values = level[2][self._places(keys, *level[:2])]
+            if left is None:
+                found = values
+            else:
+                found[left] = values
+            missing = np.flatnonzero(np.isnan(values))
+            keys, left = keys[missing], missing if left is None else left[missing]
+            if not len(keys):
+                break
+        return found
+
+
 class _Scoring:
     """Adds up what a chunk's texts cost, run by run and word by word."""
 
@@ -316,20 +368,19 @@ class _Scoring:
 
     def apply(self, documents: pa.Table, answers: pa.Table) -> pa.Table:
         keys = _read(answers["keys"], np.uint64, True)
-        runs, prices = _ordered(keys[keys < WORD], _read(answers["prices"], np.float32))
-        words, counts = _ordered(keys[keys >= WORD], _read(answers["counts"], np.int64))
-        scored = [self._score(batch, runs, prices, words, counts) for batch in documents.to_batches(max_chunksize=self.SLICE)]
+        prices = _Lookup(keys[keys < WORD], _read(answers["prices"], np.float32))
+        counts = _Lookup(keys[keys >= WORD], _read(answers["counts"], np.int64))
+        scored = [self._score(batch, prices, counts) for batch in documents.to_batches(max_chunksize=self.SLICE)]
         return pa.Table.from_batches(scored, schema=_SCORE_SCHEMA)
 
-    def _score(self, batch: pa.RecordBatch, runs: np.ndarray, prices: np.ndarray, words: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    def _score(self, batch: pa.RecordBatch, prices: _Lookup, counts: _Lookup) -> pa.RecordBatch:
         texts, size = batch["text"], batch.num_rows
         score = np.zeros(size)
-        for run, text in _runs(texts):
-            order = np.argsort(run)
-            score += np.bincount(text[order], prices[np.searchsorted(runs, run[order])], minlength=size)
+        for run, text, starts in _runs(texts):
+            score[text : text + len(starts)] += np.add.reduceat(prices(run), starts)
         found, bounds = word_hashes(texts)
         text = np.repeat(np.arange(size), np.diff(bounds))
-        known = counts[np.searchsorted(words, found | WORD)]
+        known = counts(found | WORD)
         whole = self.tokens + 0.5 * (self.types + 1)
         base = np.bincount(text, np.log10((known + 0.5) / whole), minlength=size) + np.log10((self.endings + 0.5) / whole)
         n_known = np.bincount(text, known > 0, minlength=size).astype(np.int64) + (self.endings > 0)
@@ -340,8 +391,3 @@ class _Scoring:
 _SCORE_SCHEMA = pa.schema(
     [("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]
 )
-
-
-def _ordered(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    return keys[order], values[order]

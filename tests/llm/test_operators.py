@@ -4,6 +4,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,6 +82,34 @@ def test_benchmark_items_with_a_replaced_rare_word_are_near(spark):
     assert all(row["hit_positions"] == [] for row in found.values())
 
 
+def test_byte_model_finds_prices_without_sorting():
+    from memberlens.llm.byte_ppm import _Lookup
+
+    random = np.random.default_rng(3)
+    keys = np.unique(random.integers(0, 1 << 48, 50_000).astype(np.uint64))
+    twice = np.concatenate([keys, keys[:999]])
+    lookup = _Lookup(twice, twice.astype(np.float64))
+    asked = random.choice(keys, 200_000)
+    assert (lookup(asked) == asked).all() and len(lookup(asked[:0])) == 0
+
+
+def test_byte_runs_are_the_same_in_blocks_of_any_size(monkeypatch):
+    from memberlens.llm import byte_ppm
+
+    texts = ["abc", None, "", "A longer text, in Ünicode", "z" * 40]
+    expected = []
+    for number, text in enumerate(texts):
+        data = b"\xff" * 5 + (text or "").lower().replace("ü", "Ü").encode() + b"\xff"
+        expected += [(int.from_bytes(data[at : at + 6], "big"), number) for at in range(len(data) - 5)]
+    for size in (3, 7, 1 << 19):
+        monkeypatch.setattr(byte_ppm, "BLOCK", size)
+        found = []
+        for run, text, starts in byte_ppm._runs(pa.array(texts)):
+            of = text + np.searchsorted(starts, np.arange(len(run)), side="right") - 1
+            found += zip(run.tolist(), of.tolist(), strict=True)
+        assert found == expected
+
+
 def test_byte_model_is_a_distribution_and_prefers_what_it_has_seen(documents):
     from memberlens.llm.byte_ppm import _Pricing, _sum_by, score_documents
 
