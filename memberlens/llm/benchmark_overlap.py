@@ -20,6 +20,8 @@ from memberlens.session import materialize
 WINDOW_WORDS = 10
 ANCHORS = 2
 NEAR_SHARE = 0.8
+# The texts to compare are told from the others by a bit map of so many places.
+MAP_PLACES = 1 << 26
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -92,6 +94,24 @@ def _aligned_run(passage: Column, document: Column, shift: Column) -> Column:
     return F.concat(F.repeat(F.lit("0"), before), F.array_join(agree, ""))
 
 
+def _marked(documents: DataFrame, found: DataFrame) -> DataFrame:
+    """``documents`` with ``_marked``, which is true for every ``doc_id`` of ``found`` and for few others.
+
+    The bit map has a fixed size, so it can be sent to the texts however many ids are found.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MAP_PLACES)) + 1
+    bucket, position = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    maps = found.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(position).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(position / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    mark = F.coalesce(F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False))
+    return (
+        documents.withColumn("_bucket", bucket)
+        .join(F.broadcast(maps), "_bucket", "left")
+        .withColumn("_marked", mark)
+        .drop("_bucket", "_bits")
+    )
+
+
 def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, matches_only: bool = False) -> DataFrame:
     """Per document (``doc_id``, ``text``): which of its words lie in a benchmark passage, and in whose.
 
@@ -114,10 +134,14 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int =
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("passage", "items", "shift")).alias("_alignments"))
     )
-    # Few documents have any, so their written table is mostly small enough to be sent to the texts.
+    alignments = materialize(alignments)
+    # Few documents have any; only their texts are joined, the others never leave the scan.
+    marked = _marked(documents, alignments)
+    aligned = marked.where("_marked").join(alignments, "doc_id", "inner" if matches_only else "left")
+    if not matches_only:
+        aligned = aligned.unionByName(marked.where("not _marked"), allowMissingColumns=True)
     compared = (
-        documents.join(materialize(alignments), "doc_id", "inner" if matches_only else "left")
-        .withColumn("_words", words(F.col("text")))
+        aligned.withColumn("_words", words(F.col("text")))
         .withColumn(
             "_runs",
             F.transform(
@@ -135,7 +159,7 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int =
             "hit_items": _item_ids(F.filter("_hits", lambda h: F.size(h["positions"]) > 0)),
             "near_items": _item_ids(near),
         }
-    ).drop("_alignments", "_words", "_runs", "_hits")
+    ).drop("_marked", "_alignments", "_words", "_runs", "_hits")
 
 
 def _item_ids(found: Column) -> Column:

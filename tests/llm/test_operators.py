@@ -82,6 +82,30 @@ def test_benchmark_items_with_a_replaced_rare_word_are_near(spark):
     assert all(row["hit_positions"] == [] for row in found.values())
 
 
+def test_only_texts_that_may_hold_a_passage_are_joined(spark):
+    from memberlens.llm.benchmark_overlap import _marked, benchmark_overlap
+
+    numbers = spark.range(0, 40_000).withColumnRenamed("id", "doc_id")
+    found = numbers.where("doc_id % 40 = 7")
+    marked = {row["doc_id"] for row in _marked(numbers, found).where("_marked").collect()}
+    wanted = set(range(7, 40_000, 40))
+    assert wanted <= marked and len(marked) < len(wanted) + 10
+    # With no broadcast of the alignments, texts without any are still not shuffled.
+    filler = "nothing to see here but a long text without a passage " * 20  # made up for the test
+    documents = numbers.where("doc_id < 2000").withColumn("text", F.when(F.col("doc_id") % 40 == 7, PROSE).otherwise(filler))
+    benchmark = spark.createDataFrame([(1, PROSE)], "item_id long, text string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        overlap = benchmark_overlap(documents, benchmark)
+        rows = overlap.collect()
+        plan = overlap._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(rows) == 2000 and {row["doc_id"] for row in rows if row["hit_positions"]} == set(range(7, 2000, 40))
+    assert "Union" in plan and "Join LeftOuter" in plan
+
+
 def test_byte_model_finds_prices_without_sorting():
     from memberlens.llm.byte_ppm import _Lookup
 
