@@ -1,8 +1,13 @@
 """Link texts whose word-shingle sets have a Jaccard similarity of 0.75 or more.
 
-The join is size-aware.  Texts with equal sets are one set from the start.  Small
-sets are keyed by pairs of their rarest shingles: two similar sets share such a
-pair.  Large sets, for which pairs would be too many, are keyed by single rare
+Texts with equal sets are one set from the start.  Then sets without a partner are
+set aside: in one order of all shingles, rare ones first, two similar sets have several
+of their first shingles in common, so a set with fewer shared ones is linked with
+nothing.  That takes eight bytes for each of these shingles, and neither texts nor
+whole sets move.
+
+The join of the sets left is size-aware.  Small sets are keyed by pairs of their
+rarest shingles: two similar sets share such a pair.  Large sets, for which pairs would be too many, are keyed by single rare
 shingles, whose inverted lists are scanned.  The boundary is where both cost the
 same for this corpus.  "Rare" follows a count sketch of fixed size; any order is
 exact, a good one keeps common passages out of the keys.
@@ -29,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from memberlens.operators.components import connected_components
-from memberlens.llm.word_hashing import mix, word_hashes
+from memberlens.llm.word_hashing import mix, text_buffer, word_hashes
 from memberlens.session import materialize
 
 SHINGLE_WORDS = 5
@@ -42,10 +47,16 @@ _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
 # Each of a set's parity bits tells whether an odd number of its shingles falls on that bit.
 PARITY_BITS = 256
 PARITIES = [f"odd_{n}" for n in range(PARITY_BITS // 64)]
-SUMMARY = f"doc_id long, n_shingles long, low long, high long, {' long, '.join(PARITIES)} long, slice int, counts binary"
-ENTRY = "key long, set_id long, size int, place int, small boolean"
+SUMMARY = "doc_id long, n_shingles long, low long, high long, slice int, counts binary"
+ENTRY = f"key long, set_id long, size int, place int, small boolean, {' long, '.join(PARITIES)} long"
 PAIR = "a long, b long"
 
+# A set of n shows n // SPARE more of its first shingles than the one that a similar set must share.
+SPARE = 8
+PART_BYTES = 4 << 20
+BUCKET_SHINGLES = 1_000_000
+_LOW_HALF = np.uint64(0xFFFFFFFF)
+
 
 def shingle_sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     """Each text's distinct shingles as sorted 64-bit hashes."""
@@ -63,25 +74,31 @@ def shingle_sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
             yield np.zeros(0, dtype=np.uint64)
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with up to ``PART_BYTES`` of text, or one longer text."""
+    bounds, low = text_buffer(batch["text"])[1], 0
+    while low < batch.num_rows:
+        high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + PART_BYTES, side="right")) - 1)
+        yield batch.slice(low, high - low)
+        low = high
+
+
 def _overlap_needed(a: np.ndarray | int, b: np.ndarray | int) -> np.ndarray | int:
     """The least intersection of sets of these sizes that is three quarters of their union."""
     return -(-3 * (a + b) // 7)
 
 
-def _parities(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Each set's parity bits as 64-bit numbers; ``shingles`` holds the sets one after another."""
-    rows = np.repeat(np.arange(len(sizes)), sizes)
-    places = rows * PARITY_BITS + (shingles & np.uint64(PARITY_BITS - 1)).astype(np.int64)
-    odd = np.bincount(places, minlength=len(sizes) * PARITY_BITS) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(sizes), len(PARITIES))
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """A set's parity bits as 64-bit numbers."""
+    odd = np.bincount((shingles & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each set's size and fingerprint; then this task's share of the count sketch, in slices."""
     sketch = np.zeros(1 << SKETCH_BITS, dtype=np.int64)
     for batch in batches:
-        for low in range(0, batch.num_rows, 2000):
-            part = batch.slice(low, 2000)
+        for part in _parts(batch):
             sets = list(shingle_sets(part))
             sizes = np.array([len(shingles) for shingles in sets], dtype=np.int64)
             # A closing zero gives empty sets at the end a place to sum from.
@@ -89,11 +106,10 @@ def _summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sketch += np.bincount((every[:-1] >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(sketch))
             starts = np.cumsum(sizes) - sizes
             low_print, high_print = (np.add.reduceat(v, starts).view(np.int64) for v in (every, mix(every * _PLACES[0])))
-            parities = [pa.array(np.ascontiguousarray(part)) for part in _parities(every[:-1], sizes).T]
             none = pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())
-            columns = part["doc_id"], pa.array(sizes), pa.array(low_print), pa.array(high_print), *parities, *none
+            columns = part["doc_id"], pa.array(sizes), pa.array(low_print), pa.array(high_print), *none
             yield pa.RecordBatch.from_arrays(list(columns), [field.split()[0] for field in SUMMARY.split(", ")])
-    parts = [(*[None] * (4 + len(PARITIES)), at, part.tobytes()) for at, part in enumerate(np.split(sketch, 1 << (SKETCH_BITS - SLICE_BITS))) if part.any()]
+    parts = [(*[None] * 4, at, part.tobytes()) for at, part in enumerate(np.split(sketch, 1 << (SKETCH_BITS - SLICE_BITS))) if part.any()]
     yield _rows(parts, SUMMARY)
 
 
@@ -111,44 +127,99 @@ def _add_slices(parts: pa.Table) -> pa.Table:
     return pa.table({"slice": pa.array([parts["slice"][0].as_py()], pa.int32()), "counts": pa.array([total.tobytes()], pa.binary())})
 
 
+def _rare_first(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """A set's shingles in the order that all sets share."""
+    return shingles[np.argsort(levels[shingles >> np.uint64(64 - SKETCH_BITS)], kind="stable")]
+
+
+class _FirstShingles:
+    """Deals the first shingles of the picked texts' sets into buckets.
+
+    An item holds half of a shingle and half of its set's fingerprint.  Halves that are
+    equal by chance can only keep a set that has no partner.
+    """
+
+    FLUSHED = 500_000
+
+    def __init__(self, levels: np.ndarray, bits: np.ndarray, buckets: int) -> None:
+        self.levels, self.bits, self.buckets = levels, bits, buckets
+
+    def items(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for batch in batches:
+            for part in _parts(_picked(batch, self.bits)):
+                for shingles in shingle_sets(part):
+                    size = len(shingles)
+                    if size > 1:
+                        first = _rare_first(shingles, self.levels)[: size // 4 + 1 + size // SPARE]
+                        held.append((first, np.full(len(first), shingles.sum() & _LOW_HALF)))
+                        count += len(first)
+                if count > self.FLUSHED:
+                    yield self._dealt(held)
+                    held, count = [], 0
+        if held:
+            yield self._dealt(held)
+
+    def _dealt(self, held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        shingles, sets = map(np.concatenate, zip(*held, strict=True))
+        bucket = ((shingles >> np.uint64(32)) * np.uint64(self.buckets)) >> np.uint64(32)
+        order = np.argsort(bucket, kind="stable")
+        bucket, items = bucket[order], ((shingles << np.uint64(32)) | sets)[order]
+        cuts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1], [True]]))
+        return _rows([(int(bucket[low]), items[low:high].tobytes()) for low, high in zip(cuts[:-1], cuts[1:], strict=True)], "bucket int, items binary")
+
+
+def _shared_items(bucket: pa.Table) -> pa.Table:
+    """The set of every item in this bucket whose shingle another item has too."""
+    items = np.sort(np.concatenate([np.frombuffer(part.as_buffer(), dtype=np.uint64) for part in bucket["items"]]))
+    same = (items[1:] >> np.uint64(32)) == (items[:-1] >> np.uint64(32))
+    shared = np.concatenate([[False], same]) | np.concatenate([same, [False]])
+    return pa.table({"half": (items[shared] & _LOW_HALF).astype(np.int64)})
+
+
+def _texts_with_partners(documents: DataFrame, sets: DataFrame, levels: np.ndarray, n_shingles: int) -> DataFrame:
+    """One text of each set that may be similar to another set, and of few others.
+
+    Similar sets of sizes m <= n have at least 3 n / 4 shingles in common, so the first
+    1 + m // SPARE of these are among the first n // 4 + 1 + n // SPARE of either.
+    """
+    dealt = _FirstShingles(levels, _filter_of(sets.select(F.col("set_id").alias("doc_id"))), 1 + n_shingles // BUCKET_SHINGLES)
+    texts = documents.where("doc_id is not null").select("doc_id", "text", _filter_place().alias("place"))
+    shared = texts.mapInArrow(dealt.items, "bucket int, items binary").groupBy("bucket").applyInArrow(_shared_items, "half long")
+    shared = shared.groupBy("half").agg(F.count(F.lit(1)).alias("n_shared"))
+    halves = sets.select(F.col("set_id").alias("doc_id"), "n_shingles", F.col("low").bitwiseAND(F.lit(int(_LOW_HALF))).alias("half"))
+    met = halves.join(shared, "half").where(f"n_shared >= 1 + (n_shingles - n_shingles div 4) div {SPARE}")
+    return texts.mapInArrow(_PickedTexts(_filter_of(met)).rows, "doc_id long, text string")
+
+
 class _Keys:
     """Turns a set into keys that every similar set shares at least one of."""
 
-    def __init__(self, sketch: np.ndarray, small_size: int) -> None:
-        self.sketch, self.small_size = sketch, small_size
-
-    REMEMBERED = 200_000
+    def __init__(self, levels: np.ndarray, small_size: int) -> None:
+        self.levels, self.small_size = levels, small_size
 
     def entries(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Entries of each text; of equal sets in a task only those with a smaller id than all before.
-
-        A set is known by the smallest id of its texts, which is always among them.
-        """
-        smallest: dict[int, int] = {}
+        """Entries of each text's set, under the text's id."""
         for batch in batches:
-            columns: list[list[np.ndarray]] = [[], [], [], [], []]
-            for doc, shingles in zip(batch["doc_id"].to_pylist(), shingle_sets(batch), strict=True):
-                print_of_set = int(shingles.sum())
-                if doc is None or smallest.get(print_of_set, doc + 1) <= doc:
-                    continue
-                if len(smallest) >= self.REMEMBERED:
-                    smallest.clear()
-                smallest[print_of_set] = doc
-                for keys, places, small in self._keys(shingles):
-                    n = len(keys)
-                    for column, values in zip(columns, (keys.view(np.int64), np.full(n, doc), np.full(n, len(shingles)), places, np.full(n, small)), strict=True):
-                        column.append(values)
-            if columns[0]:
-                key, doc, size, place, small = map(np.concatenate, columns)
-                arrays = pa.array(key), pa.array(doc), pa.array(size.astype(np.int32)), pa.array(place.astype(np.int32)), pa.array(small)
-                yield pa.RecordBatch.from_arrays(list(arrays), ["key", "set_id", "size", "place", "small"])
+            for part in _parts(batch):
+                columns: list[list[np.ndarray]] = [[] for _ in ENTRY.split(", ")]
+                for doc, shingles in zip(part["doc_id"].to_pylist(), shingle_sets(part), strict=True):
+                    odd = _parities(shingles)
+                    for keys, places, small in self._keys(shingles):
+                        n = len(keys)
+                        same = (np.full(n, value) for value in odd)
+                        values = keys.view(np.int64), np.full(n, doc), np.full(n, len(shingles), np.int32), places.astype(np.int32), np.full(n, small), *same
+                        for column, value in zip(columns, values, strict=True):
+                            column.append(value)
+                if columns[0]:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], [field.split()[0] for field in ENTRY.split(", ")])
 
     def _keys(self, shingles: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
         size = len(shingles)
         least = -(-3 * size // 4)
         if least < 2:
             return
-        rare = shingles[np.lexsort((shingles, self.sketch[shingles >> np.uint64(64 - SKETCH_BITS)]))]
+        rare = _rare_first(shingles, self.levels)
         if size <= self.small_size:
             first, second = np.triu_indices(size - least + 2, 1)
             yield mix(rare[first] * _PLACES[1] + rare[second]), second - 1, True
@@ -287,22 +358,29 @@ def _filter_of(ids: DataFrame) -> np.ndarray:
     return bits
 
 
-class _PickedSets:
-    """The shingle sets of the texts that a filter lets through."""
+def _picked(batch: pa.RecordBatch, bits: np.ndarray) -> pa.RecordBatch:
+    """The texts that a filter lets through."""
+    place = batch["place"].to_numpy()
+    return batch.filter(pa.array((bits[place >> 3] >> (place & 7) & 1).astype(bool)))
+
+
+class _PickedTexts:
+    """The texts that a filter lets through, or their shingle sets."""
 
     def __init__(self, bits: np.ndarray) -> None:
         self.bits = bits
 
     def rows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = batch["place"].to_numpy()
-            picked = batch.filter(pa.array((self.bits[place >> 3] >> (place & 7) & 1).astype(bool)))
-            yield from _set_rows(picked)
+            yield _picked(batch, self.bits).select(["doc_id", "text"])
+
+    def sets(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _set_rows(_picked(batch, self.bits))
 
 
 def _set_rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    for low in range(0, batch.num_rows, 500):
-        part = batch.slice(low, 500)
+    for part in _parts(batch):
         yield _rows([(doc, s.tobytes()) for doc, s in zip(part["doc_id"].to_pylist(), shingle_sets(part), strict=True)], "set_id long, shingles binary")
 
 
@@ -322,7 +400,7 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     pairs = materialize(pairs.distinct())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = documents.where("doc_id is not null").select("doc_id", "text", _filter_place().alias("place"))
-    sets = texts.mapInArrow(_PickedSets(_filter_of(wanted)).rows, "set_id long, shingles binary")
+    sets = texts.mapInArrow(_PickedTexts(_filter_of(wanted)).sets, "set_id long, shingles binary")
     first = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("shingles_a"))
     second = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("shingles_b"))
     return pairs.join(first, "a").join(second, "b").where(_similar("shingles_a", "shingles_b")).select("a", "b")
@@ -340,27 +418,21 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     for row in slices.collect():  # the sketch's fixed size
         sketch[row["slice"] << SLICE_BITS : (row["slice"] + 1) << SLICE_BITS] = np.frombuffer(row["counts"], dtype=np.int64)
     small_size = small_size_boundary(sketch)
-    levels = np.log2(np.maximum(sketch, 1) / max(1.0, float(np.median(sketch))) + 1) * 8
-
-    sets = summary.where("n_shingles > 0").groupBy("n_shingles", "low", "high").agg(
-        F.min("doc_id").alias("set_id"), *(F.first(name).alias(name) for name in PARITIES)
-    )
-    sets = materialize(sets)
-    keys = _Keys(levels.astype(np.uint8), small_size)
-    shared = materialize(_shared(documents.mapInArrow(keys.entries, ENTRY)))
-
-    # Only entries under a set's own id stay.
-    entries = materialize(shared.join(sets.select("set_id", *PARITIES), "set_id"))
-    links = similar_pairs(_by_key(entries).mapInArrow(_Scan(small_size, False).pairs, PAIR), documents)
+    levels = (np.log2(np.maximum(sketch, 1) / max(1.0, float(np.median(sketch))) + 1) * 8).astype(np.uint8)
+
+    sets = materialize(summary.where("n_shingles > 0").groupBy("n_shingles", "low", "high").agg(F.min("doc_id").alias("set_id")))
+    texts = materialize(_texts_with_partners(documents, sets, levels, int(sketch.sum())))
+    entries = materialize(_shared(texts.mapInArrow(_Keys(levels, small_size).entries, ENTRY)))
+    links = similar_pairs(_by_key(entries).mapInArrow(_Scan(small_size, False).pairs, PAIR), texts)
     groups = materialize(connected_components(links))
     for every in (False, True):
         labelled = entries.join(groups.select(F.col("node").alias("set_id"), "component"), "set_id", "left")
         labelled = labelled.withColumn("component", F.coalesce("component", "set_id"))
-        more = similar_pairs(_by_key(labelled).mapInArrow(_Scan(small_size, every).pairs, PAIR), documents)
+        more = similar_pairs(_by_key(labelled).mapInArrow(_Scan(small_size, every).pairs, PAIR), texts)
         spanning = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
         groups = materialize(connected_components(spanning.unionByName(more)))
 
-    members = summary.where("doc_id is not null").join(sets.drop(*PARITIES), ["n_shingles", "low", "high"], "left")
+    members = summary.where("doc_id is not null").join(sets, ["n_shingles", "low", "high"], "left")
     found = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component", "set_id", "doc_id").alias("component_id"))
 
