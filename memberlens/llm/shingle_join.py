@@ -7,10 +7,11 @@ nothing.  That takes eight bytes for each of these shingles, and neither texts n
 whole sets move.
 
 The join of the sets left is size-aware.  Small sets are keyed by pairs of their
-rarest shingles: two similar sets share such a pair.  Large sets, for which pairs would be too many, are keyed by single rare
-shingles, whose inverted lists are scanned.  The boundary is where both cost the
-same for this corpus.  "Rare" follows a count sketch of fixed size; any order is
-exact, a good one keeps common passages out of the keys.
+rarest shingles: two similar sets share such a pair.  Large sets, for which pairs
+would be too many, are keyed by single rare shingles, whose inverted lists are
+scanned.  The boundary is where both cost the same for this corpus.  "Rare" follows
+a count sketch of fixed size; any order is exact, a good one keeps common passages
+out of the keys.
 
 Lists are scanned three times.  First each set is compared with neighbours and with
 the middle of its list, which joins large groups of near copies at linear cost; sets
