@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from memberlens.llm.word_hashing import lowered, text_buffer, word_hashes
-from memberlens.session import materialize
+from memberlens.llm.word_hashing import lowered, text_buffer, text_parts, word_hashes
+from memberlens.session import materialize, small_batches
 
 ORDER = 5
 CHUNK_DOCUMENTS = 8192
@@ -53,7 +53,8 @@ def score_documents(documents: DataFrame, trained: Column) -> DataFrame:
     chunked = _chunks(documents.select("doc_id", "text", F.coalesce(trained, F.lit(False)).alias("trained")))
     # A part of the counts is about as large as what a chunk asks for.
     parts = max(8, documents.count() // CHUNK_DOCUMENTS)
-    asked = materialize(chunked.mapInArrow(_Asking(parts), ASKED))
+    with small_batches(documents.sparkSession):
+        asked = materialize(chunked.mapInArrow(_Asking(parts), ASKED))
     counted = materialize(asked.groupBy("part").applyInArrow(_count_part, COUNTED))
     totals = counted.agg(F.sum("tokens"), F.sum("types")).first()
     endings = documents.where(trained).count()
@@ -176,7 +177,7 @@ def _split(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
 class _Asking:
     """Counts each chunk's runs and words; sends them to the part that has their totals."""
 
-    SLICE = 3000
+    PART_BYTES = 2 << 20
 
     def __init__(self, parts: int) -> None:
         self.parts = parts
@@ -189,9 +190,7 @@ class _Asking:
             for chunk in [c for c in held if c not in met]:
                 yield self._ask(chunk, *held.pop(chunk))
             for chunk in met:
-                rows = batch.filter(pa.array(chunks == chunk))
-                for low in range(0, rows.num_rows, self.SLICE):
-                    part = rows.slice(low, self.SLICE)
+                for part in text_parts(batch.filter(pa.array(chunks == chunk)), self.PART_BYTES):
                     keys, counts = _keys(part["text"], part["trained"].to_numpy(zero_copy_only=False))
                     if chunk in held:
                         keys, counts = _sum_by(np.concatenate([held[chunk][0], keys]), np.concatenate([held[chunk][1], counts]))

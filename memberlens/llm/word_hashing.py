@@ -9,6 +9,8 @@ word, however long one text is.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -62,6 +64,15 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def text_parts(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with up to ``size`` bytes of ``text``, or one longer text."""
+    bounds, low = text_buffer(batch["text"])[1], 0
+    while low < batch.num_rows:
+        high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + size, side="right")) - 1)
+        yield batch.slice(low, high - low)
+        low = high
+
+
 def lowered(data: np.ndarray) -> np.ndarray:
     """The bytes with A-Z in lower case."""
     return _LOWER[data]

@@ -65,6 +65,22 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/memberlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Queries run inside this block send a thousand rows at a time to Python.
+
+    For tables of long texts: with Spark's usual ten thousand, each task holds tens of
+    megabytes on both sides.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1000")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 _stage_folder: ContextVar[str | None] = ContextVar("stage_folder", default=None)
 
 

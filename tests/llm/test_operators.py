@@ -2,6 +2,7 @@
 
 import os
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -134,6 +135,22 @@ def test_byte_runs_are_the_same_in_blocks_of_any_size(monkeypatch):
         assert found == expected
 
 
+def test_byte_model_counts_long_texts_in_little_memory():
+    from memberlens.llm.byte_ppm import _Asking
+
+    # 3,000 made-up texts of 8 kB, in one batch.
+    random = np.random.default_rng(4)
+    words = [f"word{n}" for n in range(500)]
+    texts = [" ".join(random.choice(words, 1150)) for _ in range(3000)]
+    batch = pa.record_batch({"text": texts, "trained": [True] * 3000, "chunk": [0] * 3000})
+    tracemalloc.start()
+    asked = list(_Asking(1)([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [row.num_rows for row in asked] == [1]
+    assert peak < 80_000_000
+
+
 def test_byte_model_is_a_distribution_and_prefers_what_it_has_seen(documents):
     from memberlens.llm.byte_ppm import _Pricing, _sum_by, score_documents
 
