@@ -19,11 +19,20 @@ from memberlens.llm.benchmark_overlap import benchmark_overlap
 from memberlens.llm.queries import RANK_FILE, plain_words, read_corpus_table
 from memberlens.llm.shingle_join import near_duplicate_groups
 from memberlens.llm.toxic_spans import toxic_spans, train_tagger
-from memberlens.session import materialize, temporary_stages
+from memberlens.session import BATCH_ROWS, materialize, temporary_stages
+
+
+def expect_long_texts(spark: SparkSession) -> None:
+    """Send a thousand rows at a time to Python from now on, as ten thousand long texts take much memory.
+
+    This outlasts the stage that asks for it: its result is computed when it is written.
+    """
+    spark.conf.set(BATCH_ROWS, "1000")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a toxic span, judged by a tagger trained on the labelled ones."""
+    expect_long_texts(spark)
     tagger = train_tagger(docs.select("doc_id", "text"), read_corpus_table(spark, sf_dir, "labels"))
     return docs.where(toxic_spans(F.col("text"), tagger)["score"] < 0.5)
 
@@ -53,6 +62,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each document, ready to train on, and whether they decode to its text."""
+    expect_long_texts(spark)
     tokens = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
     encoded = docs.withColumn("trip", byte_bpe.round_trip(F.col("text"), tokens))
     whole = F.col("trip.decoded") == F.coalesce("text", F.lit("")).cast("binary")

@@ -35,8 +35,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from memberlens.operators.components import connected_components
-from memberlens.llm.word_hashing import mix, text_buffer, word_hashes
-from memberlens.session import materialize
+from memberlens.llm.word_hashing import mix, text_parts, word_hashes
+from memberlens.session import materialize, small_batches
 
 SHINGLE_WORDS = 5
 SKETCH_BITS = 20
@@ -54,7 +54,7 @@ PAIR = "a long, b long"
 
 # A set of n shows n // SPARE more of its first shingles than the one that a similar set must share.
 SPARE = 8
-PART_BYTES = 4 << 20
+PART_BYTES = 2 << 20
 BUCKET_SHINGLES = 1_000_000
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
@@ -75,15 +75,6 @@ def shingle_sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
             yield np.zeros(0, dtype=np.uint64)
 
 
-def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with up to ``PART_BYTES`` of text, or one longer text."""
-    bounds, low = text_buffer(batch["text"])[1], 0
-    while low < batch.num_rows:
-        high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + PART_BYTES, side="right")) - 1)
-        yield batch.slice(low, high - low)
-        low = high
-
-
 def _overlap_needed(a: np.ndarray | int, b: np.ndarray | int) -> np.ndarray | int:
     """The least intersection of sets of these sizes that is three quarters of their union."""
     return -(-3 * (a + b) // 7)
@@ -99,7 +90,7 @@ def _summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each set's size and fingerprint; then this task's share of the count sketch, in slices."""
     sketch = np.zeros(1 << SKETCH_BITS, dtype=np.int64)
     for batch in batches:
-        for part in _parts(batch):
+        for part in text_parts(batch, PART_BYTES):
             sets = list(shingle_sets(part))
             sizes = np.array([len(shingles) for shingles in sets], dtype=np.int64)
             # A closing zero gives empty sets at the end a place to sum from.
@@ -148,7 +139,7 @@ class _FirstShingles:
     def items(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
         for batch in batches:
-            for part in _parts(_picked(batch, self.bits)):
+            for part in text_parts(_picked(batch, self.bits), PART_BYTES):
                 for shingles in shingle_sets(part):
                     size = len(shingles)
                     if size > 1:
@@ -202,7 +193,7 @@ class _Keys:
     def entries(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Entries of each text's set, under the text's id."""
         for batch in batches:
-            for part in _parts(batch):
+            for part in text_parts(batch, PART_BYTES):
                 columns: list[list[np.ndarray]] = [[] for _ in ENTRY.split(", ")]
                 for doc, shingles in zip(part["doc_id"].to_pylist(), shingle_sets(part), strict=True):
                     odd = _parities(shingles)
@@ -246,15 +237,15 @@ def _whole_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, np.nda
     ``list`` numbers the keys of a block from 0.
     """
     held: dict[str, np.ndarray] = {}
-    for batch in _then_none(batches):
-        if batch is not None:
-            table = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
-            held = {name: np.concatenate([held[name], values]) for name, values in table.items()} if held else table
-        if not held or not len(held["key"]) or (batch is not None and len(held["key"]) < 50_000):
+    for table in _then_none(_gathered(batches)):
+        if table is not None:
+            values = {name: table[name].to_numpy() for name in table.column_names}
+            held = {name: np.concatenate([held[name], added]) for name, added in values.items()} if held else values
+        if not held or not len(held["key"]):
             continue
         keys = held["key"]
         cuts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        end = len(keys) if batch is None else cuts[-1]
+        end = len(keys) if table is None else cuts[-1]
         lengths = np.diff(np.concatenate([cuts, [len(keys)]]))
         shared = np.repeat(lengths > 1, lengths)
         shared[end:] = False
@@ -264,8 +255,20 @@ def _whole_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, np.nda
         held = {name: values[end:] for name, values in held.items()}
 
 
-def _then_none(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from batches
+def _gathered(batches: Iterable[pa.RecordBatch], rows: int = 50_000) -> Iterator[pa.Table]:
+    """The batches in tables of at least so many rows, but for the last one."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(part.num_rows for part in waiting) >= rows:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _then_none(tables: Iterable[pa.Table]) -> Iterator[pa.Table | None]:
+    yield from tables
     yield None
 
 
@@ -381,7 +384,7 @@ class _PickedTexts:
 
 
 def _set_rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    for part in _parts(batch):
+    for part in text_parts(batch, PART_BYTES):
         yield _rows([(doc, s.tobytes()) for doc, s in zip(part["doc_id"].to_pylist(), shingle_sets(part), strict=True)], "set_id long, shingles binary")
 
 
@@ -407,12 +410,8 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").where(_similar("shingles_a", "shingles_b")).select("a", "b")
 
 
-def near_duplicate_groups(documents: DataFrame) -> DataFrame:
-    """Per document (``doc_id``, ``text``; ids must not repeat): ``n_shingles`` and ``component_id``.
-
-    ``component_id`` is the smallest document id that links lead to, the document's own included.
-    """
-    documents = documents.select("doc_id", "text")
+def _linked_sets(documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Written tables: each text's set by size and fingerprint, the id of each set, and the component of each linked one."""
     summary = materialize(documents.mapInArrow(_summaries, SUMMARY))
     sketch = np.zeros(1 << SKETCH_BITS, dtype=np.int64)
     slices = summary.where("slice is not null").select("slice", "counts").groupBy("slice").applyInArrow(_add_slices, "slice int, counts binary")
@@ -432,7 +431,17 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         more = similar_pairs(_by_key(labelled).mapInArrow(_Scan(small_size, every).pairs, PAIR), texts)
         spanning = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
         groups = materialize(connected_components(spanning.unionByName(more)))
+    return summary, sets, groups
+
 
+def near_duplicate_groups(documents: DataFrame) -> DataFrame:
+    """Per document (``doc_id``, ``text``; ids must not repeat): ``n_shingles`` and ``component_id``.
+
+    ``component_id`` is the smallest document id that links lead to, the document's own included.
+    """
+    documents = documents.select("doc_id", "text")
+    with small_batches(documents.sparkSession):
+        summary, sets, groups = _linked_sets(documents)
     members = summary.where("doc_id is not null").join(sets, ["n_shingles", "low", "high"], "left")
     found = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component", "set_id", "doc_id").alias("component_id"))

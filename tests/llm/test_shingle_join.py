@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from memberlens.llm import shingle_join
+from memberlens.session import BATCH_ROWS
 
 
 def _made_up_text(rng: random.Random, words: int) -> list[str]:
@@ -79,3 +80,22 @@ def test_memory_does_not_grow_with_the_batch():
     tracemalloc.stop()
     assert rows == sum(1 + (350 - 4) // 4 for _ in texts)
     assert peak < 100_000_000
+
+
+def test_texts_are_read_in_small_batches(spark, monkeypatch):
+    summaries = shingle_join._summaries
+
+    def checked(batches):
+        def small():
+            for batch in batches:
+                assert batch.num_rows <= 1000
+                yield batch
+
+        return summaries(small())
+
+    monkeypatch.setattr(shingle_join, "_summaries", checked)
+    usual = spark.conf.get(BATCH_ROWS)
+    documents = spark.range(0, 2500, 1, 1).selectExpr("id as doc_id", "concat('text ', id div 2) as text")
+    groups = {row["doc_id"]: row["component_id"] for row in shingle_join.near_duplicate_groups(documents).collect()}
+    assert groups == {n: n - n % 2 for n in range(2500)}
+    assert spark.conf.get(BATCH_ROWS) == usual
