@@ -19,15 +19,16 @@ from memberlens.llm.benchmark_overlap import benchmark_overlap
 from memberlens.llm.queries import RANK_FILE, plain_words, read_corpus_table
 from memberlens.llm.shingle_join import near_duplicate_groups
 from memberlens.llm.toxic_spans import toxic_spans, train_tagger
-from memberlens.session import BATCH_ROWS, materialize, temporary_stages
+from memberlens.session import LONG_TEXTS, materialize, temporary_stages
 
 
 def expect_long_texts(spark: SparkSession) -> None:
-    """Send a thousand rows at a time to Python from now on, as ten thousand long texts take much memory.
+    """From now on read texts, and send them to Python, few at a time, as many long ones take much memory.
 
     This outlasts the stage that asks for it: its result is computed when it is written.
     """
-    spark.conf.set(BATCH_ROWS, "1000")
+    for key, rows in LONG_TEXTS.items():
+        spark.conf.set(key, rows)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,6 +40,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id.  Documents without an id stay."""
+    expect_long_texts(spark)
     with temporary_stages(spark):
         groups = near_duplicate_groups(docs)
         copies = materialize(groups.where("component_id <> doc_id").select("doc_id"), outlive_stages=True)
@@ -47,6 +49,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
+    expect_long_texts(spark)
     with temporary_stages(spark):
         found = benchmark_overlap(docs.select("doc_id", "text"), read_corpus_table(spark, sf_dir, "benchmark"), matches_only=True)
         leaks = materialize(found.where(F.size("hit_positions") > 0).select("doc_id"), outlive_stages=True)
@@ -55,6 +58,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets replaced in their texts."""
+    expect_long_texts(spark)
     dictionary = plain_words(read_corpus_table(spark, sf_dir, "benchmark"))
     model = secrets.train_filter(secrets.labelled_findings(docs, F.col("source")), dictionary)
     return secrets.mask_secrets(docs, secrets.scan_secrets(docs, F.col("source"), model, dictionary))

@@ -18,9 +18,9 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -93,7 +93,7 @@ class _Encoder:
 
     def __init__(self, tokens: tuple[bytes, ...]) -> None:
         self.tokenizer = _tokenizer(tokens)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # ids as 32-bit numbers
 
     def ids(self, piece: str) -> np.ndarray:
         matches = _MATCHES(piece)
@@ -101,8 +101,8 @@ class _Encoder:
         if len(self.known) + len(new) > self.REMEMBERED:
             self.known, new = {}, list(set(matches))
         for match, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[match] = encoded.ids
-        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, matches)), dtype=np.int32)
+            self.known[match] = array("i", encoded.ids).tobytes()
+        return np.frombuffer(b"".join(map(self.known.__getitem__, matches)), dtype=np.int32)
 
 
 _encoder = lru_cache(maxsize=2)(_Encoder)

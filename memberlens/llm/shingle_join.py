@@ -54,7 +54,7 @@ PAIR = "a long, b long"
 
 # A set of n shows n // SPARE more of its first shingles than the one that a similar set must share.
 SPARE = 8
-PART_BYTES = 2 << 20
+PART_BYTES = 1 << 19
 BUCKET_SHINGLES = 1_000_000
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
@@ -131,7 +131,7 @@ class _FirstShingles:
     equal by chance can only keep a set that has no partner.
     """
 
-    FLUSHED = 500_000
+    FLUSHED = 250_000
 
     def __init__(self, levels: np.ndarray, bits: np.ndarray, buckets: int) -> None:
         self.levels, self.bits, self.buckets = levels, bits, buckets

@@ -2,9 +2,9 @@
 
 Words are maximal runs of non-whitespace bytes (ASCII whitespace only) after
 lower-casing A-Z.  A word's hash is a polynomial of its bytes, read off prefix
-sums, so no Python loop touches a word.  Work happens in blocks of about a
-megabyte that end between words; memory beyond the text itself is eight bytes a
-word, however long one text is.
+sums, so no Python loop touches a word.  Work happens in blocks of about 256 kB
+that end between words; memory beyond the text itself is eight bytes a word,
+however long one text is.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _LOWER = np.arange(256, dtype=np.uint8)

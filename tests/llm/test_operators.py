@@ -31,6 +31,21 @@ def test_byte_bpe_equals_the_reference_encoder_and_decodes(documents, tokens):
         assert all(0 <= start < len(text) for start in row["token_starts"])
 
 
+def test_encoder_remembers_words_in_little_memory(tokens):
+    # Made-up words, of several tokens each.
+    text = " ".join(f"qx{n * 7919:07d}zj" for n in range(100_000))
+    encoder = byte_bpe._Encoder(tokens)
+    first = encoder.ids("qx0000000zj")
+    tracemalloc.start()
+    before = tracemalloc.get_traced_memory()[0]
+    for low in range(0, len(text), 12_000):
+        encoder.ids(text[low : low + 12_000])
+    kept = tracemalloc.get_traced_memory()[0] - before
+    tracemalloc.stop()
+    assert encoder.ids("qx0000000zj").tolist() == first.tolist() and len(encoder.known) > 100_000
+    assert kept < 200 * len(encoder.known)
+
+
 def test_context_table_equals_direct_sums(spark):
     lengths = [0, 3, 3, 5, 5000, 9000]
     histogram = token_lengths.length_histogram(spark.createDataFrame([(n,) for n in lengths], "n long"), F.col("n"))

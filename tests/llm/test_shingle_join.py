@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from memberlens.llm import shingle_join
-from memberlens.session import BATCH_ROWS
+from memberlens.session import BATCH_ROWS, READ_ROWS
 
 
 def _made_up_text(rng: random.Random, words: int) -> list[str]:
@@ -99,3 +99,17 @@ def test_texts_are_read_in_small_batches(spark, monkeypatch):
     groups = {row["doc_id"]: row["component_id"] for row in shingle_join.near_duplicate_groups(documents).collect()}
     assert groups == {n: n - n % 2 for n in range(2500)}
     assert spark.conf.get(BATCH_ROWS) == usual
+
+
+def test_long_texts_are_read_from_files_few_at_a_time(spark, monkeypatch):
+    linked_sets, read = shingle_join._linked_sets, []
+
+    def noted(documents):
+        read.append(int(spark.conf.get(READ_ROWS)))
+        return linked_sets(documents)
+
+    monkeypatch.setattr(shingle_join, "_linked_sets", noted)
+    usual = spark.conf.get(READ_ROWS)
+    documents = spark.createDataFrame([(1, "one text"), (2, "one text")], "doc_id long, text string")
+    assert [row["component_id"] for row in shingle_join.near_duplicate_groups(documents).collect()] == [1, 1]
+    assert read[0] <= 512 and spark.conf.get(READ_ROWS) == usual
